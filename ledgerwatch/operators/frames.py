@@ -18,31 +18,27 @@ from ledgerwatch.functions.columns import epoch_micros
 DAY_US = 86_400 * 1_000_000
 
 
-def trailing_frame(df: DataFrame, key: str, ts: str, width_us: int,
-                   aggs: dict[str, callable], bucket_us: int = DAY_US,
-                   order_tiebreak: str | None = None) -> DataFrame:
-    """Add, for every row, aggregates over the key's rows with time in (t − width, t].
-
-    ``aggs`` maps an output column to a function of a window spec returning a
-    Column (e.g. ``lambda w: F.count("*").over(w)``). Rows with equal times see
-    each other, as a range frame does.
+def trailing_frame(df: DataFrame, key: str, ts: str, halo_us: int,
+                   aggs: dict[str, callable], bucket_us: int = DAY_US) -> DataFrame:
+    """Add, for every row, aggregates over trailing frames of the key's rows.
+
+    ``aggs`` maps an output column to a function of the base window spec (the
+    key's rows ordered by time in microseconds) that returns a windowed Column;
+    use ``frame(w, width_us)`` to bound it to (t − width, t]. ``halo_us`` must
+    be at least the widest frame. Rows with equal times see each other.
     """
     bucket_us = max(bucket_us, 1)
     t = epoch_micros(ts)
     own = F.floor(t / F.lit(bucket_us)).cast("long")
-    last = F.floor((t + F.lit(width_us - 1)) / F.lit(bucket_us)).cast("long")
+    last = F.floor((t + F.lit(halo_us - 1)) / F.lit(bucket_us)).cast("long")
     tagged = (df.withColumn("__t", t)
               .withColumn("__own", own)
               .withColumn("__b", F.explode(F.sequence(own, last))))
-    w = (Window.partitionBy(key, "__b").orderBy("__t")
-         .rangeBetween(-(width_us - 1), 0))
-    out = tagged.select("*", *[fn(w).alias(name) for name, fn in aggs.items()])
+    base = Window.partitionBy(key, "__b").orderBy("__t")
+    out = tagged.select("*", *[fn(base).alias(name) for name, fn in aggs.items()])
     return out.filter(F.col("__b") == F.col("__own")).drop("__t", "__own", "__b")
 
 
-def count_over(col: str | None = None):
-    return lambda w: (F.count(F.lit(1)) if col is None else F.count(col)).over(w)
-
-
-def sum_over(col: str | Column):
-    return lambda w: F.sum(col).over(w)
+def frame(w, width_us: int):
+    """Bound an ordered window spec to the times (t − width, t]."""
+    return w.rangeBetween(-(width_us - 1), 0)

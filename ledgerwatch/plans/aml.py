@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.columns import (
     as_date, clean_upper, date_lit, on_day, pct, split_list, tier, ts_lit,
 )
-from ledgerwatch.operators.frames import trailing_frame
+from ledgerwatch.operators.frames import frame, trailing_frame
 from ledgerwatch.plans import payments as pay
 from ledgerwatch.session import run_folder
 from ledgerwatch.sources import sinks
@@ -49,8 +49,8 @@ def rule_alerts(clean: DataFrame, day, threshold: float = THRESHOLD,
                          & (F.col("transaction_timestamp") >= ts_lit(d - dt.timedelta(days=1)))
                          & (F.col("transaction_timestamp") < ts_lit(d + dt.timedelta(days=1)))).select(*cols)
     framed = trailing_frame(small, "customer_id", "transaction_timestamp", window_us, {
-        "n24": lambda w: F.count(F.lit(1)).over(w),
-        "s24": lambda w: F.sum("transaction_amount").over(w),
+        "n24": lambda w: F.count(F.lit(1)).over(frame(w, window_us)),
+        "s24": lambda w: F.sum("transaction_amount").over(frame(w, window_us)),
     })
     structuring = (framed.filter(on_day("transaction_timestamp", d)
                                  & (F.col("n24") >= min_count) & (F.col("s24") >= threshold))
