@@ -9,6 +9,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _normal_name(value):
@@ -20,7 +21,7 @@ def _normal_name(value):
     return " ".join(sorted(t for t in spaced.split(" ") if t))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normal_name(names: pd.Series) -> pd.Series:
     """Decompose Unicode, drop marks and other non-ASCII, lower-case, turn every
     non-alphanumeric character into a space, sort the tokens, join with one space.

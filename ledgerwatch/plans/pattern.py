@@ -12,17 +12,16 @@ and the small fitted forest is broadcast to score every customer.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerwatch.functions.columns import (
     as_date, as_datetime, date_lit, epoch_micros, hour_floor, on_day, ts_lit,
@@ -31,6 +30,8 @@ from ledgerwatch.operators.components import connected_components
 from ledgerwatch.operators.frames import frame, trailing_frame
 from ledgerwatch.plans import payments as pay
 from ledgerwatch.plans.fraud import is_foreign, is_risky_merchant, with_home_country
+from ledgerwatch.session import run_folder
+from ledgerwatch.sources import sinks
 from ledgerwatch.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.datetime(2024, 3, 31)
@@ -486,3 +487,31 @@ def run_drift(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, base_as_of=BA
     current = PatternRun(clean, customers, as_of)
     base = PatternRun(clean, customers, base_as_of)
     return drift_psi(base.predictions(), current.predictions(), current.labels, as_of)
+
+
+def analysis_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, model_version: str = "v1",
+                 out: str | None = None, now=None) -> DataFrame:
+    """The whole pattern job for ``as_of``; returns the prediction rows.
+
+    Writes the feature table, predictions partitioned by prediction_date and
+    model_version, clusters, time series, the merchant graph, run metrics, drift
+    against the previous week and the next queue state (lag 3 minutes)."""
+    t = as_datetime(as_of)
+    out = out or run_folder(spark, "pattern")
+    clean = pay.load_clean(spark, root)
+    customers = read_table(spark, root, "bank_customers")
+    sinks.write_snapshot(customer_features(clean, customers, t), out, "feature_store")
+    run = PatternRun(clean, customers, t)
+    preds_path = os.path.join(out, "pattern_predictions")
+    sinks.append_partitioned(run.predictions(model_version), preds_path, ["prediction_date", "model_version"])
+    preds = spark.read.parquet(preds_path).filter(F.col("prediction_date") == date_lit(t.date()))
+    kmeans_clusters(run.scaled).write.mode("overwrite").parquet(os.path.join(out, "pattern_clusters"))
+    time_series(clean, t.date()).write.mode("overwrite").parquet(os.path.join(out, "pattern_time_series"))
+    merchant_links(clean, t.date()).write.mode("overwrite").parquet(os.path.join(out, "merchant_link_graph"))
+    sinks.write_daily(pattern_run_metrics(preds, t.date()), os.path.join(out, "pattern_run_metrics"))
+    base = PatternRun(clean, customers, t - dt.timedelta(days=7))
+    drift_psi(base.predictions(model_version), preds, run.labels, t) \
+        .write.mode("overwrite").parquet(os.path.join(out, "model_drift"))
+    sinks.write_snapshot(pay.advance_pending(read_table(spark, root, "payment_events"), now or t, 3), out,
+                         "payment_queue_next")
+    return preds.select(*blend_predictions(run.isolation, run.classifiers, t, model_version).columns)

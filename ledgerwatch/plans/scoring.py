@@ -4,12 +4,18 @@ customer risk, publish high-risk messages and report run metrics."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.columns import as_date, as_datetime, date_lit, tier
+from ledgerwatch.functions.columns import as_date, as_datetime, date_lit, on_day, tier
+from ledgerwatch.plans import fraud as fr
 from ledgerwatch.plans import pattern as pt
+from ledgerwatch.plans import payments as pay
+from ledgerwatch.session import run_folder
+from ledgerwatch.sources import sinks
+from ledgerwatch.sources.tables import read_table
 
 DEFAULT_DAY = dt.date(2024, 3, 31)
 MESSAGE_NOW = dt.datetime(2024, 3, 31, 6, 0)
@@ -87,3 +93,31 @@ def run_risk_metrics(spark: SparkSession, root: str, as_of=pt.DEFAULT_AS_OF) ->
 
 def run_high_risk_messages(spark: SparkSession, root: str, as_of=pt.DEFAULT_AS_OF, now=MESSAGE_NOW) -> DataFrame:
     return high_risk_messages(run_risk_scores(spark, root, as_of), as_datetime(as_of).date(), now)
+
+
+def scoring_job(spark: SparkSession, root: str, as_of=pt.DEFAULT_AS_OF, model_version: str = "v1",
+                now=MESSAGE_NOW, out: str | None = None) -> DataFrame:
+    """The whole risk-scoring job; returns the score rows of the scoring date.
+
+    Appends scores partitioned by scoring_date and risk_category (a rerun
+    replaces the date's partition), publishes identical high-risk messages on a
+    rerun, writes run metrics and rate monitors, and advances the queue (lag 5)."""
+    out = out or run_folder(spark, "scoring")
+    run = pt._run(spark, root, as_of)
+    day = run.as_of.date()
+    scores_path = os.path.join(out, "customer_risk_scores")
+    (build_risk_scores(run, model_version).repartition("scoring_date", "risk_category").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("scoring_date", "risk_category").parquet(scores_path))
+    scores = spark.read.parquet(scores_path).filter(F.col("scoring_date") == date_lit(day))
+    high_risk_messages(scores, day, now).write.mode("overwrite").json(os.path.join(out, "high_risk_messages",
+                                                                                   day.isoformat()))
+    sinks.write_daily(risk_run_metrics(scores, day), os.path.join(out, "risk_run_metrics"))
+    clean = run.clean
+    customers = read_table(spark, root, "bank_customers")
+    clean_day = clean.filter(on_day("transaction_timestamp", day))
+    fr.rate_monitors(clean_day, fr.build_alerts(clean_day, customers), fr.build_velocity_scores(clean, day)) \
+        .write.mode("overwrite").parquet(os.path.join(out, "rate_monitors"))
+    sinks.write_snapshot(pay.advance_pending(read_table(spark, root, "payment_events"), now, 5), out,
+                         "payment_queue_next")
+    return scores.select(*blend_risk(run.predictions(model_version), pt.logistic_scores(run.scaled, run.labels),
+                                     day, model_version).columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,12 @@ def apply_job_conf(spark: SparkSession) -> None:
             pass
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Day boundaries, hours and windows are UTC wall-clock; pin the session zone."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -49,7 +56,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        # A single-machine session has no shared storage to name; use a fresh folder.
+        root = tempfile.mkdtemp(prefix="ledgerwatch-")
+        try:
+            spark.conf.set("spark.checkpoint.dir", root)
+        except Exception:  # a static setting on this version: the context keeps the folder
+            pass
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerwatch.session import use_utc
+
 S, TS, D, DBL, INT, LONG, BOOL = (
     T.StringType(), T.TimestampNTZType(), T.DateType(), T.DoubleType(),
     T.IntegerType(), T.LongType(), T.BooleanType(),
@@ -114,6 +116,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read a raw table with its declared schema."""
+    use_utc(spark)
     return spark.read.schema(SCHEMAS[name]).format(fmt).load(table_path(root, name))
 
 
