@@ -206,3 +206,85 @@ def monitoring_job(spark: SparkSession, root: str, run_date=None, out: str | Non
                      ["report_type", "customer_id", "report_date"])
     sinks.write_daily(false_positive_rate(daily, d), os.path.join(out, "aml_false_positive_rate"))
     return day_rows.select(*build_daily_alerts(clean, d).columns)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), D = 2024-03-30
+
+INPUT_PROFILE_SQL = """
+SELECT DATE '2024-03-30' AS process_date,
+  (SELECT count(*) FROM payment_events WHERE transaction_timestamp >= TIMESTAMP '2024-03-30'
+     AND transaction_timestamp < TIMESTAMP '2024-03-31') AS transactions,
+  (SELECT count(DISTINCT customer_id) FROM bank_customers WHERE last_kyc_update >= DATE '2024-02-29') AS active_customers
+"""
+
+# Rule alerts through a self-join over the trailing 24 hours, independent of the window plan.
+_RULE_ALERTS_CTE = f"""{pay.CLEAN_PAYMENTS_CTE},
+small AS (SELECT * FROM clean WHERE transaction_amount < 10000),
+alerts AS (
+  SELECT transaction_id, customer_id, 'THRESHOLD' AS alert_type, transaction_amount, transaction_timestamp
+  FROM clean WHERE transaction_amount >= 10000
+    AND transaction_timestamp >= TIMESTAMP '2024-03-30' AND transaction_timestamp < TIMESTAMP '2024-03-31'
+  UNION ALL
+  SELECT s.transaction_id, s.customer_id, 'STRUCTURING', s.transaction_amount, s.transaction_timestamp
+  FROM small s JOIN small o ON o.customer_id = s.customer_id
+    AND o.transaction_timestamp > s.transaction_timestamp - INTERVAL 24 HOUR
+    AND o.transaction_timestamp <= s.transaction_timestamp
+  WHERE s.transaction_timestamp >= TIMESTAMP '2024-03-30' AND s.transaction_timestamp < TIMESTAMP '2024-03-31'
+  GROUP BY s.transaction_id, s.customer_id, s.transaction_amount, s.transaction_timestamp
+  HAVING count(*) >= 3 AND sum(o.transaction_amount) >= 10000),
+patterns AS (
+  SELECT customer_id,
+    CASE WHEN count(DISTINCT counterparty_id) >= 5 THEN 'FAN_OUT'
+         WHEN count(DISTINCT upper(trim(geographic_origin))) >= 3 THEN 'MULTI_ORIGIN'
+         WHEN 2 * count(*) FILTER (WHERE transaction_amount % 100 = 0) >= count(*) THEN 'ROUND_AMOUNTS'
+         ELSE 'NORMAL' END AS transaction_pattern,
+    count(*) AS payments, count(DISTINCT counterparty_id) AS counterparties,
+    count(DISTINCT upper(trim(geographic_origin))) AS origins,
+    count(*) FILTER (WHERE transaction_amount % 100 = 0) AS round_payments
+  FROM clean WHERE transaction_timestamp >= TIMESTAMP '2024-03-30' AND transaction_timestamp < TIMESTAMP '2024-03-31'
+  GROUP BY customer_id),
+indicators AS (
+  SELECT customer_id, bool_or(len(list_filter(list_transform(string_split(coalesce(risk_indicators, ''), ','),
+                                                             lambda x: trim(x)), lambda x: x <> '')) > 0) AS has_indicator
+  FROM clean WHERE transaction_timestamp >= TIMESTAMP '2024-03-30' AND transaction_timestamp < TIMESTAMP '2024-03-31'
+  GROUP BY customer_id),
+scored AS (
+  SELECT a.customer_id, a.alert_type, max(a.transaction_amount) AS transaction_amount
+  FROM alerts a GROUP BY a.customer_id, a.alert_type),
+per_customer AS (
+  SELECT customer_id, bool_or(alert_type = 'THRESHOLD') AS has_threshold,
+         bool_or(alert_type = 'STRUCTURING') AS has_structuring
+  FROM alerts GROUP BY customer_id),
+daily AS (
+  SELECT s.customer_id, s.alert_type, p.transaction_pattern, s.transaction_amount,
+    least(100, CASE WHEN c.has_threshold THEN 40 ELSE 0 END + CASE WHEN c.has_structuring THEN 50 ELSE 0 END
+               + CASE WHEN coalesce(p.transaction_pattern <> 'NORMAL', false) THEN 20 ELSE 0 END
+               + CASE WHEN coalesce(i.has_indicator, false) THEN 10 ELSE 0 END)::DOUBLE AS risk_score
+  FROM scored s JOIN per_customer c USING (customer_id)
+  LEFT JOIN patterns p USING (customer_id) LEFT JOIN indicators i USING (customer_id)),
+daily_table AS (
+  SELECT customer_id, alert_type,
+    CASE WHEN risk_score >= 80 THEN 'HIGH' WHEN risk_score >= 50 THEN 'MEDIUM' ELSE 'LOW' END AS alert_severity,
+    transaction_pattern, risk_score, 'OPEN' AS investigation_status,
+    alert_type = 'THRESHOLD' OR risk_score >= 80 AS regulatory_reportable,
+    DATE '2024-03-30' AS alert_date, transaction_amount, DATE '2024-03-30' AS process_date
+  FROM daily)"""
+
+RULE_ALERTS_SQL = f"WITH {_RULE_ALERTS_CTE} SELECT * FROM alerts"
+TRANSACTION_PATTERNS_SQL = f"WITH {_RULE_ALERTS_CTE} SELECT * FROM patterns"
+DAILY_ALERTS_SQL = f"WITH {_RULE_ALERTS_CTE} SELECT * FROM daily_table"
+RUN_METRICS_SQL = f"""WITH {_RULE_ALERTS_CTE}
+SELECT DATE '2024-03-30' AS process_date, count(*) AS total_alerts,
+  count(*) FILTER (WHERE alert_severity = 'HIGH') AS high_severity,
+  count(*) FILTER (WHERE regulatory_reportable) AS reportable,
+  count(*) FILTER (WHERE alert_type = 'STRUCTURING') AS structuring
+FROM daily_table"""
+THRESHOLD_REPORTS_SQL = f"""WITH {_RULE_ALERTS_CTE}
+SELECT 'TTR' AS report_type, customer_id, max(transaction_amount) AS transaction_amount,
+  DATE '2024-03-31' AS report_date, DATE '2024-04-10' AS due_date, 'PENDING' AS status
+FROM daily_table WHERE alert_type = 'THRESHOLD' AND transaction_amount >= 10000 GROUP BY customer_id"""
+FALSE_POSITIVE_RATE_SQL = f"""WITH {_RULE_ALERTS_CTE}
+SELECT DATE '2024-03-30' AS process_date,
+  round(100.0 * count(*) FILTER (WHERE investigation_status = 'FALSE_POSITIVE') / nullif(count(*), 0), 2)
+    AS false_positive_rate
+FROM daily_table"""

@@ -160,3 +160,63 @@ def run_late_routing(spark: SparkSession, root: str) -> DataFrame:
 def run_queue_advance(spark: SparkSession, root: str, now=QUEUE_NOW, lag_minutes: float = 5) -> DataFrame:
     return advance_pending(read_table(spark, root, "payment_events"), now, lag_minutes).select(
         "transaction_id", "ingest_timestamp", "process_flag", "processed_timestamp", "picked")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CODES = ", ".join(f"'{c}'" for c in ISO_4217)
+
+# A payment row passes every declared check.
+VALID_PAYMENT_SQL = f"""(transaction_id IS NOT NULL AND customer_id IS NOT NULL AND account_id IS NOT NULL
+  AND transaction_amount IS NOT NULL AND transaction_timestamp IS NOT NULL AND transaction_type IS NOT NULL
+  AND channel IS NOT NULL AND transaction_amount BETWEEN 0 AND {MAX_AMOUNT}
+  AND (currency IS NULL OR upper(trim(currency)) IN ({_CODES})))"""
+
+# Deliveries equal on the three ordering keys are told apart by the other
+# columns, non-NULL values first, as the Spark plan's struct maximum does.
+_TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in CLEAN_COLUMNS
+                       if c not in ("transaction_id", "ingest_timestamp", "transaction_amount",
+                                    "transaction_timestamp"))
+
+# Clean payments as a CTE named ``clean``: the latest valid delivery per id.
+CLEAN_PAYMENTS_CTE = f"""clean AS (
+  SELECT * EXCLUDE (rn) REPLACE (upper(trim(currency)) AS currency, upper(trim(location_country)) AS location_country)
+  FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id
+                                     ORDER BY ingest_timestamp DESC, transaction_amount DESC,
+                                              transaction_timestamp DESC, {_TIE_BREAK}) AS rn
+        FROM payment_events WHERE {VALID_PAYMENT_SQL})
+  WHERE rn = 1)"""
+
+VALIDATION_SQL = f"""
+SELECT transaction_id, ingest_timestamp, len(reasons) = 0 AS is_valid, reasons FROM (
+  SELECT *, list_filter([
+    CASE WHEN transaction_id IS NULL THEN 'MISSING_TRANSACTION_ID' END,
+    CASE WHEN customer_id IS NULL THEN 'MISSING_CUSTOMER_ID' END,
+    CASE WHEN account_id IS NULL THEN 'MISSING_ACCOUNT_ID' END,
+    CASE WHEN transaction_amount IS NULL THEN 'MISSING_AMOUNT' END,
+    CASE WHEN transaction_timestamp IS NULL THEN 'MISSING_TIMESTAMP' END,
+    CASE WHEN transaction_type IS NULL THEN 'MISSING_TYPE' END,
+    CASE WHEN channel IS NULL THEN 'MISSING_CHANNEL' END,
+    CASE WHEN transaction_amount < 0 OR transaction_amount > {MAX_AMOUNT} THEN 'AMOUNT_RANGE' END,
+    CASE WHEN upper(trim(currency)) NOT IN ({_CODES}) THEN 'BAD_CURRENCY' END], lambda x: x IS NOT NULL) AS reasons
+  FROM payment_events)
+"""
+
+DEDUP_SQL = f"WITH {CLEAN_PAYMENTS_CTE} SELECT * FROM clean"
+
+LATE_ROUTING_SQL = """
+SELECT transaction_id, ingest_timestamp, lateness_seconds,
+       CASE WHEN lateness_seconds <= 45 THEN 'ON_TIME' WHEN lateness_seconds <= 300 THEN 'LATE' ELSE 'TOO_LATE' END AS route
+FROM (SELECT *, (epoch_us(ingest_timestamp) - epoch_us(transaction_timestamp)) / 1e6 AS lateness_seconds
+      FROM payment_events)
+"""
+
+QUEUE_ADVANCE_SQL = """
+SELECT transaction_id, ingest_timestamp,
+       CASE WHEN picked THEN 'PROCESSED' ELSE process_flag END AS process_flag,
+       CASE WHEN picked THEN TIMESTAMP '2024-03-31 18:00:00' ELSE processed_timestamp END AS processed_timestamp,
+       picked
+FROM (SELECT *, coalesce(process_flag = 'PENDING'
+                         AND ingest_timestamp <= TIMESTAMP '2024-03-31 17:55:00', false) AS picked
+      FROM payment_events)
+"""
