@@ -112,3 +112,37 @@ def pattern_job(spark: SparkSession, root: str, run_date=None, out: str | None =
     sinks.append_new(spark, escalation_alerts(patterns, d, r), os.path.join(out, "security_alerts"),
                      ["alert_type", "customer_id", "resource_category", "alert_date"])
     return patterns.select(*access_patterns(categorize(logs), d).columns)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), D = 2024-03-30
+
+_ACCESS_CTE = """acc AS (
+  SELECT *, CASE regexp_extract(resource_id, '^RS-(.*)-[^-]*$', 1) WHEN 'DB' THEN 'DATA' WHEN 'CORE' THEN 'CORE_BANKING'
+      WHEN 'HR' THEN 'HR' WHEN 'TREASURY' THEN 'FINANCE' WHEN 'SWIFT' THEN 'PAYMENTS' WHEN 'CRM' THEN 'CUSTOMER_DATA'
+      WHEN 'ADMIN' THEN 'ADMINISTRATION' ELSE 'OTHER' END AS resource_category
+  FROM security_logs WHERE log_type = 'ACCESS' AND user_id IS NOT NULL AND resource_id IS NOT NULL),
+today AS (
+  SELECT t.*, coalesce(t.access_granted AND t.privilege_level > (
+      SELECT max(e.privilege_level) FROM acc e
+      WHERE e.user_id = t.user_id AND e.access_granted AND e.event_time < t.event_time), false) AS esc
+  FROM acc t WHERE t.event_time >= TIMESTAMP '2024-03-30' AND t.event_time < TIMESTAMP '2024-03-31'),
+patterns AS (
+  SELECT user_id, resource_category, count(*)::INT AS access_frequency, avg(session_duration) AS avg_session_duration,
+    NOT EXISTS (SELECT 1 FROM acc h WHERE h.user_id = today.user_id AND h.resource_category = today.resource_category
+                AND h.event_time >= TIMESTAMP '2024-02-29' AND h.event_time < TIMESTAMP '2024-03-30') AS unusual_access_flag,
+    bool_or(esc) AS privilege_escalation_flag,
+    count(*) FILTER (WHERE dayofweek(event_time) IN (0, 6) OR hour(event_time) < 8 OR hour(event_time) >= 18)::INT
+      AS off_hours_access_count,
+    DATE '2024-03-30' AS process_date
+  FROM today GROUP BY user_id, resource_category)"""
+
+PATTERNS_SQL = f"WITH {_ACCESS_CTE} SELECT * FROM patterns"
+RUN_METRICS_SQL = f"""WITH {_ACCESS_CTE}
+SELECT DATE '2024-03-30' AS process_date,
+  (SELECT count(*) FROM security_logs WHERE log_type = 'ACCESS' AND event_time >= TIMESTAMP '2024-03-30'
+     AND event_time < TIMESTAMP '2024-03-31') AS source_events,
+  (SELECT count(*) FROM patterns) AS result_rows,
+  (SELECT count(*) FROM patterns WHERE unusual_access_flag) AS unusual_rows"""
+ESCALATION_ALERTS_SQL = f"""WITH {_ACCESS_CTE}
+SELECT 'PRIVILEGE_ESCALATION' AS alert_type, user_id AS customer_id, resource_category, DATE '2024-03-31' AS alert_date,
+  'access_pattern_job' AS source_job FROM patterns WHERE privilege_escalation_flag"""

@@ -93,3 +93,31 @@ def analytics_job(spark: SparkSession, root: str, run_date=None, out: str | None
     failure_anomalies(logins, d).write.mode("overwrite").parquet(os.path.join(out, "auth_failure_anomalies"))
     return spark.read.parquet(daily_path).filter(F.col("process_date") == date_lit(d)) \
         .select(*daily_metrics(logins, d).columns)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), D = 2024-03-30
+
+_AUTH_CTE = """a AS (
+  SELECT *, upper(trim(auth_result)) AS ar FROM security_logs
+  WHERE log_type = 'AUTH' AND user_id IS NOT NULL AND (risk_score IS NULL OR risk_score BETWEEN 0 AND 100)),
+today AS (
+  SELECT user_id, count(*)::INT AS total_attempts, count(*) FILTER (WHERE ar = 'SUCCESS')::INT AS successful_auths,
+    count(*) FILTER (WHERE ar IN ('FAILURE', 'LOCKED'))::INT AS failed_auths, avg(risk_score) AS avg_risk_score,
+    count(DISTINCT device_fingerprint)::INT AS unique_devices,
+    count(DISTINCT split_part(ip_address, '.', 1) || '.' || split_part(ip_address, '.', 2)) > 1 AS geo_variance_flag
+  FROM a WHERE event_time >= TIMESTAMP '2024-03-30' AND event_time < TIMESTAMP '2024-03-31' GROUP BY user_id)"""
+
+DAILY_SQL = f"""WITH {_AUTH_CTE}
+SELECT *, failed_auths / total_attempts AS failure_rate, DATE '2024-03-30' AS process_date FROM today"""
+
+# Thirty daily counts per user, zeros filled in, with the sample deviation.
+ANOMALIES_SQL = f"""WITH {_AUTH_CTE},
+days AS (SELECT CAST(unnest(range(DATE '2024-02-29', DATE '2024-03-30', INTERVAL 1 DAY)) AS DATE) AS d),
+hist AS (
+  SELECT user_id, CAST(event_time AS DATE) AS d, count(*) FILTER (WHERE ar IN ('FAILURE', 'LOCKED')) AS f
+  FROM a WHERE event_time >= TIMESTAMP '2024-02-29' AND event_time < TIMESTAMP '2024-03-30' GROUP BY ALL),
+series AS (
+  SELECT t.user_id, coalesce(h.f, 0) AS f FROM today t CROSS JOIN days LEFT JOIN hist h ON h.user_id = t.user_id AND h.d = days.d),
+stats AS (SELECT user_id, avg(f) AS m, stddev_samp(f) AS s FROM series GROUP BY user_id)
+SELECT t.user_id, t.failed_auths, s.m AS baseline_mean, s.s AS baseline_stddev, t.failed_auths > s.m + 3 * s.s AS is_anomaly
+FROM today t JOIN stats s USING (user_id)"""

@@ -207,3 +207,21 @@ def profile_job(spark: SparkSession, root: str, run_date=None, out: str | None =
                      ["alert_type", "customer_id", "alert_date"])
     sinks.write_snapshot(refresh_baselines(base, daily, d, r), out, "behavioral_baselines_next")
     return daily.select(*profiles(acts, base, d).columns)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), D = 2024-03-30
+
+BASELINES_SQL = """WITH acts AS (
+  SELECT user_id, hour(event_time) AS h, trim(location) AS place, transaction_amount::DOUBLE AS amount
+  FROM security_logs WHERE log_type = 'ACTIVITY' AND user_id IS NOT NULL
+    AND event_time >= TIMESTAMP '2024-02-29' AND event_time < TIMESTAMP '2024-03-30'),
+n AS (SELECT user_id, count(*) AS n, avg(amount) AS amount_mean, stddev_samp(amount) AS amount_stddev
+      FROM acts GROUP BY user_id),
+hours AS (SELECT user_id, list_sort(list(h)) AS typical_hours FROM (
+  SELECT user_id, h, count(*) AS c FROM acts GROUP BY ALL) JOIN n USING (user_id) WHERE c >= 0.1 * n GROUP BY user_id),
+places AS (SELECT user_id, list_sort(list(place)) AS typical_locations FROM (
+  SELECT user_id, place, count(*) AS c FROM acts WHERE place IS NOT NULL GROUP BY ALL) JOIN n USING (user_id)
+  WHERE c >= 0.1 * n GROUP BY user_id)
+SELECT user_id, DATE '2024-03-30' AS baseline_date, coalesce(typical_hours, []) AS typical_hours,
+  coalesce(typical_locations, []) AS typical_locations, amount_mean, amount_stddev, n::INT AS event_count
+FROM n LEFT JOIN hours USING (user_id) LEFT JOIN places USING (user_id)"""

@@ -258,3 +258,35 @@ def aggregation_job(spark: SparkSession, root: str, run_date=None, out: str | No
     sinks.upsert_table(spark, dashboard(profile, metrics, top, d), os.path.join(out, "feedback_dashboard"),
                        ["metric_date"])
     return today.select(*feedback_summary(responses, surveys, customers, d).columns)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), D = 2024-03-30
+
+INPUT_CHECKS_SQL = """
+SELECT response_id, submission_date, len(reasons) = 0 AS is_valid, reasons FROM (
+  SELECT *, list_filter([
+    CASE WHEN customer_id IS NULL THEN 'MISSING_CUSTOMER_ID' END,
+    CASE WHEN survey_id IS NULL THEN 'MISSING_SURVEY_ID' END,
+    CASE WHEN response_value < 1 OR response_value > 10 THEN 'VALUE_RANGE' END,
+    CASE WHEN length(response_text) > 2000 THEN 'TEXT_LENGTH' END], lambda x: x IS NOT NULL) AS reasons
+  FROM survey_responses)"""
+
+INPUT_PROFILE_SQL = """
+WITH r AS (SELECT * FROM survey_responses
+           WHERE submission_date >= TIMESTAMP '2024-03-30' AND submission_date < TIMESTAMP '2024-03-31'),
+s AS (SELECT count(*) AS active_surveys, sum(response_target) AS targets FROM surveys
+      WHERE active_period_start <= DATE '2024-03-30' AND active_period_end >= DATE '2024-03-30')
+SELECT DATE '2024-03-30' AS process_date, (SELECT count(*) FROM r) AS responses,
+  (SELECT count(DISTINCT customer_id) FROM r) AS respondents, active_surveys,
+  CASE WHEN targets > 0 THEN round(100.0 * (SELECT count(*) FROM r) / targets, 2) END AS response_rate
+FROM s"""
+
+SEGMENTS_SQL = """
+SELECT customer_id, DATE '2024-03-30' AS segment_date, count(*)::INT AS feedback_frequency,
+  round(avg(CASE WHEN response_value >= 9 THEN 1 WHEN response_value <= 6 THEN -1 ELSE 0 END), 2) AS avg_nps,
+  CASE WHEN avg(response_value) >= 8 THEN 'HIGH' WHEN avg(response_value) >= 6 THEN 'MEDIUM' ELSE 'LOW' END
+    AS satisfaction_level,
+  round(count(*) * avg(response_value), 2) AS engagement_score
+FROM survey_responses
+WHERE submission_date >= TIMESTAMP '2024-03-30' AND submission_date < TIMESTAMP '2024-03-31' AND customer_id IS NOT NULL
+GROUP BY customer_id"""

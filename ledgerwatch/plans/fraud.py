@@ -228,3 +228,91 @@ def run_rate_monitors(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFr
     customers = read_table(spark, root, "bank_customers")
     clean_day = clean.filter(on_day("transaction_timestamp", day))
     return rate_monitors(clean_day, build_alerts(clean_day, customers), build_velocity_scores(clean, day))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), D = 2024-03-31
+
+_RISKY = ", ".join(f"'{c}'" for c in RISKY_CATEGORIES)
+_HITS_CTE = f"""{pay.CLEAN_PAYMENTS_CTE},
+flags AS (
+  SELECT c.*, coalesce(c.transaction_amount >= 10000, false) AS r1,
+    coalesce(upper(trim(c.merchant_category)) IN ({_RISKY}), false) AS r2,
+    coalesce(c.location_country <> upper(trim(b.home_country)), false) AS r3,
+    coalesce(hour(c.transaction_timestamp) < 6, false) AS r4
+  FROM clean c LEFT JOIN bank_customers b USING (customer_id)),
+hits AS (
+  SELECT *, list_filter([CASE WHEN r1 THEN 'HIGH_AMOUNT' END, CASE WHEN r2 THEN 'RISKY_MERCHANT' END,
+                         CASE WHEN r3 THEN 'FOREIGN_LOCATION' END, CASE WHEN r4 THEN 'NIGHT_TIME' END],
+                        lambda x: x IS NOT NULL) AS triggered_rules,
+    round(least(1.0, 0.0 + CASE WHEN r1 THEN 0.5 ELSE 0.0 END + CASE WHEN r2 THEN 0.3 ELSE 0.0 END
+                     + CASE WHEN r3 THEN 0.2 ELSE 0.0 END + CASE WHEN r4 THEN 0.1 ELSE 0.0 END), 2) AS fraud_score
+  FROM flags),
+alerts AS (
+  SELECT 'FA-' || substr(sha256(transaction_id), 1, 24) AS alert_id, transaction_id, customer_id,
+    transaction_timestamp AS alert_timestamp, CAST(transaction_timestamp AS DATE) AS alert_date, fraud_score,
+    CASE WHEN fraud_score >= 0.95 THEN 'CRITICAL' WHEN fraud_score >= 0.8 THEN 'HIGH'
+         WHEN fraud_score >= 0.6 THEN 'MEDIUM' WHEN fraud_score >= 0.3 THEN 'LOW' ELSE 'NONE' END AS severity_level,
+    triggered_rules, transaction_amount, merchant_id, 'OPEN' AS alert_status
+  FROM hits WHERE len(triggered_rules) > 0)"""
+
+RULE_HITS_SQL = f"WITH {_HITS_CTE} SELECT transaction_id, customer_id, triggered_rules, fraud_score FROM hits"
+ALERTS_SQL = f"WITH {_HITS_CTE} SELECT * FROM alerts"
+FRAUD_RUN_METRICS_SQL = f"""WITH {_HITS_CTE}
+SELECT DATE '2024-03-31' AS process_date, count(*) AS total_alerts,
+       count(*) FILTER (WHERE fraud_score >= 0.8) AS high_score_alerts
+FROM alerts WHERE alert_date = DATE '2024-03-31'"""
+
+# Baselines with half-up rounding done in integers (cents), windows by epoch arithmetic.
+_VELOCITY_CTE = f"""{pay.CLEAN_PAYMENTS_CTE},
+hist AS (SELECT * FROM clean WHERE transaction_timestamp < TIMESTAMP '2024-03-31'),
+per_day AS (
+  SELECT customer_id, CAST(transaction_timestamp AS DATE) AS d, count(*) AS n,
+         sum(transaction_amount * 100)::BIGINT AS cents, count(DISTINCT merchant_id) AS m
+  FROM hist GROUP BY ALL),
+per_hour AS (
+  SELECT customer_id, max(n) AS max_hourly FROM (
+    SELECT customer_id, date_trunc('hour', transaction_timestamp) AS h, count(*) AS n FROM hist GROUP BY ALL)
+  GROUP BY customer_id),
+baselines AS (
+  SELECT customer_id,
+    CAST(floor((2 * sum(n) + count(*)) / (2 * count(*))) AS INTEGER) AS avg_daily_transactions,
+    CAST(sign(sum(cents)) * floor((2 * abs(sum(cents)) + count(*)) / (2 * count(*))) / 100 AS DECIMAL(15,2))
+      AS avg_daily_amount,
+    CAST(any_value(max_hourly) AS INTEGER) AS max_hourly_transactions,
+    CAST(floor((2 * sum(m) + count(*)) / (2 * count(*))) AS INTEGER) AS typical_merchant_count,
+    any_value(max_hourly) / (any_value(max_hourly) + sum(n) / count(*)) AS velocity_score_baseline,
+    TIMESTAMP '2024-03-31' AS last_updated
+  FROM per_day JOIN per_hour USING (customer_id) GROUP BY customer_id),
+windows AS (
+  SELECT customer_id, w AS time_window_minutes,
+    make_timestamp(CAST(floor(epoch_us(transaction_timestamp) / (w::BIGINT * 60000000)) AS BIGINT) * w::BIGINT * 60000000)
+      AS window_start,
+    count(*) AS transaction_count, CAST(sum(transaction_amount) AS DECIMAL(15,2)) AS total_amount,
+    count(DISTINCT merchant_id) AS unique_merchants
+  FROM clean, (SELECT unnest([5, 15, 30, 60, 120, 1440]) AS w)
+  WHERE transaction_timestamp >= TIMESTAMP '2024-03-31' AND transaction_timestamp < TIMESTAMP '2024-04-01'
+  GROUP BY ALL),
+scores AS (
+  SELECT w.*, DATE '2024-03-31' AS analysis_date,
+    w.transaction_count / greatest(1.0, coalesce(b.avg_daily_transactions, 0) * w.time_window_minutes / 1440.0) AS r
+  FROM windows w LEFT JOIN baselines b USING (customer_id)),
+scored AS (
+  SELECT customer_id, time_window_minutes, window_start, analysis_date, transaction_count, total_amount,
+    unique_merchants, greatest(0.0, 1.0 - 1.0 / r) AS velocity_score, r - 1.0 AS baseline_deviation
+  FROM scores),
+final AS (
+  SELECT customer_id, time_window_minutes, window_start, analysis_date, transaction_count, total_amount,
+    unique_merchants, velocity_score,
+    CASE WHEN velocity_score >= 0.95 THEN 'CRITICAL' WHEN velocity_score >= 0.8 THEN 'HIGH'
+         WHEN velocity_score >= 0.6 THEN 'MEDIUM' WHEN velocity_score >= 0.3 THEN 'LOW' ELSE 'NONE' END
+      AS velocity_risk_level,
+    baseline_deviation, velocity_score >= 0.8 AS velocity_breach_flag,
+    CASE WHEN velocity_score >= 0.8 THEN ['VELOCITY_' || time_window_minutes || 'M'] ELSE [] END AS triggered_rules
+  FROM scored)"""
+
+VELOCITY_BASELINES_SQL = f"WITH {_VELOCITY_CTE} SELECT * FROM baselines"
+VELOCITY_WINDOWS_SQL = f"WITH {_VELOCITY_CTE} SELECT * FROM windows"
+VELOCITY_SCORES_SQL = f"WITH {_VELOCITY_CTE} SELECT * FROM final"
+VELOCITY_RUN_METRICS_SQL = f"""WITH {_VELOCITY_CTE}
+SELECT DATE '2024-03-31' AS process_date, count(*) AS total_rows,
+       count(*) FILTER (WHERE velocity_breach_flag) AS breach_rows FROM final"""

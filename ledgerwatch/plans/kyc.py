@@ -219,3 +219,30 @@ def verification_job(spark: SparkSession, root: str, run_date=DEFAULT_DAY, scree
     sinks.write_snapshot(risk_rating_update(customers, status, d), out, "customer_risk_rating")
     sinks.upsert_table(spark, dashboard(metrics, d), os.path.join(out, "kyc_dashboard"), ["metric_date"])
     return status.select(*kyc_status(current, customers, screening, d).columns)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), R = 2024-03-31
+
+DOCUMENT_CHECKS_SQL = """
+SELECT document_id, uploaded_at, len(reasons) = 0 AS is_valid, reasons FROM (
+  SELECT *, list_filter([
+    CASE WHEN customer_id IS NULL THEN 'MISSING_CUSTOMER_ID' END,
+    CASE WHEN document_type IS NULL THEN 'MISSING_DOCUMENT_TYPE' END,
+    CASE WHEN upper(trim(verification_status)) NOT IN ('VERIFIED', 'PENDING', 'REJECTED', 'EXPIRED') THEN 'BAD_STATUS' END,
+    CASE WHEN verification_date > expiry_date THEN 'DATE_ORDER' END], lambda x: x IS NOT NULL) AS reasons
+  FROM kyc_documents)"""
+
+BACKLOG_SQL = """
+WITH valid AS (
+  SELECT * REPLACE (upper(trim(verification_status)) AS verification_status) FROM kyc_documents
+  WHERE customer_id IS NOT NULL AND document_type IS NOT NULL
+    AND (verification_status IS NULL
+         OR upper(trim(verification_status)) IN ('VERIFIED', 'PENDING', 'REJECTED', 'EXPIRED'))
+    AND NOT coalesce(verification_date > expiry_date, false)),
+current AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY document_id
+      ORDER BY uploaded_at DESC, verification_date DESC NULLS LAST) AS rn FROM valid) WHERE rn = 1)
+SELECT DATE '2024-03-31' AS run_date,
+  (SELECT count(*) FROM current WHERE verification_status IN ('PENDING', 'EXPIRED')
+     OR expiry_date <= DATE '2024-04-30') AS document_backlog,
+  (SELECT count(*) FROM bank_customers WHERE upper(trim(identity.pep_check_status)) = 'PENDING') AS pep_pending"""

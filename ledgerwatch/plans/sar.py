@@ -173,3 +173,18 @@ def generation_job(spark: SparkSession, root: str, run_date=DEFAULT_DAY, aml_ale
     compliance_reports(cands, r).write.mode("overwrite").parquet(os.path.join(out, "compliance_reports"))
     sinks.write_daily(run_metrics(cands, r), os.path.join(out, "sar_run_metrics"))
     return cands.select(*candidates(cases, aml_alerts, kyc_status, r).columns)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), R = 2024-03-31
+
+BACKLOG_SQL = """
+WITH c AS (
+  SELECT *, regexp_replace(upper(trim(case_status)), '\\s+', '_', 'g') AS st,
+    regexp_replace(upper(trim(priority_level)), '\\s+', '_', 'g') AS pr FROM case_files),
+f AS (SELECT unnest(flags) AS f FROM case_files)
+SELECT DATE '2024-03-31' AS run_date,
+  (SELECT count(*) FROM f WHERE f IS NOT NULL
+     AND regexp_replace(upper(trim(f.investigation_status)), '\\s+', '_', 'g') = 'UNDER_REVIEW'
+     AND f.escalation_level >= 3) AS escalated_flags_under_review,
+  (SELECT count(*) FROM c WHERE pr = 'HIGH' AND st = 'UNDER_REVIEW') AS high_priority_under_review,
+  (SELECT count(*) FROM c WHERE st <> 'CLOSED' AND created_date <= DATE '2024-02-15') AS aged_open_cases"""
