@@ -143,8 +143,10 @@ def false_positive_rate(history: DataFrame, day, days: int = 30) -> DataFrame:
 
 # ---------------------------------------------------------------- queries
 
-def _day_inputs(spark: SparkSession, root: str):
-    return pay.load_clean(spark, root)
+def _day_inputs(spark: SparkSession, root: str, day):
+    """Clean payments of the day and the day before (the structuring look-back)."""
+    d = as_date(day)
+    return pay.load_clean(spark, root, d - dt.timedelta(days=1), d + dt.timedelta(days=1))
 
 
 def run_input_profile(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
@@ -153,11 +155,11 @@ def run_input_profile(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFr
 
 
 def run_rule_alerts(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
-    return rule_alerts(_day_inputs(spark, root), day)
+    return rule_alerts(_day_inputs(spark, root, day), day)
 
 
 def run_transaction_patterns(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
-    return transaction_patterns(_day_inputs(spark, root), day)
+    return transaction_patterns(_day_inputs(spark, root, day), day)
 
 
 def build_daily_alerts(clean: DataFrame, day) -> DataFrame:
@@ -165,7 +167,7 @@ def build_daily_alerts(clean: DataFrame, day) -> DataFrame:
 
 
 def run_daily_alerts(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
-    return build_daily_alerts(_day_inputs(spark, root), day)
+    return build_daily_alerts(_day_inputs(spark, root, day), day)
 
 
 def run_run_metrics(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:

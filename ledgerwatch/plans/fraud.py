@@ -203,20 +203,27 @@ def run_fraud_metrics(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFr
 
 
 def run_velocity_baselines(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
-    return velocity_baselines(_clean(spark, root), day)
+    return velocity_baselines(pay.load_clean(spark, root, None, as_date(day)), day)
+
+
+def _day(spark, root, day):
+    d = as_date(day)
+    return pay.load_clean(spark, root, d, d + dt.timedelta(days=1))
 
 
 def run_velocity_windows(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
-    return velocity_windows(_clean(spark, root).filter(on_day("transaction_timestamp", day)))
+    return velocity_windows(_day(spark, root, day))
 
 
-def build_velocity_scores(clean: DataFrame, day) -> DataFrame:
-    windows = velocity_windows(clean.filter(on_day("transaction_timestamp", day)))
-    return velocity_scores(windows, velocity_baselines(clean, day), day)
+def build_velocity_scores(clean: DataFrame, day, clean_day: DataFrame | None = None) -> DataFrame:
+    """Scores of the day's windows; ``clean`` must cover the history before the day."""
+    day_rows = clean_day if clean_day is not None else clean.filter(on_day("transaction_timestamp", day))
+    return velocity_scores(velocity_windows(day_rows), velocity_baselines(clean, day), day)
 
 
 def run_velocity_scores(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
-    return build_velocity_scores(_clean(spark, root), day)
+    d = as_date(day)
+    return build_velocity_scores(pay.load_clean(spark, root, None, d), d, _day(spark, root, d))
 
 
 def run_velocity_metrics(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
@@ -224,10 +231,11 @@ def run_velocity_metrics(spark: SparkSession, root: str, day=DEFAULT_DAY) -> Dat
 
 
 def run_rate_monitors(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
-    clean = _clean(spark, root)
+    d = as_date(day)
     customers = read_table(spark, root, "bank_customers")
-    clean_day = clean.filter(on_day("transaction_timestamp", day))
-    return rate_monitors(clean_day, build_alerts(clean_day, customers), build_velocity_scores(clean, day))
+    clean_day = _day(spark, root, d)
+    scores = build_velocity_scores(pay.load_clean(spark, root, None, d), d, clean_day)
+    return rate_monitors(clean_day, build_alerts(clean_day, customers), scores)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB), D = 2024-03-31

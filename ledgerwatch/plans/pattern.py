@@ -442,11 +442,17 @@ class PatternRun:
 
 
 def _run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> PatternRun:
-    return PatternRun(pay.load_clean(spark, root), read_table(spark, root, "bank_customers"), as_of)
+    return PatternRun(_window_clean(spark, root, as_of), read_table(spark, root, "bank_customers"), as_of)
+
+
+def _window_clean(spark: SparkSession, root: str, as_of) -> DataFrame:
+    """Clean payments of the seven-day feature window (as_of − 7 days, as_of]."""
+    t = as_datetime(as_of)
+    return pay.load_clean(spark, root, t - dt.timedelta(days=7), t + dt.timedelta(microseconds=1))
 
 
 def run_features(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return customer_features(pay.load_clean(spark, root), read_table(spark, root, "bank_customers"), as_of)
+    return customer_features(_window_clean(spark, root, as_of), read_table(spark, root, "bank_customers"), as_of)
 
 
 def run_scaled(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -470,11 +476,14 @@ def run_clusters(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFra
 
 
 def run_time_series(spark: SparkSession, root: str, day=DEFAULT_AS_OF.date()) -> DataFrame:
-    return time_series(pay.load_clean(spark, root), day)
+    d = as_date(day)
+    start = as_datetime(d) - dt.timedelta(minutes=max(FRAME_MINUTES))
+    return time_series(pay.load_clean(spark, root, start, d + dt.timedelta(days=1)), d)
 
 
 def run_merchant_graph(spark: SparkSession, root: str, day=DEFAULT_AS_OF.date()) -> DataFrame:
-    return merchant_links(pay.load_clean(spark, root), day)
+    d = as_date(day)
+    return merchant_links(pay.load_clean(spark, root, d, d + dt.timedelta(days=1)), d)
 
 
 def run_pattern_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -482,10 +491,9 @@ def run_pattern_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 
 
 def run_drift(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, base_as_of=BASE_AS_OF) -> DataFrame:
-    clean = pay.load_clean(spark, root)
     customers = read_table(spark, root, "bank_customers")
-    current = PatternRun(clean, customers, as_of)
-    base = PatternRun(clean, customers, base_as_of)
+    current = PatternRun(_window_clean(spark, root, as_of), customers, as_of)
+    base = PatternRun(_window_clean(spark, root, base_as_of), customers, base_as_of)
     return drift_psi(base.predictions(), current.predictions(), current.labels, as_of)
 
 

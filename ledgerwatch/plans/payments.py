@@ -90,6 +90,19 @@ def clean_payments(payments: DataFrame) -> DataFrame:
     return dedup_latest(validate(payments).filter("is_valid").select(*CLEAN_COLUMNS))
 
 
+def clean_payments_between(payments: DataFrame, start, end) -> DataFrame:
+    """Clean payments with transaction_timestamp in [start, end), deduplicating only
+    the deliveries of ids that have at least one delivery in the range.
+
+    Exact: an id whose latest valid delivery lies in the range has a delivery
+    there, so all its deliveries are kept for the choice; the rest of history
+    is read for its ids only (a semi-join), not shuffled in full."""
+    in_range = (F.col("transaction_timestamp") >= ts_lit(start)) & (F.col("transaction_timestamp") < ts_lit(end))
+    ids = payments.filter(in_range).select("transaction_id").distinct()
+    candidates = payments.join(ids, "transaction_id", "left_semi")
+    return clean_payments(candidates).filter(in_range)
+
+
 def quality_report(validated: DataFrame, now) -> DataFrame:
     """Failures per check (zeros included) plus ALL, share of clean rows and freshness."""
     counts = failure_counts(validated, PAYMENT_CHECKS)
@@ -135,8 +148,13 @@ DEFAULT_NOW = dt.datetime(2024, 4, 1)
 QUEUE_NOW = dt.datetime(2024, 3, 31, 18, 0)
 
 
-def load_clean(spark: SparkSession, root: str) -> DataFrame:
-    return clean_payments(read_table(spark, root, "payment_events"))
+def load_clean(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Clean payments of the raw table; all of them, or those in [start, end)."""
+    raw = read_table(spark, root, "payment_events")
+    if start is None:
+        clean = clean_payments(raw)
+        return clean if end is None else clean.filter(F.col("transaction_timestamp") < ts_lit(end))
+    return clean_payments_between(raw, start, end or dt.datetime(9999, 1, 1))
 
 
 def run_validation(spark: SparkSession, root: str) -> DataFrame:

@@ -130,7 +130,7 @@ def run_metrics(cands: DataFrame, run_date) -> DataFrame:
 
 def build_candidates(spark: SparkSession, root: str, run_date=DEFAULT_DAY) -> DataFrame:
     r = as_date(run_date)
-    aml_rows = aml.build_daily_alerts(pay.load_clean(spark, root), r - dt.timedelta(days=1))
+    aml_rows = aml.build_daily_alerts(pay.load_clean(spark, root, r - dt.timedelta(days=2), r), r - dt.timedelta(days=1))
     status = kyc.build_status(spark, root, r)
     return candidates(read_table(spark, root, "case_files"), aml_rows, status, r)
 
@@ -163,7 +163,8 @@ def generation_job(spark: SparkSession, root: str, run_date=DEFAULT_DAY, aml_ale
     cases = read_table(spark, root, "case_files")
     sinks.write_daily(backlog(cases, r), os.path.join(out, "sar_backlog"), "run_date")
     if aml_alerts is None:
-        aml_alerts = aml.build_daily_alerts(pay.load_clean(spark, root), r - dt.timedelta(days=1))
+        aml_alerts = aml.build_daily_alerts(pay.load_clean(spark, root, r - dt.timedelta(days=2), r),
+                                            r - dt.timedelta(days=1))
     if kyc_status is None:
         kyc_status = kyc.build_status(spark, root, r)
     daily_path = os.path.join(out, "daily_sar_candidates")
