@@ -319,3 +319,38 @@ def screening_job(spark: SparkSession, root: str, run_date=DEFAULT_DAY, out: str
     sinks.write_snapshot(status_update(customers, history, d), out, "customer_sanction_status")
     sinks.upsert_table(spark, dashboard(metrics, fp, d), os.path.join(out, "sanctions_dashboard"), ["metric_date"])
     return day_rows.select(*screening(customers, name_matches(customers, snapshot), d).columns)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FEED_LOAD_SQL = """
+WITH t AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY entity_name, list_source ORDER BY list_id) AS rn
+                              FROM watchlist_entries WHERE entity_name IS NOT NULL) WHERE rn = 1),
+p AS (SELECT * FROM feed_payloads WHERE source IN ('OFAC', 'UN') AND json_valid(payload)),
+ofac AS (SELECT fetched_at, fetch_id, generate_subscripts(x, 1) AS pos, unnest(x) AS e FROM (
+  SELECT *, from_json(json_extract(payload, '$.entities'),
+    '[{"name": "VARCHAR", "type": "VARCHAR", "date": "VARCHAR", "sanction_type": "VARCHAR"}]') AS x
+  FROM p WHERE source = 'OFAC')),
+un AS (SELECT fetched_at, fetch_id, generate_subscripts(x, 1) AS pos, unnest(x) AS e FROM (
+  SELECT *, from_json(json_extract(payload, '$.results'), '[{"name": "VARCHAR", "listed_on": "VARCHAR"}]') AS x
+  FROM p WHERE source = 'UN')),
+f AS (
+  SELECT fetched_at, fetch_id, pos, e.name AS entity_name, 'OFAC' AS list_source, e.type AS entity_type,
+    e.sanction_type, try_cast(e.date AS DATE) AS d FROM ofac
+  UNION ALL
+  SELECT fetched_at, fetch_id, pos, e.name, 'UN', 'INDIVIDUAL', 'ASSET_FREEZE', try_cast(e.listed_on AS DATE) FROM un),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY entity_name, list_source
+                                                     ORDER BY fetched_at DESC, fetch_id DESC, pos DESC) AS rn
+                        FROM f WHERE entity_name IS NOT NULL) WHERE rn = 1),
+first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY entity_name, list_source
+                                                      ORDER BY fetched_at, fetch_id, pos) AS rn
+                         FROM f WHERE entity_name IS NOT NULL) WHERE rn = 1)
+SELECT coalesce(t.entity_name, l.entity_name) AS entity_name, coalesce(t.list_source, l.list_source) AS list_source,
+  t.list_id, CASE WHEN t.entity_name IS NOT NULL THEN t.entity_type ELSE fi.entity_type END AS entity_type,
+  t.aliases, t.jurisdiction,
+  CASE WHEN t.entity_name IS NOT NULL THEN t.sanction_type ELSE fi.sanction_type END AS sanction_type,
+  CASE WHEN l.entity_name IS NOT NULL THEN l.d ELSE t.effective_date END AS effective_date, t.confidence_score
+FROM t FULL OUTER JOIN last l ON t.entity_name = l.entity_name AND t.list_source = l.list_source
+LEFT JOIN first fi ON fi.entity_name = coalesce(t.entity_name, l.entity_name)
+  AND fi.list_source = coalesce(t.list_source, l.list_source)"""

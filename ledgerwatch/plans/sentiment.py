@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.columns import as_date, date_lit, in_days, on_day, pct
 from ledgerwatch.functions.text import (
-    EMOTIONS, THEMES, labels_present, sentiment_category, sentiment_score, word_tokens,
+    EMOTIONS, NEGATIVE_WORDS, NEGATORS, POSITIVE_WORDS, THEMES, labels_present, sentiment_category,
+    sentiment_score, word_tokens,
 )
 from ledgerwatch.session import run_folder
 from ledgerwatch.sources import sinks
@@ -54,7 +55,7 @@ def social_mentions(payloads: DataFrame) -> DataFrame:
         F.lit("MENTION").alias("mention_type"))
     keys = ["platform", "content", "post_timestamp"]
     first = F.min(F.struct("fetched_at", "fetch_id", "pos", "author_handle", "reach_metrics", "engagement_metrics"))
-    return (rows.filter(F.col("post_timestamp").isNotNull() & F.col("content").isNotNull())
+    return (rows.filter(F.col("post_timestamp").isNotNull())
             .groupBy(*keys).agg(first.alias("f"))
             .select(*keys, "f.author_handle", "f.reach_metrics", "f.engagement_metrics",
                     F.lit("MENTION").alias("mention_type")))
@@ -275,3 +276,56 @@ def analysis_job(spark: SparkSession, root: str, run_date=None, out: str | None
                        ["trend_date", "channel", "topic"])
     sinks.upsert_table(spark, dashboard(profile, metrics, d), os.path.join(out, "sentiment_dashboard"), ["metric_date"])
     return today.select(*daily_sentiment(score_texts(messages), d).columns)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _sql_list(words) -> str:
+    return "[" + ", ".join(f"'{w}'" for w in words) + "]"
+
+
+def _sql_labels(vocabulary: dict) -> str:
+    cases = ", ".join(f"CASE WHEN list_has_any(tokens, {_sql_list(words)}) THEN '{label}' END"
+                      for label, words in sorted(vocabulary.items()))
+    return f"list_sort(list_filter([{cases}], lambda x: x IS NOT NULL))"
+
+
+_POS, _NEG = _sql_list(POSITIVE_WORDS), _sql_list(NEGATIVE_WORDS)
+_NOT = _sql_list(NEGATORS)
+
+SCORES_SQL = f"""
+WITH m AS (
+  SELECT *, regexp_extract_all(lower(coalesce(message_content, '')), '[a-z]+') AS tokens FROM customer_messages
+  WHERE customer_id IS NOT NULL AND message_content IS NOT NULL AND length(message_content) BETWEEN 1 AND {MAX_MESSAGE}),
+w AS (
+  SELECT *, list_filter(list_transform(tokens, lambda t, i:
+      (CASE WHEN list_contains({_POS}, t) THEN 1.0 WHEN list_contains({_NEG}, t) THEN -1.0 END)
+      * (CASE WHEN i > 1 AND list_contains({_NOT}, tokens[i - 1]) THEN -1.0 ELSE 1.0 END)),
+    lambda x: x IS NOT NULL) AS weights FROM m),
+s AS (SELECT *, CASE WHEN len(weights) > 0 THEN list_sum(weights) / len(weights) ELSE 0.0 END AS score FROM w)
+SELECT message_id, customer_id, channel, sent_at, score AS sentiment_score,
+  CASE WHEN score >= 0.05 THEN 'POSITIVE' WHEN score <= -0.05 THEN 'NEGATIVE' ELSE 'NEUTRAL' END AS sentiment_category,
+  {_sql_labels(EMOTIONS)} AS emotion_indicators, {_sql_labels(THEMES)} AS topic_categories
+FROM s"""
+
+MENTIONS_SQL = """
+WITH p AS (SELECT * FROM feed_payloads WHERE source IN ('TWITTER', 'FACEBOOK') AND json_valid(payload)),
+e AS (SELECT source, fetched_at, fetch_id, generate_subscripts(x, 1) AS pos, unnest(x) AS e
+      FROM (SELECT *, CAST(json_extract(payload, '$.data') AS JSON[]) AS x FROM p)),
+r AS (
+  SELECT source AS platform, fetched_at, fetch_id, pos,
+    CASE WHEN source = 'TWITTER' THEN e ->> 'text' ELSE coalesce(e ->> 'message', '') END AS content,
+    try_cast(rtrim(CASE WHEN source = 'TWITTER' THEN e ->> 'created_at' ELSE e ->> 'created_time' END, 'Z')
+             AS TIMESTAMP) AS post_timestamp,
+    CASE WHEN source = 'TWITTER' THEN coalesce(e ->> 'username', 'unknown') END AS author_handle,
+    CASE WHEN source = 'TWITTER' THEN coalesce(CAST(json_extract(e, '$.public_metrics') AS VARCHAR), '{}')
+         ELSE '{"likes":' || coalesce(CAST(json_extract(e, '$.likes.summary.total_count') AS BIGINT), 0) || '}'
+    END AS reach_metrics,
+    CASE WHEN source = 'TWITTER' THEN coalesce(CAST(json_extract(e, '$.public_metrics') AS VARCHAR), '{}') END
+      AS engagement_metrics
+  FROM e)
+SELECT platform, content, post_timestamp, author_handle, reach_metrics, engagement_metrics, 'MENTION' AS mention_type
+FROM (SELECT *, row_number() OVER (PARTITION BY platform, content, post_timestamp
+                                   ORDER BY fetched_at, fetch_id, pos) AS rn
+      FROM r WHERE post_timestamp IS NOT NULL)
+WHERE rn = 1"""

@@ -156,3 +156,18 @@ def intel_job(spark: SparkSession, root: str, run_date=None, access_metrics: Dat
     sinks.upsert_table(spark, landscape_summary(daily, d), os.path.join(out, "threat_landscape_summary"),
                        ["summary_date"])
     return daily.select(*daily_intelligence(incidents, indicators, access_metrics, d).columns)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+INDICATOR_LOAD_SQL = """
+WITH p AS (SELECT * FROM feed_payloads WHERE source = 'THREAT_INTEL' AND json_valid(payload)),
+e AS (SELECT fetched_at, fetch_id, generate_subscripts(x, 1) AS pos, unnest(x) AS e FROM (
+  SELECT *, from_json(json_extract(payload, '$.indicators'),
+    '[{"indicator_id": "VARCHAR", "threat_vector": "VARCHAR", "confidence_score": "DOUBLE", "first_seen": "VARCHAR"}]')
+    AS x FROM p))
+SELECT e.indicator_id, e.threat_vector, e.confidence_score,
+  try_cast(rtrim(e.first_seen, 'Z') AS TIMESTAMP) AS first_seen
+FROM (SELECT *, row_number() OVER (PARTITION BY e.indicator_id ORDER BY fetched_at DESC, fetch_id DESC, pos DESC) AS rn
+      FROM e WHERE e.indicator_id IS NOT NULL)
+WHERE rn = 1"""
