@@ -246,3 +246,58 @@ SELECT DATE '2024-03-31' AS run_date,
   (SELECT count(*) FROM current WHERE verification_status IN ('PENDING', 'EXPIRED')
      OR expiry_date <= DATE '2024-04-30') AS document_backlog,
   (SELECT count(*) FROM bank_customers WHERE upper(trim(identity.pep_check_status)) = 'PENDING') AS pep_pending"""
+
+_STATUS_CTE = """kyc_valid AS (
+  SELECT * REPLACE (upper(trim(verification_status)) AS verification_status) FROM kyc_documents
+  WHERE customer_id IS NOT NULL AND document_type IS NOT NULL
+    AND (verification_status IS NULL
+         OR upper(trim(verification_status)) IN ('VERIFIED', 'PENDING', 'REJECTED', 'EXPIRED'))
+    AND NOT coalesce(verification_date > expiry_date, false)),
+kyc_current AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY document_id
+      ORDER BY uploaded_at DESC, verification_date DESC NULLS LAST) AS rn FROM kyc_valid) WHERE rn = 1),
+kyc_docs AS (
+  SELECT customer_id,
+    bool_or(verification_status = 'VERIFIED' AND (expiry_date IS NULL OR expiry_date >= DATE '2024-03-31')) AS good,
+    count(*) FILTER (WHERE verification_status = 'PENDING') AS pending,
+    min(expiry_date) FILTER (WHERE verification_status = 'VERIFIED') AS first_expiry,
+    max(verification_date) FILTER (WHERE verification_status = 'VERIFIED') AS last_verified
+  FROM kyc_current GROUP BY customer_id),
+kyc_flags AS (
+  SELECT customer_id, count(DISTINCT flag) AS flags FROM (
+    SELECT customer_id, trim(unnest(string_split(risk_flags, ','))) AS flag FROM kyc_current) WHERE flag <> ''
+  GROUP BY customer_id),
+kyc_ident AS (SELECT customer_id, identity FROM bank_customers WHERE identity IS NOT NULL),
+kyc_base AS (
+  SELECT coalesce(d.customer_id, i.customer_id) AS customer_id, d.*, i.identity,
+    (CASE WHEN coalesce(d.good, false) THEN 25 ELSE 0 END
+     + CASE WHEN coalesce(i.identity.address_verified, false) THEN 25 ELSE 0 END
+     + CASE WHEN coalesce(i.identity.income_verified, false) THEN 25 ELSE 0 END
+     + CASE WHEN coalesce(i.identity.source_of_funds_verified, false) THEN 25 ELSE 0 END)::DOUBLE AS completeness
+  FROM kyc_docs d FULL OUTER JOIN kyc_ident i ON d.customer_id = i.customer_id),
+kyc_scored AS (
+  SELECT *, CASE WHEN identity.identity_score IS NULL THEN completeness
+                 ELSE (identity.identity_score + completeness) / 2.0 END AS verification,
+    CASE WHEN first_expiry IS NULL THEN last_verified + INTERVAL 365 DAY
+         WHEN last_verified IS NULL THEN first_expiry
+         ELSE least(first_expiry, last_verified + INTERVAL 365 DAY) END AS review
+  FROM kyc_base),
+kyc_status AS (
+  SELECT s.customer_id,
+    CASE WHEN completeness >= 100 THEN 'COMPLETE' WHEN coalesce(pending, 0) > 0 THEN 'PENDING' ELSE 'INCOMPLETE' END
+      AS kyc_status,
+    completeness AS completeness_score, verification AS verification_score,
+    CASE WHEN verification >= 85 THEN 'ENHANCED' WHEN verification >= 60 THEN 'STANDARD' ELSE 'BASIC' END
+      AS verification_level,
+    coalesce(pending, 0)::INT AS documents_pending,
+    coalesce(CAST(review AS DATE) <= DATE '2024-04-30', false) AS refresh_required,
+    least(100.0, 100.0 - verification
+                 + CASE WHEN upper(trim(s.identity.pep_check_status)) = 'MATCH' THEN 30 ELSE 0 END
+                 + 10 * coalesce(f.flags, 0)) AS risk_assessment_score,
+    CAST(review AS DATE) AS next_review_date,
+    CASE WHEN b.customer_id IS NOT NULL THEN DATE '2024-03-31' END AS last_screening_date,
+    DATE '2024-03-31' AS process_date
+  FROM kyc_scored s LEFT JOIN kyc_flags f ON f.customer_id = s.customer_id
+  LEFT JOIN bank_customers b ON b.customer_id = s.customer_id)"""
+
+STATUS_SQL = f"WITH {_STATUS_CTE} SELECT * FROM kyc_status"

@@ -523,3 +523,45 @@ def analysis_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, model_vers
     sinks.write_snapshot(pay.advance_pending(read_table(spark, root, "payment_events"), now or t, 3), out,
                          "payment_queue_next")
     return preds.select(*blend_predictions(run.isolation, run.classifiers, t, model_version).columns)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), as_of = 2024-03-31 00:00
+
+_FEATURES_CTE = f"""{pay.CLEAN_PAYMENTS_CTE},
+w AS (SELECT c.*, b.home_country AS home FROM clean c LEFT JOIN bank_customers b USING (customer_id)
+      WHERE c.transaction_timestamp > TIMESTAMP '2024-03-24' AND c.transaction_timestamp <= TIMESTAMP '2024-03-31'),
+features AS (
+  SELECT w.customer_id, TIMESTAMP '2024-03-31' AS feature_timestamp,
+    avg(transaction_amount::DOUBLE) AS avg_transaction_amount_7d, count(*) / 7.0 AS transaction_frequency_7d,
+    count(DISTINCT merchant_id)::INT AS unique_merchants_7d,
+    count(*) FILTER (WHERE dayofweek(transaction_timestamp) IN (0, 6)) / count(*) AS weekend_activity_ratio,
+    count(*) FILTER (WHERE upper(trim(merchant_category)) IN ('GAMBLING', 'CRYPTO', 'JEWELRY', 'MONEY_TRANSFER'))
+      / count(*) AS high_risk_merchant_ratio,
+    count(*) FILTER (WHERE location_country <> upper(trim(home))) / count(*) AS cross_border_transaction_ratio,
+    datediff('day', any_value(b.opened_date), DATE '2024-03-31')::INT AS customer_tenure_days
+  FROM w LEFT JOIN bank_customers b USING (customer_id) GROUP BY w.customer_id)"""
+
+FEATURES_SQL = f"WITH {_FEATURES_CTE} SELECT * FROM features"
+
+_SCALED_COLS = ", ".join(
+    f"CASE WHEN {c} IS NULL THEN NULL WHEN coalesce(stddev_samp({c}) OVER (), 0) = 0 THEN 0.0 "
+    f"ELSE ({c} - avg({c}) OVER ()) / stddev_samp({c}) OVER () END AS {c}_scaled" for c in FEATURES)
+SCALED_SQL = f"WITH {_FEATURES_CTE} SELECT customer_id, {_SCALED_COLS} FROM features"
+
+# Trailing frames by self-join; the z-score uses the frame without the payment itself.
+TIME_SERIES_SQL = f"""WITH {pay.CLEAN_PAYMENTS_CTE},
+p AS (SELECT * FROM clean WHERE transaction_timestamp >= TIMESTAMP '2024-03-31'
+      AND transaction_timestamp < TIMESTAMP '2024-04-01'),
+f AS (SELECT unnest([10, 30, 60, 240]) AS m)
+SELECT p.transaction_id, f.m::INT AS frame_minutes, p.customer_id, count(*) AS trailing_count,
+  CAST(sum(o.transaction_amount) AS DECIMAL(15,2)) AS trailing_sum,
+  CASE WHEN count(*) FILTER (WHERE o.transaction_id <> p.transaction_id) >= 2
+        AND stddev_samp(o.transaction_amount::DOUBLE) FILTER (WHERE o.transaction_id <> p.transaction_id) > 0
+       THEN (any_value(p.transaction_amount)::DOUBLE
+             - avg(o.transaction_amount::DOUBLE) FILTER (WHERE o.transaction_id <> p.transaction_id))
+            / stddev_samp(o.transaction_amount::DOUBLE) FILTER (WHERE o.transaction_id <> p.transaction_id) END
+    AS z_score
+FROM p CROSS JOIN f JOIN clean o ON o.customer_id = p.customer_id
+  AND o.transaction_timestamp > p.transaction_timestamp - to_minutes(f.m)
+  AND o.transaction_timestamp <= p.transaction_timestamp
+GROUP BY p.transaction_id, f.m, p.customer_id"""

@@ -171,3 +171,31 @@ SELECT e.indicator_id, e.threat_vector, e.confidence_score,
 FROM (SELECT *, row_number() OVER (PARTITION BY e.indicator_id ORDER BY fetched_at DESC, fetch_id DESC, pos DESC) AS rn
       FROM e WHERE e.indicator_id IS NOT NULL)
 WHERE rn = 1"""
+
+DAILY_SQL = f"""WITH {ac._ACCESS_CTE},
+p AS (SELECT * FROM feed_payloads WHERE source = 'THREAT_INTEL' AND json_valid(payload)),
+e AS (SELECT fetched_at, fetch_id, generate_subscripts(x, 1) AS pos, unnest(x) AS e FROM (
+  SELECT *, from_json(json_extract(payload, '$.indicators'),
+    '[{{"indicator_id": "VARCHAR", "threat_vector": "VARCHAR", "confidence_score": "DOUBLE", "first_seen": "VARCHAR"}}]')
+    AS x FROM p)),
+ind AS (SELECT e.threat_vector, e.confidence_score, try_cast(rtrim(e.first_seen, 'Z') AS TIMESTAMP) AS first_seen
+        FROM (SELECT *, row_number() OVER (PARTITION BY e.indicator_id ORDER BY fetched_at DESC, fetch_id DESC, pos DESC)
+              AS rn FROM e WHERE e.indicator_id IS NOT NULL) WHERE rn = 1),
+inc AS (SELECT *, coalesce(upper(trim(threat_vector)), 'UNKNOWN') AS cat,
+          CASE upper(trim(severity_level)) WHEN 'LOW' THEN 2.5 WHEN 'MEDIUM' THEN 5.0 WHEN 'HIGH' THEN 7.5
+            WHEN 'CRITICAL' THEN 10.0 END AS sev FROM threat_incidents),
+inc_today AS (SELECT cat, count(*) AS n, avg(sev) AS avg_severity,
+            count(*) FILTER (WHERE upper(trim(mitigation_status)) = 'MITIGATED') AS mitigated
+          FROM inc WHERE detected_at >= TIMESTAMP '2024-03-30' AND detected_at < TIMESTAMP '2024-03-31' GROUP BY cat),
+week AS (SELECT cat, count(*) / 7.0 AS m FROM inc
+         WHERE detected_at >= TIMESTAMP '2024-03-23' AND detected_at < TIMESTAMP '2024-03-30' GROUP BY cat)
+SELECT t.cat AS threat_category, t.n::INT AS incident_count, t.avg_severity,
+  (SELECT count(*) FROM ind WHERE coalesce(upper(trim(ind.threat_vector)), 'UNKNOWN') = t.cat
+     AND ind.confidence_score >= 80 AND ind.first_seen < TIMESTAMP '2024-03-31')::INT AS high_confidence_indicators,
+  CASE WHEN EXISTS (SELECT 1 FROM inc i WHERE i.cat = t.cat AND i.detected_at < TIMESTAMP '2024-03-30') THEN 0 ELSE 1 END
+    AS new_threat_vectors,
+  100.0 * t.mitigated / t.n AS mitigation_effectiveness,
+  CASE WHEN coalesce(w.m, 0) > 0 THEN 100.0 * (t.n - w.m) / w.m END AS trend_score,
+  (SELECT count(*) FROM patterns WHERE unusual_access_flag) AS unusual_access_count,
+  DATE '2024-03-30' AS process_date
+FROM inc_today t LEFT JOIN week w USING (cat)"""
