@@ -225,3 +225,39 @@ places AS (SELECT user_id, list_sort(list(place)) AS typical_locations FROM (
 SELECT user_id, DATE '2024-03-30' AS baseline_date, coalesce(typical_hours, []) AS typical_hours,
   coalesce(typical_locations, []) AS typical_locations, amount_mean, amount_stddev, n::INT AS event_count
 FROM n LEFT JOIN hours USING (user_id) LEFT JOIN places USING (user_id)"""
+
+PROFILES_SQL = """WITH acts AS (
+  SELECT user_id, event_time, hour(event_time) AS h, trim(location) AS place, transaction_amount::DOUBLE AS amount
+  FROM security_logs WHERE log_type = 'ACTIVITY' AND user_id IS NOT NULL),
+hist AS (SELECT * FROM acts WHERE event_time >= TIMESTAMP '2024-02-29' AND event_time < TIMESTAMP '2024-03-30'),
+today AS (SELECT * FROM acts WHERE event_time >= TIMESTAMP '2024-03-30' AND event_time < TIMESTAMP '2024-03-31'),
+bn AS (SELECT user_id, count(*) AS n, avg(amount) AS mean, stddev_samp(amount) AS sd FROM hist GROUP BY user_id),
+bh AS (SELECT user_id, list(h) AS hours FROM (SELECT user_id, h, count(*) AS c FROM hist GROUP BY ALL)
+       JOIN bn USING (user_id) WHERE c >= 0.1 * n GROUP BY user_id),
+bl AS (SELECT user_id, list(place) AS places FROM (SELECT user_id, place, count(*) AS c FROM hist
+       WHERE place IS NOT NULL GROUP BY ALL) JOIN bn USING (user_id) WHERE c >= 0.1 * n GROUP BY user_id),
+tn AS (SELECT user_id, count(*) AS n FROM today GROUP BY user_id),
+th AS (SELECT user_id, list_sort(list(h)) AS hours FROM (SELECT user_id, h, count(*) AS c FROM today GROUP BY ALL)
+       JOIN tn USING (user_id) WHERE c >= 0.1 * n GROUP BY user_id),
+tl AS (SELECT user_id, list_sort(list(place)) AS places FROM (SELECT user_id, place, count(*) AS c FROM today
+       WHERE place IS NOT NULL GROUP BY ALL) JOIN tn USING (user_id) WHERE c >= 0.1 * n GROUP BY user_id),
+per AS (
+  SELECT t.user_id,
+    avg(CASE WHEN list_contains(coalesce(bh.hours, []), t.h) THEN 0.0 ELSE 1.0 END) AS hs,
+    avg(CASE WHEN t.place IS NOT NULL AND NOT list_contains(coalesce(bl.places, []), t.place) THEN 1.0 ELSE 0.0 END)
+      AS ls,
+    avg(t.amount) AS day_amount, any_value(bn.mean) AS mean, any_value(bn.sd) AS sd, any_value(bn.n) AS n
+  FROM today t LEFT JOIN bn USING (user_id) LEFT JOIN bh USING (user_id) LEFT JOIN bl USING (user_id)
+  GROUP BY t.user_id),
+z AS (SELECT *, coalesce(abs(day_amount - mean) / nullif(sd, 0), 0.0) AS z FROM per),
+s AS (SELECT *, 35.0 * hs + 35.0 * ls + 10.0 * least(3.0, z) AS score FROM z)
+SELECT s.user_id, score AS deviation_score,
+  list_filter([CASE WHEN hs > 0 THEN 'UNUSUAL_HOURS' END, CASE WHEN ls > 0 THEN 'UNUSUAL_LOCATION' END,
+               CASE WHEN z >= 2 THEN 'AMOUNT_DEVIATION' END], lambda x: x IS NOT NULL) AS anomaly_indicators,
+  CASE WHEN score >= 80 THEN 'HIGH' WHEN score >= 50 THEN 'MEDIUM' ELSE 'LOW' END AS risk_category,
+  score >= 60 AS behavior_change_flag,
+  CASE WHEN n IS NULL THEN 0.0 ELSE least(100.0, 2.0 * n) END AS profile_confidence,
+  CASE WHEN score >= 80 THEN 'INVESTIGATE' WHEN score >= 50 THEN 'STEP_UP_AUTH'
+       WHEN score >= 60 THEN 'REVIEW_BASELINE' ELSE 'NONE' END AS recommended_action,
+  coalesce(th.hours, []) AS typical_hours, coalesce(tl.places, []) AS typical_locations, DATE '2024-03-30' AS process_date
+FROM s LEFT JOIN th USING (user_id) LEFT JOIN tl USING (user_id)"""

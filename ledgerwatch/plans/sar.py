@@ -189,3 +189,31 @@ SELECT DATE '2024-03-31' AS run_date,
      AND f.escalation_level >= 3) AS escalated_flags_under_review,
   (SELECT count(*) FROM c WHERE pr = 'HIGH' AND st = 'UNDER_REVIEW') AS high_priority_under_review,
   (SELECT count(*) FROM c WHERE st <> 'CLOSED' AND created_date <= DATE '2024-02-15') AS aged_open_cases"""
+
+CANDIDATES_SQL = f"""WITH {aml._RULE_ALERTS_CTE}, {kyc._STATUS_CTE},
+c AS (SELECT *, regexp_replace(upper(trim(case_status)), '\\\\s+', '_', 'g') AS st FROM case_files),
+fl AS (SELECT customer_id, unnest(flags) AS f FROM case_files),
+flags AS (SELECT customer_id, f.suspicious_indicator AS ind, f.escalation_level AS lvl,
+            regexp_replace(upper(trim(f.investigation_status)), '\\\\s+', '_', 'g') AS ist FROM fl WHERE f IS NOT NULL),
+esc AS (SELECT customer_id, bool_or(ist = 'UNDER_REVIEW' AND lvl >= 3) AS escalated FROM flags GROUP BY customer_id),
+ind AS (SELECT customer_id, ind, count(*) AS n FROM flags WHERE ind IS NOT NULL GROUP BY ALL),
+top AS (SELECT customer_id, arg_min(ind, (-n, ind)) AS top_ind, string_agg(ind, ', ' ORDER BY ind) AS docs
+        FROM ind GROUP BY customer_id),
+high_aml AS (SELECT DISTINCT customer_id FROM daily_table WHERE alert_severity = 'HIGH'),
+risky AS (SELECT DISTINCT customer_id FROM kyc_status WHERE risk_assessment_score >= 80),
+cand AS (
+  SELECT c.*, coalesce(e.escalated, false) AS escalated,
+    (h.customer_id IS NOT NULL AND r.customer_id IS NOT NULL) AS aml_branch, t.top_ind, t.docs,
+    c.created_date + INTERVAL 60 DAY AS deadline
+  FROM c LEFT JOIN esc e USING (customer_id) LEFT JOIN top t USING (customer_id)
+  LEFT JOIN high_aml h USING (customer_id) LEFT JOIN risky r USING (customer_id)
+  WHERE c.st IS NOT NULL AND c.st <> 'CLOSED')
+SELECT customer_id, case_id,
+  coalesce(top_ind, CASE WHEN aml_branch THEN 'AML_ALERT' END) AS suspicious_activity_type,
+  escalated OR aml_branch AS sar_threshold_met, CAST(deadline AS DATE) AS regulatory_deadline,
+  CASE WHEN (escalated OR aml_branch) AND assigned_analyst IS NOT NULL THEN 'READY' ELSE 'PENDING' END AS sar_status,
+  CASE WHEN datediff('day', DATE '2024-03-31', CAST(deadline AS DATE)) <= 7 THEN 'URGENT'
+       WHEN datediff('day', DATE '2024-03-31', CAST(deadline AS DATE)) <= 15 THEN 'HIGH' ELSE 'NORMAL' END
+    AS filing_priority,
+  docs AS required_documentation, DATE '2024-03-31' AS process_date
+FROM cand"""

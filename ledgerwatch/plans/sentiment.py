@@ -329,3 +329,18 @@ FROM (SELECT *, row_number() OVER (PARTITION BY platform, content, post_timestam
                                    ORDER BY fetched_at, fetch_id, pos) AS rn
       FROM r WHERE post_timestamp IS NOT NULL)
 WHERE rn = 1"""
+
+DAILY_SQL = f"""WITH scores AS ({SCORES_SQL}),
+d AS (SELECT customer_id, channel, avg(sentiment_score) AS score,
+        list_sort(list_distinct(flatten(list(emotion_indicators)))) AS emotions,
+        list_sort(list_distinct(flatten(list(topic_categories)))) AS topics
+      FROM scores WHERE sent_at >= TIMESTAMP '2024-03-30' AND sent_at < TIMESTAMP '2024-03-31' GROUP BY ALL),
+h AS (SELECT customer_id, channel, avg(sentiment_score) AS prev FROM scores
+      WHERE sent_at >= TIMESTAMP '2024-03-23' AND sent_at < TIMESTAMP '2024-03-30' GROUP BY ALL)
+SELECT customer_id, channel, score AS sentiment_score,
+  CASE WHEN score >= 0.05 THEN 'POSITIVE' WHEN score <= -0.05 THEN 'NEGATIVE' ELSE 'NEUTRAL' END AS sentiment_category,
+  emotions AS emotion_indicators, topics AS topic_categories,
+  CASE WHEN prev IS NULL THEN 'STABLE' WHEN score - prev > 0.05 THEN 'IMPROVING'
+       WHEN score - prev < -0.05 THEN 'DECLINING' ELSE 'STABLE' END AS trend_direction,
+  score <= -0.3 AS alert_threshold_met, DATE '2024-03-30' AS process_date
+FROM d LEFT JOIN h USING (customer_id, channel)"""
