@@ -61,3 +61,26 @@ def failure_counts(df: DataFrame, names: list[str], reasons: str = "reasons") ->
     wide = df.agg(*aggs)
     pairs = ", ".join([f"'{n}', c{i}" for i, n in enumerate(names)] + ["'ALL', c_all"])
     return wide.selectExpr(f"stack({len(names) + 1}, {pairs}) as (check_name, failed_rows)", "total")
+
+
+def enforce_schema(df: DataFrame, schema, required: list[str] | None = None,
+                   reasons: str = "reasons", valid: str = "is_valid") -> DataFrame:
+    """Cast every declared column to its declared type and flag the row.
+
+    A value that does not convert becomes NULL and lists ``BAD_TYPE_<COL>``;
+    a NULL in a required (non-nullable) column lists ``MISSING_<COL>``.
+    ``required`` defaults to the fields the schema marks non-nullable.
+    """
+    required = required if required is not None else [f.name for f in schema.fields if not f.nullable]
+    checks: list[Check] = []
+    cast_cols = []
+    for field in schema.fields:
+        source = F.col(field.name) if field.name in df.columns else F.lit(None)
+        converted = source.try_cast(field.dataType)
+        cast_cols.append(converted.alias(field.name))
+        checks.append((f"BAD_TYPE_{field.name.upper()}", source.isNotNull() & converted.isNull()))
+        if field.name in required:
+            checks.append((f"MISSING_{field.name.upper()}", source.isNull()))
+    listed = F.array_compact(F.array(*[F.when(failed, F.lit(name)) for name, failed in checks]))
+    return (df.select(*cast_cols, listed.alias(reasons))
+            .withColumn(valid, F.size(F.col(reasons)) == 0))

@@ -245,3 +245,19 @@ def test_high_amount_rule_boundary(spark, value, expected):
     hit = fraud.rule_hits(payments.clean_payments(payments_df(spark, rows)),
                           spark.createDataFrame([], SCHEMAS["bank_customers"])).first()
     assert ("HIGH_AMOUNT" in hit.triggered_rules) is expected
+
+
+def test_enforce_schema_casts_and_flags(spark):
+    from pyspark.sql import types as T
+
+    from ledgerwatch.operators.quality import enforce_schema
+
+    declared = T.StructType([T.StructField("id", T.StringType(), False),
+                             T.StructField("amount", T.DecimalType(15, 2), True),
+                             T.StructField("ts", T.TimestampNTZType(), False)])
+    raw = spark.createDataFrame([("a", "12.50", "2024-03-30 10:00:00"), (None, "x", None), ("b", None, "bad")],
+                                "id string, amount string, ts string")
+    got = {r.id: r.reasons for r in enforce_schema(raw, declared).collect()}
+    assert got["a"] == []
+    assert got[None] == ["MISSING_ID", "BAD_TYPE_AMOUNT", "MISSING_TS"]
+    assert got["b"] == ["BAD_TYPE_TS"]
