@@ -41,12 +41,19 @@ def access_patterns(access: DataFrame, day, history_days: int = 30) -> DataFrame
     granted = F.when(F.col("access_granted"), F.col("privilege_level"))
     prior_max = (access.filter(F.col("event_time") < ts_lit(d)).groupBy("user_id")
                  .agg(F.max(granted).alias("prior_max")))
-    # Earlier rows of the same day: a running max over strictly earlier times.
-    w = (Window.partitionBy("user_id").orderBy(epoch_micros("event_time"))
+    # Earlier rows of the same day, split by hour so a busy account spreads over
+    # 24 tasks: the maximum of earlier hours (a prefix over at most 24 hourly
+    # rows) and a running maximum over strictly earlier times within the hour.
+    today = today.withColumn("hour", F.hour("event_time"))
+    hourly = today.groupBy("user_id", "hour").agg(F.max(granted).alias("hour_max"))
+    before_hour = hourly.withColumn("earlier_hours", F.max("hour_max").over(
+        Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)))
+    w = (Window.partitionBy("user_id", "hour").orderBy(epoch_micros("event_time"))
          .rangeBetween(Window.unboundedPreceding, -1))
-    flagged = (today.withColumn("day_max", F.max(granted).over(w))
+    flagged = (today.withColumn("in_hour", F.max(granted).over(w))
+               .join(before_hour.select("user_id", "hour", "earlier_hours"), ["user_id", "hour"], "left")
                .join(prior_max, "user_id", "left")
-               .withColumn("earlier", F.greatest("prior_max", "day_max"))
+               .withColumn("earlier", F.greatest("prior_max", "earlier_hours", "in_hour"))
                .withColumn("escalates", F.coalesce(F.col("access_granted") & (F.col("privilege_level") > F.col("earlier")),
                                                    F.lit(False))))
     seen = (access.filter(in_days("event_time", d - dt.timedelta(days=history_days), d - dt.timedelta(days=1)))
