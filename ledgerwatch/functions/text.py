@@ -87,3 +87,24 @@ def labels_present(tokens: Column, vocabulary: dict[str, list[str]]) -> Column:
     found = F.array(*[F.when(F.arrays_overlap(tokens, F.array(*[F.lit(w) for w in words])), F.lit(label))
                       for label, words in sorted(vocabulary.items())])
     return F.array_sort(F.array_compact(found))
+
+
+# ---------------------------------------------------------------- the same rules in DuckDB SQL
+
+def _sql_words(words) -> str:
+    return "[" + ", ".join(f"'{w}'" for w in words) + "]"
+
+
+def sql_labels(vocabulary: dict[str, list[str]], tokens: str = "tokens") -> str:
+    """SQL for the sorted labels of ``vocabulary`` present among ``tokens``."""
+    cases = ", ".join(f"CASE WHEN list_has_any({tokens}, {_sql_words(words)}) THEN '{label}' END"
+                      for label, words in sorted(vocabulary.items()))
+    return f"list_sort(list_filter([{cases}], lambda x: x IS NOT NULL))"
+
+
+# SQL for the list of weights of the weighted tokens in ``tokens``, flipped after a negator.
+SQL_WEIGHTS = f"""list_filter(list_transform(tokens, lambda t, i:
+      (CASE WHEN list_contains({_sql_words(POSITIVE_WORDS)}, t) THEN 1.0
+            WHEN list_contains({_sql_words(NEGATIVE_WORDS)}, t) THEN -1.0 END)
+      * (CASE WHEN i > 1 AND list_contains({_sql_words(NEGATORS)}, tokens[i - 1]) THEN -1.0 ELSE 1.0 END)),
+    lambda x: x IS NOT NULL)"""

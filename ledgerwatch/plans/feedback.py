@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.columns import as_date, date_lit, on_day, pct, ts_lit
-from ledgerwatch.functions.text import THEMES, labels_present, sentiment_category, sentiment_score, word_tokens
+from ledgerwatch.functions.text import (
+    SQL_WEIGHTS, THEMES, labels_present, sentiment_category, sentiment_score, sql_labels, word_tokens,
+)
 from ledgerwatch.operators.quality import null_check, with_reasons
 from ledgerwatch.session import run_folder
 from ledgerwatch.sources import sinks
@@ -290,3 +292,45 @@ SELECT customer_id, DATE '2024-03-30' AS segment_date, count(*)::INT AS feedback
 FROM survey_responses
 WHERE submission_date >= TIMESTAMP '2024-03-30' AND submission_date < TIMESTAMP '2024-03-31' AND customer_id IS NOT NULL
 GROUP BY customer_id"""
+
+
+# The summary written with the lexicon rules spelled out in SQL.
+SUMMARY_SQL = f"""WITH v AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY response_id
+      ORDER BY submission_date DESC, response_value DESC NULLS LAST) AS rn
+    FROM survey_responses
+    WHERE customer_id IS NOT NULL AND survey_id IS NOT NULL
+      AND (response_value IS NULL OR response_value BETWEEN 1 AND 10)
+      AND (response_text IS NULL OR length(response_text) <= {MAX_TEXT})) WHERE rn = 1),
+tok AS (
+  SELECT *, regexp_extract_all(lower(coalesce(response_text, '')), '[a-z]+') AS tokens FROM v
+  WHERE submission_date >= TIMESTAMP '2024-03-30' AND submission_date < TIMESTAMP '2024-03-31'
+    AND response_value IS NOT NULL),
+w AS (SELECT *, {SQL_WEIGHTS} AS weights FROM tok),
+r AS (
+  SELECT coalesce(s.survey_type, 'UNKNOWN') AS survey_type, coalesce(b.segment, 'UNKNOWN') AS customer_segment,
+    w.response_value,
+    CASE WHEN len(weights) = 0 THEN 'NEUTRAL' WHEN list_sum(weights) / len(weights) >= 0.05 THEN 'POSITIVE'
+         WHEN list_sum(weights) / len(weights) <= -0.05 THEN 'NEGATIVE' ELSE 'NEUTRAL' END AS category,
+    {sql_labels(THEMES)} AS themes
+  FROM w LEFT JOIN surveys s USING (survey_id) LEFT JOIN bank_customers b USING (customer_id)),
+g AS (
+  SELECT survey_type, customer_segment, count(*)::INT AS response_count, avg(response_value) AS avg_satisfaction_score,
+    100.0 * (count(*) FILTER (WHERE response_value >= 9) - count(*) FILTER (WHERE response_value <= 6)) / count(*)
+      AS nps_score,
+    '{{"positive":' || count(*) FILTER (WHERE category = 'POSITIVE') || ',"negative":'
+      || count(*) FILTER (WHERE category = 'NEGATIVE') || '}}' AS sentiment_breakdown
+  FROM r GROUP BY ALL),
+th AS (
+  SELECT survey_type, customer_segment, theme, count(*) AS n, count(*) FILTER (WHERE response_value <= 6) AS nd
+  FROM (SELECT survey_type, customer_segment, response_value, unnest(themes) AS theme FROM r) GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY survey_type, customer_segment ORDER BY n DESC, theme) AS rk,
+    row_number() OVER (PARTITION BY survey_type, customer_segment ORDER BY nd DESC, theme) AS rkd FROM th)
+SELECT g.*,
+  coalesce((SELECT list(theme ORDER BY rk) FROM ranked k WHERE k.survey_type = g.survey_type
+            AND k.customer_segment = g.customer_segment AND rk <= 3), []) AS key_themes,
+  (SELECT string_agg(theme, ', ' ORDER BY rkd) FROM ranked k WHERE k.survey_type = g.survey_type
+     AND k.customer_segment = g.customer_segment AND rkd <= 3 AND nd > 0) AS improvement_areas,
+  DATE '2024-03-30' AS process_date
+FROM g"""

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.columns import as_date, date_lit, in_days, on_day, pct
 from ledgerwatch.functions.text import (
-    EMOTIONS, NEGATIVE_WORDS, NEGATORS, POSITIVE_WORDS, THEMES, labels_present, sentiment_category,
-    sentiment_score, word_tokens,
+    EMOTIONS, SQL_WEIGHTS, THEMES, labels_present, sentiment_category, sentiment_score, sql_labels, word_tokens,
 )
 from ledgerwatch.session import run_folder
 from ledgerwatch.sources import sinks
@@ -280,32 +279,16 @@ def analysis_job(spark: SparkSession, root: str, run_date=None, out: str | None
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-def _sql_list(words) -> str:
-    return "[" + ", ".join(f"'{w}'" for w in words) + "]"
-
-
-def _sql_labels(vocabulary: dict) -> str:
-    cases = ", ".join(f"CASE WHEN list_has_any(tokens, {_sql_list(words)}) THEN '{label}' END"
-                      for label, words in sorted(vocabulary.items()))
-    return f"list_sort(list_filter([{cases}], lambda x: x IS NOT NULL))"
-
-
-_POS, _NEG = _sql_list(POSITIVE_WORDS), _sql_list(NEGATIVE_WORDS)
-_NOT = _sql_list(NEGATORS)
-
 SCORES_SQL = f"""
 WITH m AS (
   SELECT *, regexp_extract_all(lower(coalesce(message_content, '')), '[a-z]+') AS tokens FROM customer_messages
   WHERE customer_id IS NOT NULL AND message_content IS NOT NULL AND length(message_content) BETWEEN 1 AND {MAX_MESSAGE}),
 w AS (
-  SELECT *, list_filter(list_transform(tokens, lambda t, i:
-      (CASE WHEN list_contains({_POS}, t) THEN 1.0 WHEN list_contains({_NEG}, t) THEN -1.0 END)
-      * (CASE WHEN i > 1 AND list_contains({_NOT}, tokens[i - 1]) THEN -1.0 ELSE 1.0 END)),
-    lambda x: x IS NOT NULL) AS weights FROM m),
+  SELECT *, {SQL_WEIGHTS} AS weights FROM m),
 s AS (SELECT *, CASE WHEN len(weights) > 0 THEN list_sum(weights) / len(weights) ELSE 0.0 END AS score FROM w)
 SELECT message_id, customer_id, channel, sent_at, score AS sentiment_score,
   CASE WHEN score >= 0.05 THEN 'POSITIVE' WHEN score <= -0.05 THEN 'NEGATIVE' ELSE 'NEUTRAL' END AS sentiment_category,
-  {_sql_labels(EMOTIONS)} AS emotion_indicators, {_sql_labels(THEMES)} AS topic_categories
+  {sql_labels(EMOTIONS)} AS emotion_indicators, {sql_labels(THEMES)} AS topic_categories
 FROM s"""
 
 MENTIONS_SQL = """
