@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ledgerwatch.functions.columns import as_date
+from ledgerwatch.functions.columns import as_date, ts_lit
 from ledgerwatch.plans import fraud as fr
 from ledgerwatch.plans import payments as pay
 from ledgerwatch.plans import pattern as pt
@@ -176,8 +176,18 @@ def start_velocity(spark: SparkSession, root: str, out: str, baselines: DataFram
         routed.filter(F.col("route") == "TOO_LATE").write.mode("overwrite") \
             .parquet(_batch_path(out, "too_late", batch_id))
         this = first_deliveries(spark, batch, out, batch_id)
-        kept = spark.read.parquet(os.path.join(out, "stream_clean")).filter(F.col("batch_id") <= batch_id) \
-            .drop("batch_id")
+        span = this.agg(F.min("transaction_timestamp").alias("lo"), F.max("transaction_timestamp").alias("hi")).first()
+        if span["lo"] is None:
+            return
+        # Only the touched customers' rows of the touched days can change a window
+        # (the widest window is one day, aligned to midnight).
+        first_day = span["lo"].replace(hour=0, minute=0, second=0, microsecond=0)
+        last_day = span["hi"].replace(hour=0, minute=0, second=0, microsecond=0) + dt.timedelta(days=1)
+        kept = (spark.read.parquet(os.path.join(out, "stream_clean")).filter(F.col("batch_id") <= batch_id)
+                .drop("batch_id")
+                .filter((F.col("transaction_timestamp") >= ts_lit(first_day))
+                        & (F.col("transaction_timestamp") < ts_lit(last_day)))
+                .join(this.select("customer_id").distinct(), "customer_id", "left_semi"))
         touched = fr.velocity_windows(this).select(*VELOCITY_KEYS).distinct()
         windows = fr.velocity_windows(kept).join(touched, VELOCITY_KEYS, "left_semi")
         fr.velocity_scores(windows, baselines, d).write.mode("overwrite") \

@@ -261,3 +261,24 @@ def test_enforce_schema_casts_and_flags(spark):
     assert got["a"] == []
     assert got[None] == ["MISSING_ID", "BAD_TYPE_AMOUNT", "MISSING_TS"]
     assert got["b"] == ["BAD_TYPE_TS"]
+
+
+def test_stream_velocity_equals_batch_scores(spark, data_dir):
+    """Windows built batch by batch (late rows included) equal the batch scores
+    over the first deliveries, for windows of every day."""
+    source = tempfile.mkdtemp(prefix="lw-vel-")
+    raw = spark.read.parquet(os.path.join(data_dir, "sf0.001", "payment_events.parquet"))
+    folder = os.path.join(source, "payment_events")
+    part = F.pmod(F.hash("transaction_id", "ingest_timestamp"), F.lit(3))
+    for p in range(3):
+        raw.filter(part == p).coalesce(1).write.mode("append").parquet(folder)
+    out = tempfile.mkdtemp(prefix="lw-vel-out-")
+    day = dt.date(2024, 3, 31)
+    baselines = fraud.velocity_baselines(payments.clean_payments(raw), day)
+    streams.start_velocity(spark, source, out, baselines, day, max_files_per_trigger=1)
+    got = streams.read_velocity(spark, out)
+    clean = spark.read.parquet(os.path.join(out, "stream_clean")).drop("batch_id")
+    expected = fraud.velocity_scores(fraud.velocity_windows(clean), baselines, day)
+    cols = ["customer_id", "time_window_minutes", "window_start", "transaction_count", "total_amount",
+            "unique_merchants", "velocity_score"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in expected.select(*cols).collect())
