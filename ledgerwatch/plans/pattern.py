@@ -115,13 +115,14 @@ def classifier_scores(scaled: DataFrame, labels: DataFrame, seed: int = 7) -> Da
     on labelled customers whose id ends in 0-7, with the forest's feature importances."""
     data = _assembled(scaled)
     train = data.join(labels, "customer_id").filter(_is_training()) \
-        .withColumn("label", F.col("label").cast("double"))
+        .withColumn("label", F.col("label").cast("double")).persist()
     forest = RandomForestClassifier(numTrees=60, maxDepth=6, seed=seed, labelCol="label",
                                     probabilityCol="p_rf", rawPredictionCol="raw_rf",
                                     predictionCol="pred_rf").fit(train)
-    boosted = (GBTClassifier(maxIter=40, maxDepth=3, seed=seed, labelCol="label")
+    boosted = (GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, seed=seed, labelCol="label")
                .setProbabilityCol("p_gb").setRawPredictionCol("raw_gb").setPredictionCol("pred_gb")
                .fit(train))
+    train.unpersist()
     importances = forest.featureImportances.toArray()
     total = float(importances.sum()) or 1.0
     imp_map = F.create_map(*[x for name, v in zip(FEATURES, importances)
@@ -139,8 +140,9 @@ def classifier_scores(scaled: DataFrame, labels: DataFrame, seed: int = 7) -> Da
 def logistic_scores(scaled: DataFrame, labels: DataFrame) -> DataFrame:
     data = _assembled(scaled)
     train = data.join(labels, "customer_id").filter(_is_training()) \
-        .withColumn("label", F.col("label").cast("double"))
+        .withColumn("label", F.col("label").cast("double")).persist()
     model = LogisticRegression(maxIter=100, regParam=0.01, labelCol="label").fit(train)
+    train.unpersist()
     out = model.transform(data)
     return out.select("customer_id", _probability(out).alias("logistic_score"))
 
