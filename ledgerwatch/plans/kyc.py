@@ -301,3 +301,33 @@ kyc_status AS (
   LEFT JOIN bank_customers b ON b.customer_id = s.customer_id)"""
 
 STATUS_SQL = f"WITH {_STATUS_CTE} SELECT * FROM kyc_status"
+
+RUN_METRICS_SQL = f"""WITH {_STATUS_CTE}
+SELECT DATE '2024-03-31' AS process_date, count(*) AS total_profiles,
+  count(*) FILTER (WHERE kyc_status <> 'COMPLETE') AS not_complete,
+  count(*) FILTER (WHERE documents_pending > 0) AS with_pending_documents,
+  count(*) FILTER (WHERE refresh_required) AS refresh_required,
+  count(*) FILTER (WHERE risk_assessment_score >= 80) AS high_risk,
+  round(100.0 * count(*) FILTER (WHERE kyc_status = 'COMPLETE') / nullif(count(*), 0), 2) AS completion_rate
+FROM kyc_status"""
+
+ALERTS_SQL = f"""WITH {_STATUS_CTE}
+SELECT customer_id,
+  CASE WHEN kyc_status = 'INCOMPLETE' THEN 'INCOMPLETE_KYC' WHEN refresh_required THEN 'KYC_REFRESH_REQUIRED'
+       WHEN risk_assessment_score >= 80 THEN 'HIGH_RISK_KYC' ELSE 'DOCUMENT_PENDING' END AS alert_type,
+  risk_assessment_score AS risk_score, DATE '2024-03-31' AS alert_date, next_review_date AS due_date, 'OPEN' AS status
+FROM kyc_status WHERE kyc_status <> 'COMPLETE' OR refresh_required OR risk_assessment_score >= 80"""
+
+OVERDUE_SQL = f"""WITH {_STATUS_CTE}
+SELECT 'KYC_OVERDUE' AS notification_type, customer_id, DATE '2024-03-31' AS issue_date, 'HIGH' AS priority,
+  'KYC refresh overdue. Last update: ' || strftime(last_screening_date, '%Y-%m-%d') AS description
+FROM kyc_status WHERE next_review_date < DATE '2024-03-31' AND kyc_status <> 'COMPLETE'"""
+
+RATING_UPDATE_SQL = f"""WITH {_STATUS_CTE}
+SELECT b.customer_id,
+  CASE WHEN s.customer_id IS NULL THEN b.risk_rating WHEN s.risk_assessment_score >= 80 THEN 'HIGH'
+       WHEN s.risk_assessment_score >= 60 THEN 'MEDIUM' WHEN s.kyc_status = 'COMPLETE' THEN 'LOW' ELSE 'PENDING' END
+    AS risk_rating,
+  CASE WHEN s.customer_id IS NULL THEN b.last_kyc_update ELSE DATE '2024-03-31' END AS last_kyc_update,
+  s.customer_id IS NOT NULL AS updated
+FROM bank_customers b LEFT JOIN kyc_status s ON s.customer_id = b.customer_id"""

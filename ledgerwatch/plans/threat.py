@@ -199,3 +199,19 @@ SELECT t.cat AS threat_category, t.n::INT AS incident_count, t.avg_severity,
   (SELECT count(*) FROM patterns WHERE unusual_access_flag) AS unusual_access_count,
   DATE '2024-03-30' AS process_date
 FROM inc_today t LEFT JOIN week w USING (cat)"""
+
+RUN_METRICS_SQL = f"""WITH daily AS ({DAILY_SQL}), ind AS ({INDICATOR_LOAD_SQL})
+SELECT DATE '2024-03-30' AS process_date,
+  (SELECT count(*) FROM threat_incidents WHERE detected_at >= TIMESTAMP '2024-03-30'
+     AND detected_at < TIMESTAMP '2024-03-31') AS incidents,
+  (SELECT count(*) FROM ind WHERE first_seen >= TIMESTAMP '2024-03-30' AND first_seen < TIMESTAMP '2024-03-31')
+    AS new_indicators,
+  (SELECT count(*) FROM daily) AS result_rows,
+  (SELECT count(*) FROM daily WHERE avg_severity >= 8) AS severe_rows,
+  (SELECT count(*) FROM daily WHERE new_threat_vectors > 0) AS rows_with_new_vectors"""
+
+LANDSCAPE_SQL = f"""WITH daily AS ({DAILY_SQL})
+SELECT DATE '2024-03-30' AS summary_date, count(*) AS total_threats,
+  CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE avg_severity >= 8) END AS critical_threats,
+  sum(new_threat_vectors)::BIGINT AS new_vectors, avg(trend_score) AS trend_score
+FROM daily"""
