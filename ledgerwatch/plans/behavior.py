@@ -261,3 +261,27 @@ SELECT s.user_id, score AS deviation_score,
        WHEN score >= 60 THEN 'REVIEW_BASELINE' ELSE 'NONE' END AS recommended_action,
   coalesce(th.hours, []) AS typical_hours, coalesce(tl.places, []) AS typical_locations, DATE '2024-03-30' AS process_date
 FROM s LEFT JOIN th USING (user_id) LEFT JOIN tl USING (user_id)"""
+
+RUN_METRICS_SQL = f"""WITH p AS ({PROFILES_SQL}), b AS ({BASELINES_SQL})
+SELECT DATE '2024-03-30' AS process_date,
+  (SELECT count(*) FROM security_logs WHERE log_type = 'ACTIVITY' AND event_time >= TIMESTAMP '2024-03-30'
+     AND event_time < TIMESTAMP '2024-03-31') AS activities,
+  (SELECT count(*) FROM b WHERE baseline_date <= DATE '2024-03-30') AS baselines,
+  (SELECT count(*) FROM p) AS profiles,
+  (SELECT count(*) FROM p WHERE deviation_score >= 80) AS high_deviation,
+  (SELECT count(*) FROM p WHERE behavior_change_flag) AS changed,
+  (SELECT count(*) FROM p WHERE risk_category = 'HIGH') AS high_risk,
+  (SELECT round(avg(profile_confidence), 2) FROM p) AS mean_confidence"""
+
+ALERTS_SQL = f"""WITH p AS ({PROFILES_SQL})
+SELECT 'BEHAVIORAL_ANOMALY' AS alert_type, user_id AS customer_id, deviation_score AS risk_score,
+  DATE '2024-03-31' AS alert_date, 'behavior_profile_job' AS source_job, recommended_action
+FROM p WHERE deviation_score >= 85 OR risk_category = 'HIGH'"""
+
+REFRESH_SQL = f"""WITH p AS ({PROFILES_SQL}), b AS ({BASELINES_SQL})
+SELECT b.user_id,
+  CASE WHEN p.user_id IS NOT NULL THEN DATE '2024-03-31' ELSE b.baseline_date END AS baseline_date,
+  CASE WHEN p.user_id IS NOT NULL THEN p.typical_hours ELSE b.typical_hours END AS typical_hours,
+  CASE WHEN p.user_id IS NOT NULL THEN p.typical_locations ELSE b.typical_locations END AS typical_locations,
+  p.user_id IS NOT NULL AS refreshed
+FROM b LEFT JOIN (SELECT * FROM p WHERE behavior_change_flag AND profile_confidence >= 90) p USING (user_id)"""

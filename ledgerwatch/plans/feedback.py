@@ -334,3 +334,25 @@ SELECT g.*,
      AND k.customer_segment = g.customer_segment AND rkd <= 3 AND nd > 0) AS improvement_areas,
   DATE '2024-03-30' AS process_date
 FROM g"""
+
+RUN_METRICS_SQL = f"""WITH s AS ({SUMMARY_SQL})
+SELECT DATE '2024-03-30' AS process_date, count(*) AS summary_rows, round(avg(nps_score), 2) AS avg_nps,
+  round(avg(avg_satisfaction_score), 2) AS avg_satisfaction,
+  coalesce(sum(response_count) FILTER (WHERE CAST(json_extract(sentiment_breakdown, '$.negative') AS BIGINT)
+                                       > CAST(json_extract(sentiment_breakdown, '$.positive') AS BIGINT)), 0)::BIGINT
+    AS negative_responses
+FROM s"""
+
+TOP_AREAS_SQL = f"""WITH s AS ({SUMMARY_SQL}),
+c AS (SELECT improvement_areas AS v, count(*) AS n FROM s WHERE improvement_areas IS NOT NULL GROUP BY 1),
+t AS (SELECT * FROM c ORDER BY n DESC, v LIMIT 3)
+SELECT DATE '2024-03-30' AS process_date, string_agg(v, ', ' ORDER BY n DESC, v) AS top_issues FROM t"""
+
+ALERTS_SQL = f"""WITH s AS ({SUMMARY_SQL})
+SELECT survey_type, customer_segment,
+  CASE WHEN nps_score <= -20 THEN 'POOR_NPS' WHEN avg_satisfaction_score <= 5 THEN 'LOW_SATISFACTION'
+       WHEN response_count <= 10 THEN 'LOW_RESPONSE_RATE' ELSE 'NEGATIVE_TREND' END AS alert_type,
+  CASE WHEN nps_score <= -20 OR avg_satisfaction_score <= 4 THEN 'HIGH'
+       WHEN nps_score <= 0 OR avg_satisfaction_score <= 6 THEN 'MEDIUM' ELSE 'LOW' END AS severity,
+  nps_score, avg_satisfaction_score, response_count, DATE '2024-03-31' AS alert_date
+FROM s WHERE nps_score <= 10 OR avg_satisfaction_score <= 7 OR response_count <= 20"""

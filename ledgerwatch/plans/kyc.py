@@ -331,3 +331,8 @@ SELECT b.customer_id,
   CASE WHEN s.customer_id IS NULL THEN b.last_kyc_update ELSE DATE '2024-03-31' END AS last_kyc_update,
   s.customer_id IS NOT NULL AS updated
 FROM bank_customers b LEFT JOIN kyc_status s ON s.customer_id = b.customer_id"""
+
+DASHBOARD_SQL = f"""WITH m AS ({RUN_METRICS_SQL})
+SELECT DATE '2024-03-31' AS metric_date, total_profiles, total_profiles - not_complete AS complete_kyc,
+  not_complete AS incomplete_kyc, with_pending_documents AS pending_documents, completion_rate,
+  high_risk AS high_risk_profiles FROM m"""

@@ -238,3 +238,18 @@ FROM (SELECT *, coalesce(process_flag = 'PENDING'
                          AND ingest_timestamp <= TIMESTAMP '2024-03-31 17:55:00', false) AS picked
       FROM payment_events)
 """
+
+QUALITY_REPORT_SQL = f"""WITH v AS ({VALIDATION_SQL}),
+names AS (SELECT unnest([{", ".join(f"'{c}'" for c in PAYMENT_CHECKS)}, 'ALL']) AS check_name),
+totals AS (SELECT count(*) AS total_rows, max(transaction_timestamp) AS newest_event
+           FROM payment_events)
+SELECT n.check_name,
+  (SELECT count(*) FROM v WHERE CASE WHEN n.check_name = 'ALL' THEN len(v.reasons) > 0
+                                     ELSE list_contains(v.reasons, n.check_name) END) AS failed_rows,
+  t.total_rows,
+  round(100.0 * (t.total_rows - (SELECT count(*) FROM v WHERE CASE WHEN n.check_name = 'ALL' THEN len(v.reasons) > 0
+                                     ELSE list_contains(v.reasons, n.check_name) END)) / nullif(t.total_rows, 0), 2)
+    AS clean_pct,
+  t.newest_event,
+  floor((epoch_us(TIMESTAMP '2024-04-01') - epoch_us(t.newest_event)) / 1e6)::BIGINT AS age_seconds
+FROM names n CROSS JOIN totals t"""

@@ -217,3 +217,17 @@ SELECT customer_id, case_id,
     AS filing_priority,
   docs AS required_documentation, DATE '2024-03-31' AS process_date
 FROM cand"""
+
+PACKAGES_SQL = f"""WITH cand AS ({CANDIDATES_SQL})
+SELECT customer_id, case_id, 'READY_FOR_FILING' AS filing_status, DATE '2024-03-31' AS filing_date,
+  json_object('customer_id', customer_id, 'case_id', case_id, 'activity_type', suspicious_activity_type,
+              'documentation', required_documentation, 'priority', filing_priority,
+              'deadline', strftime(regulatory_deadline, '%Y-%m-%d'))::VARCHAR AS package_data
+FROM cand WHERE sar_threshold_met AND sar_status = 'READY'"""
+
+RUN_METRICS_SQL = f"""WITH cand AS ({CANDIDATES_SQL})
+SELECT DATE '2024-03-31' AS process_date, count(*) AS candidates,
+  count(*) FILTER (WHERE sar_threshold_met) AS threshold_met,
+  count(*) FILTER (WHERE filing_priority = 'URGENT') AS urgent,
+  count(*) FILTER (WHERE regulatory_deadline <= DATE '2024-04-07') AS due_within_7_days
+FROM cand"""

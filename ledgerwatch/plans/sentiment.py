@@ -327,3 +327,36 @@ SELECT customer_id, channel, score AS sentiment_score,
        WHEN score - prev < -0.05 THEN 'DECLINING' ELSE 'STABLE' END AS trend_direction,
   score <= -0.3 AS alert_threshold_met, DATE '2024-03-30' AS process_date
 FROM d LEFT JOIN h USING (customer_id, channel)"""
+
+RUN_METRICS_SQL = f"""WITH d AS ({DAILY_SQL})
+SELECT DATE '2024-03-30' AS process_date, count(*) AS total_rows,
+  count(*) FILTER (WHERE sentiment_category = 'NEGATIVE') AS negative,
+  count(*) FILTER (WHERE sentiment_category = 'POSITIVE') AS positive,
+  count(*) FILTER (WHERE alert_threshold_met) AS flagged, round(avg(sentiment_score), 3) AS mean_score,
+  coalesce(round(100.0 * count(*) FILTER (WHERE sentiment_category = 'NEGATIVE') / nullif(count(*), 0), 2), 0.0)
+    AS negative_pct,
+  coalesce(round(100.0 * count(*) FILTER (WHERE sentiment_category = 'POSITIVE') / nullif(count(*), 0), 2), 0.0)
+    AS positive_pct
+FROM d"""
+
+ALERTS_SQL = f"""WITH d AS ({DAILY_SQL})
+SELECT customer_id, channel, sentiment_score,
+  CASE WHEN sentiment_score <= -0.7 THEN 'EXTREMELY_NEGATIVE' WHEN sentiment_score <= -0.4 THEN 'HIGHLY_NEGATIVE'
+       WHEN trend_direction = 'DECLINING' AND sentiment_score <= -0.2 THEN 'NEGATIVE_TREND'
+       ELSE 'ATTENTION_REQUIRED' END AS alert_type,
+  CASE WHEN sentiment_score <= -0.7 THEN 'CRITICAL' WHEN sentiment_score <= -0.4 OR alert_threshold_met THEN 'HIGH'
+       ELSE 'MEDIUM' END AS severity,
+  CASE WHEN sentiment_score <= -0.7 THEN 'IMMEDIATE_ESCALATION' WHEN sentiment_score <= -0.4 THEN 'PROACTIVE_OUTREACH'
+       ELSE 'MONITOR_CLOSELY' END AS recommended_action,
+  DATE '2024-03-31' AS alert_date
+FROM d WHERE sentiment_score <= -0.3 OR alert_threshold_met"""
+
+PROFILES_SQL = f"""WITH d AS ({DAILY_SQL}),
+e AS (SELECT customer_id, e, count(*) AS n FROM (SELECT customer_id, unnest(emotion_indicators) AS e FROM d)
+      GROUP BY ALL),
+dom AS (SELECT customer_id, arg_min(e, (-n, e)) AS dominant FROM e GROUP BY customer_id)
+SELECT customer_id, DATE '2024-03-30' AS profile_date, round(avg(sentiment_score), 3) AS avg_sentiment,
+  round(stddev_samp(sentiment_score), 3) AS sentiment_volatility, any_value(dom.dominant) AS dominant_emotion,
+  CASE WHEN round(avg(sentiment_score), 3) <= -0.5 THEN 'HIGH' WHEN round(avg(sentiment_score), 3) <= -0.2 THEN 'MEDIUM'
+       ELSE 'LOW' END AS risk_level
+FROM d LEFT JOIN dom USING (customer_id) GROUP BY customer_id"""
