@@ -285,3 +285,7 @@ SELECT b.user_id,
   CASE WHEN p.user_id IS NOT NULL THEN p.typical_locations ELSE b.typical_locations END AS typical_locations,
   p.user_id IS NOT NULL AS refreshed
 FROM b LEFT JOIN (SELECT * FROM p WHERE behavior_change_flag AND profile_confidence >= 90) p USING (user_id)"""
+
+ALERT_FEED_SQL = f"""SELECT * FROM ({ac.ESCALATION_ALERTS_SQL})
+UNION ALL BY NAME SELECT * FROM ({th.CRITICAL_ALERTS_SQL})
+UNION ALL BY NAME SELECT * FROM ({ALERTS_SQL})"""

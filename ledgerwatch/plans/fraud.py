@@ -324,3 +324,18 @@ VELOCITY_SCORES_SQL = f"WITH {_VELOCITY_CTE} SELECT * FROM final"
 VELOCITY_RUN_METRICS_SQL = f"""WITH {_VELOCITY_CTE}
 SELECT DATE '2024-03-31' AS process_date, count(*) AS total_rows,
        count(*) FILTER (WHERE velocity_breach_flag) AS breach_rows FROM final"""
+
+RATE_MONITORS_SQL = f"""WITH {_HITS_CTE}, {_VELOCITY_CTE.split(pay.CLEAN_PAYMENTS_CTE + ",", 1)[1]},
+day AS (SELECT * FROM clean WHERE transaction_timestamp >= TIMESTAMP '2024-03-31'
+        AND transaction_timestamp < TIMESTAMP '2024-04-01'),
+h AS (
+  SELECT date_trunc('hour', d.transaction_timestamp) AS window_start, count(*) AS payments,
+    count(*) FILTER (WHERE a.fraud_score >= 0.8) AS high,
+    max(floor((epoch_us(d.ingest_timestamp) - epoch_us(d.transaction_timestamp)) / 1e6))::BIGINT AS max_delay_seconds
+  FROM day d LEFT JOIN alerts a USING (transaction_id) GROUP BY 1),
+v AS (SELECT date_trunc('hour', window_start) AS window_start, count(*) AS n,
+        count(*) FILTER (WHERE velocity_breach_flag) AS b FROM final WHERE time_window_minutes = 60 GROUP BY 1)
+SELECT h.window_start, h.payments, h.high / h.payments AS fraud_rate, v.b / nullif(v.n, 0) AS velocity_alert_rate,
+  h.max_delay_seconds, h.high / h.payments > 0.05 AS fraud_rate_breach,
+  coalesce(v.b / nullif(v.n, 0) > 0.02, false) AS velocity_rate_breach, h.max_delay_seconds > 300 AS delay_breach
+FROM h LEFT JOIN v USING (window_start)"""

@@ -567,3 +567,19 @@ FROM p CROSS JOIN f JOIN clean o ON o.customer_id = p.customer_id
   AND o.transaction_timestamp > p.transaction_timestamp - to_minutes(f.m)
   AND o.transaction_timestamp <= p.transaction_timestamp
 GROUP BY p.transaction_id, f.m, p.customer_id"""
+
+# Links by self-join, components by recursive label spreading.
+MERCHANT_GRAPH_SQL = f"""WITH RECURSIVE {pay.CLEAN_PAYMENTS_CTE},
+visits AS (SELECT DISTINCT merchant_id, date_trunc('hour', transaction_timestamp) AS h, customer_id FROM clean
+           WHERE transaction_timestamp >= TIMESTAMP '2024-03-31' AND transaction_timestamp < TIMESTAMP '2024-04-01'
+             AND merchant_id IS NOT NULL),
+kept AS (SELECT * FROM visits WHERE merchant_id NOT IN (
+  SELECT merchant_id FROM visits GROUP BY merchant_id HAVING count(DISTINCT customer_id) > 50)),
+edges AS (SELECT DISTINCT a.customer_id AS v, b.customer_id AS u FROM kept a JOIN kept b
+          ON a.merchant_id = b.merchant_id AND a.h = b.h AND a.customer_id <> b.customer_id),
+reach(v, l) AS (SELECT DISTINCT v, v FROM edges UNION SELECT e.u, r.l FROM reach r JOIN edges e ON e.v = r.v),
+comp AS (SELECT v, min(l) AS component_id FROM reach GROUP BY v),
+deg AS (SELECT v, count(*) AS degree FROM edges GROUP BY v),
+size AS (SELECT component_id, count(*) AS component_size FROM comp GROUP BY component_id)
+SELECT d.v AS customer_id, d.degree, c.component_id, s.component_size
+FROM deg d JOIN comp c USING (v) JOIN size s USING (component_id)"""

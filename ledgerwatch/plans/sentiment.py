@@ -360,3 +360,14 @@ SELECT customer_id, DATE '2024-03-30' AS profile_date, round(avg(sentiment_score
   CASE WHEN round(avg(sentiment_score), 3) <= -0.5 THEN 'HIGH' WHEN round(avg(sentiment_score), 3) <= -0.2 THEN 'MEDIUM'
        ELSE 'LOW' END AS risk_level
 FROM d LEFT JOIN dom USING (customer_id) GROUP BY customer_id"""
+
+INPUT_PROFILE_SQL = f"""WITH m AS ({MENTIONS_SQL})
+SELECT DATE '2024-03-30' AS process_date, c.n AS communications, k.n AS mentions, c.n + k.n AS total
+FROM (SELECT count(*) AS n FROM customer_messages WHERE sent_at >= TIMESTAMP '2024-03-30'
+        AND sent_at < TIMESTAMP '2024-03-31') c,
+     (SELECT count(*) AS n FROM m WHERE post_timestamp >= TIMESTAMP '2024-03-30'
+        AND post_timestamp < TIMESTAMP '2024-03-31') k"""
+
+DASHBOARD_SQL = f"""WITH i AS ({INPUT_PROFILE_SQL}), r AS ({RUN_METRICS_SQL})
+SELECT DATE '2024-03-30' AS metric_date, communications, mentions, total, total_rows, negative, positive, flagged,
+  mean_score, negative_pct, positive_pct FROM i, r"""

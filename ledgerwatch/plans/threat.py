@@ -215,3 +215,7 @@ SELECT DATE '2024-03-30' AS summary_date, count(*) AS total_threats,
   CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE avg_severity >= 8) END AS critical_threats,
   sum(new_threat_vectors)::BIGINT AS new_vectors, avg(trend_score) AS trend_score
 FROM daily"""
+
+CRITICAL_ALERTS_SQL = f"""WITH daily AS ({DAILY_SQL})
+SELECT 'CRITICAL_THREAT' AS alert_type, threat_category, 'CRITICAL' AS severity_level, DATE '2024-03-31' AS alert_date,
+  'threat_intel_job' AS source_job FROM daily WHERE avg_severity >= 9"""
