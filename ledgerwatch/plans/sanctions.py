@@ -354,3 +354,76 @@ SELECT coalesce(t.entity_name, l.entity_name) AS entity_name, coalesce(t.list_so
 FROM t FULL OUTER JOIN last l ON t.entity_name = l.entity_name AND t.list_source = l.list_source
 LEFT JOIN first fi ON fi.entity_name = coalesce(t.entity_name, l.entity_name)
   AND fi.list_source = coalesce(t.list_source, l.list_source)"""
+
+
+def _sql_normal(col: str) -> str:
+    """SQL for the normal form of a name (accents stripped, other non-ASCII dropped)."""
+    return ("array_to_string(list_sort(list_filter(string_split(regexp_replace(lower(regexp_replace("
+            f"strip_accents({col}), '[^\\x00-\\x7F]', '', 'g')), '[^a-z0-9]', ' ', 'g'), ' '), "
+            "lambda t: t <> '')), ' ')")
+
+
+# Brute force: every customer name against every list name.
+_SCREENING_CTE = f"""snapshot AS ({FEED_LOAD_SQL}),
+names AS (SELECT entity_name, list_source, entity_type AS list_entity_type,
+            unnest(list_prepend(entity_name, coalesce(aliases, []))) AS name FROM snapshot),
+nn AS (SELECT *, {_sql_normal("name")} AS nf FROM names WHERE name IS NOT NULL),
+parties AS (SELECT customer_id, {_sql_normal("full_name")} AS nf FROM bank_customers WHERE full_name IS NOT NULL),
+pairs AS (
+  SELECT p.customer_id, n.entity_name, n.list_source, n.list_entity_type,
+    greatest(length(p.nf), length(n.nf)) AS l, levenshtein(p.nf, n.nf) AS d
+  FROM parties p CROSS JOIN nn n WHERE length(p.nf) > 0 AND length(n.nf) > 0),
+matches AS (
+  SELECT customer_id, entity_name, list_source, any_value(list_entity_type) AS list_entity_type,
+    round(max(100.0 * (l - d) / l), 2) AS match_score
+  FROM pairs WHERE 100 * (l - d) >= 85 * l GROUP BY customer_id, entity_name, list_source),
+m2 AS (
+  SELECT m.*, m.match_score < 90 AND NOT coalesce((b.entity_type = 'INDIVIDUAL' AND m.list_entity_type = 'INDIVIDUAL')
+                                                  OR (b.entity_type = 'ORGANIZATION' AND m.list_entity_type = 'ENTITY'),
+                                                  false) AS cleared
+  FROM matches m JOIN bank_customers b USING (customer_id)),
+per AS (
+  SELECT customer_id, count(*) AS total, count(*) FILTER (WHERE cleared) AS cleared_n, max(match_score) AS best,
+    bool_or(NOT cleared AND match_score >= 85) AS review, bool_or(NOT cleared AND match_score >= 90) AS escalate
+  FROM m2 GROUP BY customer_id),
+screening AS (
+  SELECT b.customer_id, coalesce(p.total, 0)::INT AS total_matches, coalesce(p.best, 0.0) AS highest_match_score,
+    CASE WHEN coalesce(p.best, 0) >= 90 THEN 'HIGH_RISK' WHEN coalesce(p.best, 0) >= 70 THEN 'MEDIUM_RISK'
+         ELSE 'LOW_RISK' END AS sanction_risk_level,
+    coalesce(p.review, false) AS requires_manual_review, coalesce(p.cleared_n, 0)::INT AS auto_cleared_matches,
+    coalesce(p.escalate, false) AS escalation_required, DATE '2024-03-31' AS last_screening_date,
+    DATE '2024-03-31' AS process_date
+  FROM bank_customers b LEFT JOIN per p USING (customer_id)),
+alerts AS (
+  SELECT customer_id, highest_match_score AS match_score, 'MULTIPLE' AS sanction_list, DATE '2024-03-31' AS alert_date,
+    'PENDING' AS review_status, escalation_required
+  FROM screening WHERE highest_match_score >= 85 AND requires_manual_review),
+metrics AS (
+  SELECT DATE '2024-03-31' AS process_date, count(*) AS screened,
+    count(*) FILTER (WHERE requires_manual_review) AS review_required,
+    count(*) FILTER (WHERE highest_match_score >= 90) AS high_scores,
+    count(*) FILTER (WHERE auto_cleared_matches > 0) AS with_auto_cleared FROM screening),
+fp AS (
+  SELECT DATE '2024-03-31' AS process_date,
+    round(100.0 * count(*) FILTER (WHERE review_status = 'FALSE_POSITIVE') / nullif(count(*), 0), 2)
+      AS false_positive_rate FROM alerts)"""
+
+NAME_MATCHES_SQL = f"WITH {_SCREENING_CTE} SELECT * FROM matches"
+SCREENING_SQL = f"WITH {_SCREENING_CTE} SELECT * FROM screening"
+ALERTS_SQL = f"WITH {_SCREENING_CTE} SELECT * FROM alerts"
+RUN_METRICS_SQL = f"WITH {_SCREENING_CTE} SELECT * FROM metrics"
+FALSE_POSITIVE_RATE_SQL = f"WITH {_SCREENING_CTE} SELECT * FROM fp"
+STATUS_UPDATE_SQL = f"""WITH {_SCREENING_CTE}
+SELECT b.customer_id,
+  CASE WHEN s.customer_id IS NULL THEN b.sanction_status WHEN s.highest_match_score >= 90 THEN 'HIGH_RISK'
+       WHEN s.highest_match_score >= 70 THEN 'MEDIUM_RISK' ELSE 'LOW_RISK' END AS sanction_status,
+  s.customer_id IS NOT NULL AS updated
+FROM bank_customers b LEFT JOIN screening s USING (customer_id)"""
+DASHBOARD_SQL = f"""WITH {_SCREENING_CTE}
+SELECT DATE '2024-03-31' AS metric_date, screened AS customers_screened, review_required AS matches_found,
+  review_required AS manual_reviews_required, with_auto_cleared AS auto_cleared, fp.false_positive_rate
+FROM metrics, fp"""
+INPUT_PROFILE_SQL = f"""WITH snapshot AS ({FEED_LOAD_SQL})
+SELECT DATE '2024-03-31' AS run_date,
+  (SELECT count(*) FROM snapshot WHERE effective_date >= DATE '2024-03-24') AS recent_entries,
+  (SELECT count(*) FROM bank_customers) AS customers_to_screen"""
