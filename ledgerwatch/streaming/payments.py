@@ -263,12 +263,28 @@ def _advance_counter(key, batches, state):
                         "transaction_count": [n], "total_amount": [amount], "expired": [False]})
 
 
-def start_counters(spark: SparkSession, root: str, out: str, trigger: str | None = None,
-                   max_files_per_trigger: int | None = None):
-    stream = payment_stream(spark, root, max_files_per_trigger=max_files_per_trigger, watermark="0 seconds")
-    valid = (pay.validate(stream).filter("is_valid")
-             .select("customer_id", "transaction_id", "ingest_timestamp", "transaction_amount", "event_ts"))
-    counters = valid.groupBy("customer_id").applyInPandasWithState(
+def start_first_deliveries(spark: SparkSession, root: str, out: str, trigger: str | None = None,
+                           max_files_per_trigger: int | None = None):
+    """Stream the payment deliveries into the stream-clean table (first delivery
+    of each id) below ``out``, for streams that read it."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        first_deliveries(spark, batch, out, batch_id)
+
+    stream = payment_stream(spark, root, max_files_per_trigger=max_files_per_trigger, watermark=FRAUD_WATERMARK)
+    writer = (stream.writeStream.foreachBatch(process)
+              .option("checkpointLocation", os.path.join(out, "checkpoint", "stream_clean")))
+    return _run(writer, trigger)
+
+
+def start_counters(spark: SparkSession, out: str, trigger: str | None = None):
+    """Per-customer counters over the stream-clean table below ``out`` (new files
+    as they land), kept in state with an event-time timeout of 24 idle hours."""
+    clean = (spark.readStream.schema(SCHEMAS["payment_events"]).option("recursiveFileLookup", "true")
+             .parquet(os.path.join(out, "stream_clean"))
+             .withColumn("event_ts", F.col("transaction_timestamp").cast("timestamp"))
+             .withWatermark("event_ts", "0 seconds"))
+    rows = clean.select("customer_id", "transaction_id", "ingest_timestamp", "transaction_amount", "event_ts")
+    counters = rows.groupBy("customer_id").applyInPandasWithState(
         _advance_counter, COUNTER_SCHEMA, COUNTER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     writer = (counters.writeStream.format("parquet").outputMode("append")
               .option("path", os.path.join(out, "counter_updates"))
@@ -293,8 +309,9 @@ def read_counters(spark: SparkSession, out: str, payments: DataFrame) -> DataFra
 
 def run_velocity_counters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or run_folder(spark, "velocity_counters")
-    start_counters(spark, root, out)
-    return read_counters(spark, out, pay.validate(read_table(spark, root, "payment_events")).filter("is_valid"))
+    start_first_deliveries(spark, root, out)
+    start_counters(spark, out)
+    return read_counters(spark, out, spark.read.parquet(os.path.join(out, "stream_clean")))
 
 
 def velocity_check_job(spark: SparkSession, root: str, day=fr.DEFAULT_DAY, out: str | None = None,
@@ -304,7 +321,7 @@ def velocity_check_job(spark: SparkSession, root: str, day=fr.DEFAULT_DAY, out:
     out = out or run_folder(spark, "velocity")
     baselines_path = sinks.write_snapshot(fr.velocity_baselines(pay.load_clean(spark, root), day), out, "baselines")
     start_velocity(spark, root, out, spark.read.parquet(baselines_path), day)
-    start_counters(spark, root, out)
+    start_counters(spark, out)
     rows = read_velocity(spark, out)
     metrics = rows.groupBy(F.col("analysis_date").alias("process_date")).agg(
         F.count(F.lit(1)).alias("total_rows"), F.count_if("velocity_breach_flag").alias("breach_rows"))
@@ -372,3 +389,40 @@ def run_stream_risk_scores(spark: SparkSession, root: str, out: str | None = Non
     logistic = pt.logistic_scores(run.scaled, run.labels).persist()
     start_risk_scores(spark, insights, out, logistic, run.as_of.date())
     return spark.read.parquet(os.path.join(out, "risk_scores")).drop("batch_id")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_FIRST_TIE_BREAK = ", ".join(f"{c} ASC NULLS FIRST" for c in pay.CLEAN_COLUMNS
+                             if c not in ("transaction_id", "ingest_timestamp", "transaction_amount"))
+
+# Stream-clean payments as a CTE named ``clean``: the first valid delivery of each id.
+STREAM_CLEAN_CTE = f"""clean AS (
+  SELECT * EXCLUDE (rn) REPLACE (upper(trim(currency)) AS currency, upper(trim(location_country)) AS location_country)
+  FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id
+                                     ORDER BY ingest_timestamp ASC, transaction_amount DESC, {_FIRST_TIE_BREAK}) AS rn
+        FROM payment_events WHERE {pay.VALID_PAYMENT_SQL})
+  WHERE rn = 1)"""
+
+STREAM_FRAUD_ALERTS_SQL = fr.ALERTS_SQL.replace(pay.CLEAN_PAYMENTS_CTE, STREAM_CLEAN_CTE, 1)
+
+# Windows of every day over the stream-clean rows, scored against baselines from the batch history.
+STREAM_VELOCITY_SQL = fr.VELOCITY_SCORES_SQL.replace(
+    "hist AS (SELECT * FROM clean WHERE", "hist AS (SELECT * FROM batch_clean WHERE", 1).replace(
+    "FROM clean, (SELECT unnest([5, 15, 30, 60, 120, 1440]) AS w)\n"
+    "  WHERE transaction_timestamp >= TIMESTAMP '2024-03-31' AND transaction_timestamp < TIMESTAMP '2024-04-01'",
+    "FROM clean, (SELECT unnest([5, 15, 30, 60, 120, 1440]) AS w)", 1).replace(
+    pay.CLEAN_PAYMENTS_CTE,
+    pay.CLEAN_PAYMENTS_CTE.replace("clean AS (", "batch_clean AS (", 1) + ",\n" + STREAM_CLEAN_CTE, 1)
+
+VELOCITY_COUNTERS_SQL = f"""WITH {STREAM_CLEAN_CTE},
+o AS (SELECT customer_id, transaction_id, transaction_timestamp AS t, transaction_amount AS a,
+        lag(transaction_timestamp) OVER (PARTITION BY customer_id ORDER BY transaction_timestamp, transaction_id) AS pt
+      FROM clean),
+g AS (SELECT *, sum(CASE WHEN pt IS NULL OR epoch_us(t) - epoch_us(pt) > 86400000000 THEN 1 ELSE 0 END)
+        OVER (PARTITION BY customer_id ORDER BY t, transaction_id ROWS UNBOUNDED PRECEDING) AS grp FROM o),
+c AS (SELECT customer_id, grp, min(t) AS counter_start, max(t) AS last_event, count(*) AS transaction_count,
+        CAST(sum(a) AS DECIMAL(15,2)) AS total_amount FROM g GROUP BY customer_id, grp),
+latest AS (SELECT * FROM c QUALIFY grp = max(grp) OVER (PARTITION BY customer_id))
+SELECT customer_id, counter_start, last_event, transaction_count, total_amount FROM latest
+WHERE last_event >= (SELECT max(transaction_timestamp) FROM clean) - INTERVAL 86400 SECOND"""
