@@ -356,3 +356,24 @@ SELECT survey_type, customer_segment,
        WHEN nps_score <= 0 OR avg_satisfaction_score <= 6 THEN 'MEDIUM' ELSE 'LOW' END AS severity,
   nps_score, avg_satisfaction_score, response_count, DATE '2024-03-31' AS alert_date
 FROM s WHERE nps_score <= 10 OR avg_satisfaction_score <= 7 OR response_count <= 20"""
+
+# The same summary for the day a week earlier.
+SUMMARY_WEEK_BEFORE_SQL = (SUMMARY_SQL.replace("TIMESTAMP '2024-03-30'", "TIMESTAMP '2024-03-23'")
+                           .replace("TIMESTAMP '2024-03-31'", "TIMESTAMP '2024-03-24'")
+                           .replace("DATE '2024-03-30'", "DATE '2024-03-23'"))
+
+TRENDS_SQL = f"""WITH s AS ({SUMMARY_SQL}),
+b AS (SELECT avg(avg_satisfaction_score) AS baseline FROM ({SUMMARY_WEEK_BEFORE_SQL})),
+t AS (SELECT theme, count(*) AS mention_count, avg(avg_satisfaction_score) AS sentiment_score
+      FROM (SELECT unnest(key_themes) AS theme, avg_satisfaction_score FROM s) GROUP BY theme)
+SELECT DATE '2024-03-30' AS trend_date, theme AS topic_category, mention_count, sentiment_score,
+  CASE WHEN baseline IS NULL THEN 'STABLE' WHEN sentiment_score > baseline THEN 'IMPROVING'
+       WHEN sentiment_score < baseline THEN 'DECLINING' ELSE 'STABLE' END AS trend_direction,
+  mention_count * sentiment_score AS impact_score
+FROM t, b"""
+
+DASHBOARD_SQL = f"""WITH i AS ({INPUT_PROFILE_SQL}), m AS ({RUN_METRICS_SQL}), t AS ({TOP_AREAS_SQL})
+SELECT DATE '2024-03-30' AS metric_date, responses AS total_responses, respondents AS unique_respondents,
+  avg_nps AS nps_score, avg_satisfaction, response_rate,
+  round(100.0 * negative_responses / nullif(responses, 0), 2) AS negative_feedback_pct, top_issues
+FROM i, m, t"""

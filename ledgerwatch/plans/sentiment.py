@@ -313,21 +313,43 @@ FROM (SELECT *, row_number() OVER (PARTITION BY platform, content, post_timestam
       FROM r WHERE post_timestamp IS NOT NULL)
 WHERE rn = 1"""
 
-DAILY_SQL = f"""WITH scores AS ({SCORES_SQL}),
+def _daily_sql(day) -> str:
+    """Reference SQL of the daily table for one day."""
+    d = as_date(day)
+    nxt, week = d + dt.timedelta(days=1), d - dt.timedelta(days=7)
+    return f"""WITH scores AS ({SCORES_SQL}),
 d AS (SELECT customer_id, channel, avg(sentiment_score) AS score,
         list_sort(list_distinct(flatten(list(emotion_indicators)))) AS emotions,
         list_sort(list_distinct(flatten(list(topic_categories)))) AS topics
-      FROM scores WHERE sent_at >= TIMESTAMP '2024-03-30' AND sent_at < TIMESTAMP '2024-03-31' GROUP BY ALL),
+      FROM scores WHERE sent_at >= TIMESTAMP '{d}' AND sent_at < TIMESTAMP '{nxt}' GROUP BY ALL),
 h AS (SELECT customer_id, channel, avg(sentiment_score) AS prev FROM scores
-      WHERE sent_at >= TIMESTAMP '2024-03-23' AND sent_at < TIMESTAMP '2024-03-30' GROUP BY ALL)
+      WHERE sent_at >= TIMESTAMP '{week}' AND sent_at < TIMESTAMP '{d}' GROUP BY ALL)
 SELECT customer_id, channel, score AS sentiment_score,
   CASE WHEN score >= 0.05 THEN 'POSITIVE' WHEN score <= -0.05 THEN 'NEGATIVE' ELSE 'NEUTRAL' END AS sentiment_category,
   emotions AS emotion_indicators, topics AS topic_categories,
   CASE WHEN prev IS NULL THEN 'STABLE' WHEN score - prev > 0.05 THEN 'IMPROVING'
        WHEN score - prev < -0.05 THEN 'DECLINING' ELSE 'STABLE' END AS trend_direction,
-  score <= -0.3 AS alert_threshold_met, DATE '2024-03-30' AS process_date
+  score <= -0.3 AS alert_threshold_met, DATE '{d}' AS process_date
 FROM d LEFT JOIN h USING (customer_id, channel)"""
 
+
+DAILY_SQL = _daily_sql(DEFAULT_DAY)
+
+TRENDS_SQL = f"""WITH today AS ({_daily_sql(DEFAULT_DAY)}),
+yesterday AS ({_daily_sql(DEFAULT_DAY - dt.timedelta(days=1))}),
+week AS ({_daily_sql(DEFAULT_DAY - dt.timedelta(days=7))}),
+t AS (SELECT channel, topic, count(*) AS mention_count, avg(sentiment_score) AS avg_score,
+        bool_or(alert_threshold_met) AS alert_flag
+      FROM (SELECT channel, unnest(topic_categories) AS topic, sentiment_score, alert_threshold_met FROM today)
+      GROUP BY ALL),
+w AS (SELECT channel, avg(sentiment_score) AS wm FROM week GROUP BY channel),
+y AS (SELECT channel, count(*) AS yn FROM yesterday GROUP BY channel)
+SELECT DATE '{DEFAULT_DAY}' AS trend_date, t.channel, t.topic, t.mention_count, t.avg_score,
+  CASE WHEN w.wm IS NULL THEN 'STABLE' WHEN t.avg_score > w.wm THEN 'IMPROVING'
+       WHEN t.avg_score < w.wm THEN 'DECLINING' ELSE 'STABLE' END AS movement,
+  t.mention_count - coalesce(y.yn, 0) AS volume_change, t.alert_flag
+FROM t LEFT JOIN w USING (channel) LEFT JOIN y USING (channel)"""
+
 RUN_METRICS_SQL = f"""WITH d AS ({DAILY_SQL})
 SELECT DATE '2024-03-30' AS process_date, count(*) AS total_rows,
   count(*) FILTER (WHERE sentiment_category = 'NEGATIVE') AS negative,
