@@ -1,8 +1,9 @@
 """Connected components of an edge DataFrame by iterated min-label joins.
 
 Every vertex starts with its own id as label; each round a vertex takes the
-smallest label among itself and its neighbours. Rounds stop when no label
-changes (at most the graph's diameter). Lineage is cut with ``checkpoint()``
+smallest label among itself and its neighbours, then the label of that label
+(pointer jumping), so label chains halve and the rounds grow with the log of
+the diameter. Rounds stop when no label changes. Lineage is cut with ``checkpoint()``
 into the shared checkpoint folder so a long run survives lost executors.
 """
 
@@ -22,13 +23,19 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     for i in range(max_rounds):
         via = (und.join(labels.withColumnRenamed("v", "u").withColumnRenamed("label", "ul"), "u")
                .groupBy("v").agg(F.min("ul").alias("nl")))
-        nxt = (labels.join(via, "v", "left")
-               .select("v", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")))
+        step = (labels.join(via, "v", "left")
+                .select("v", F.col("label").alias("old"),
+                        F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("l1")))
+        # Pointer jumping: also take the label of the new label (same component,
+        # never larger), which halves label chains and so the number of rounds.
+        hop = step.select(F.col("v").alias("l1"), F.col("l1").alias("l2"))
+        nxt = (step.join(hop, "l1", "left")
+               .select("v", F.least(F.col("l1"), F.coalesce(F.col("l2"), F.col("l1"))).alias("label"), "old")
+               .withColumn("changed", F.col("label") < F.col("old")).drop("old"))
         nxt = nxt.checkpoint() if (i + 1) % checkpoint_every == 0 else nxt.persist()
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "v") \
-            .filter(F.col("label") != F.col("old")).limit(1).count()
+        done = nxt.filter("changed").isEmpty()
         labels.unpersist()
-        labels = nxt
-        if changed == 0:
+        labels = nxt.select("v", "label")
+        if done:
             break
     return labels.select(F.col("v").alias("customer_id"), F.col("label").alias("component_id"))
