@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.session import checkpoint_root
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
     """``customer_id``-style vertex ids with ``component_id`` = smallest id in the component."""
+    checkpoint_root(edges.sparkSession)
     und = edges.select(F.col(src).alias("v"), F.col(dst).alias("u")) \
         .unionByName(edges.select(F.col(dst).alias("v"), F.col(src).alias("u"))).distinct()
     und = und.checkpoint()
