@@ -282,3 +282,20 @@ def test_stream_velocity_equals_batch_scores(spark, data_dir):
     cols = ["customer_id", "time_window_minutes", "window_start", "transaction_count", "total_amount",
             "unique_merchants", "velocity_score"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in expected.select(*cols).collect())
+
+
+def test_append_new_adds_no_repeats_on_rerun(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="lw-append-"), "alerts")
+    rows = spark.createDataFrame([("C1", D), ("C2", D)], "customer_id string, alert_date date")
+    assert sinks.append_new(spark, rows, path, ["customer_id", "alert_date"]) == 2
+    assert sinks.append_new(spark, rows, path, ["customer_id", "alert_date"]) == 0
+    assert spark.read.parquet(path).count() == 2
+
+
+def test_write_daily_replaces_only_its_day(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="lw-daily-"), "daily")
+    other = D - dt.timedelta(days=1)
+    sinks.write_daily(spark.createDataFrame([("a", other), ("b", D)], "k string, process_date date"), path)
+    sinks.write_daily(spark.createDataFrame([("c", D)], "k string, process_date date"), path)
+    got = {(r.k, r.process_date) for r in spark.read.parquet(path).collect()}
+    assert got == {("a", other), ("c", D)}
