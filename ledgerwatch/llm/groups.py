@@ -42,7 +42,7 @@ def spanning_edges(near: Callable[[int, np.ndarray], np.ndarray], n: int) -> lis
     return found
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup sorted batches so that no group is cut between two tables."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -65,7 +65,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _link_sorted(df: DataFrame, compare: Compare) -> DataFrame:
     """Spanning edges of each group of ``key, id, body``."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches):
+        for table in whole_groups(batches):
             keys, ids = table.column(0).to_numpy(), table.column(1).to_numpy()
             bodies = table.column(2).combine_chunks()
             cuts = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1, append=keys[-1] + 1))
