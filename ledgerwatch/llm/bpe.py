@@ -28,6 +28,7 @@ LETTER, NUMBER, SPACE, OTHER = range(4)
 SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 NO_RANK = 1 << 30
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"  # for many languages
 KEPT = 300_000  # pre-tokens whose ids a task remembers
 
 
@@ -304,5 +305,5 @@ def document_tokens(spark: SparkSession, root: str, rank_file: str | None = None
     The rank file defaults to the vocabulary for many languages in the folder that the
     environment variable TOKENIZER_DIR names.
     """
-    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     return token_digests(spark.read.parquet(f"{root}/documents.parquet"), rank_file)
