@@ -1,6 +1,6 @@
 """Links inside groups of rows, for groups of any size.
 
-A group's rows are compared in one task while they fit ``limit``. Comparisons
+A group's rows are compared in one task while their sizes sum up to ``limit`` at most. Comparisons
 between rows that are already connected are skipped, so a group of thousands of
 near copies costs about one comparison a row. A larger group is cut into blocks
 that all hold a common pivot row; the rows that the blocks leave unconnected to
@@ -62,8 +62,8 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _link_sorted(df: DataFrame, compare: Compare) -> DataFrame:
-    """Spanning edges of each group of ``key, id, body``."""
+def _link_sorted(members: DataFrame, bodies: DataFrame, compare: Compare) -> DataFrame:
+    """Spanning edges of each ``key`` of ``key, id``, whose bodies are compared."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
             keys, ids = table.column(0).to_numpy(), table.column(1).to_numpy()
@@ -78,42 +78,40 @@ def _link_sorted(df: DataFrame, compare: Compare) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(src)), pa.array(np.concatenate(dst))],
                                              names=["src", "dst"])
 
-    return df.select("key", "id", "body").repartition("key").sortWithinPartitions("key").mapInArrow(link, EDGES)
+    rows = members.select("key", "id").join(bodies.select("id", "body"), "id").select("key", "id", "body")
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(link, EDGES)
 
 
-def link_groups(rows: DataFrame, compare: Compare, limit: int) -> DataFrame:
+def link_groups(members: DataFrame, bodies: DataFrame, compare: Compare, limit: int) -> DataFrame:
     """Edges ``src, dst`` that connect, within each ``grp``, exactly the ids that links connect.
 
-    ``rows`` has ``grp`` long, ``id`` long and ``body`` binary. Null groups or ids,
-    and groups of one row, give no edge. An id may stand in several groups.
+    ``members`` has ``grp``, ``id`` and ``size``, all long, and ``bodies`` the rows ``id, body``;
+    an id with several bodies links by any of them. ``members`` is read several times, ``bodies`` once, or twice if a group is over
+    the limit. Groups of one row give no edge. An id may stand in several groups.
     """
-    rows = rows.dropna(subset=["grp", "id"])
-    sizes = rows.groupBy("grp").agg(F.count("*").alias("n")).filter("n > 1")
-    blocks = F.ceil(F.col("n") / F.lit(limit)).cast("int")
-    rows = rows.join(sizes.select("grp", blocks.alias("blocks")), "grp").withColumn(
-        "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    large = stored(sizes.filter(F.col("n") > limit).select("grp"), "large_groups")
-    if large.isEmpty():
-        return _link_sorted(rows.withColumn("key", F.col("grp")), compare)
-
-    first = F.min_by(F.struct("id", "body"), F.xxhash64("id"))
-    pivots = (rows.filter("blocks > 1").groupBy("grp", "blocks").agg(first.alias("p"))
-              .select("grp", "p.id", "p.body", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
-    cut = rows.select("grp", "id", "body", "block").unionByName(pivots).withColumn("key", F.xxhash64("grp", "block"))
-    edges = stored(_link_sorted(cut, compare), "block_edges")
+    sizes = stored(members.groupBy("grp").agg(F.sum("size").alias("all"), F.count("*").alias("n")).filter(F.col("all") > limit), "large_groups")
+    if sizes.isEmpty():
+        return _link_sorted(members.withColumn("key", F.col("grp")), bodies, compare)
+
+    blocks = F.least(F.ceil(F.col("all") / F.lit(limit)), F.col("n")).cast("int")
+    rows = members.join(sizes.select("grp", blocks.alias("blocks")), "grp", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    pivots = (rows.filter("blocks > 1").groupBy("grp", "blocks").agg(F.min_by("id", F.xxhash64("id")).alias("id"))
+              .select("grp", "id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
+    cut = rows.select("grp", "id", "block").unionByName(pivots).distinct().withColumn("key", F.xxhash64("grp", "block"))
+    edges = stored(_link_sorted(cut, bodies, compare), "block_edges")
 
     # In each large group, the rows outside its largest component may still link with rows of other blocks.
     labels = component_labels(edges)
-    members = (rows.filter("blocks > 1").join(labels.withColumnRenamed("vertex", "id"), "id", "left")
-               .select("grp", "id", "block", "blocks", F.coalesce("label", "id").alias("label")))
-    most = (members.groupBy("grp", "label").agg(F.count("*").alias("n"))
-            .groupBy("grp").agg(F.max_by("label", F.struct("n", "label")).alias("most"), F.sum("n").alias("all"),
-                                F.max("n").alias("in_most")))
-    most = most.select("grp", "most", F.ceil((F.col("all") - F.col("in_most")) / F.lit(limit)).cast("int").alias("parts"))
-    members = members.join(most.filter("parts > 0"), "grp")
+    inner = (rows.filter("blocks > 1").join(labels.withColumnRenamed("vertex", "id"), "id", "left")
+             .select("grp", "id", "size", "block", "blocks", F.coalesce("label", "id").alias("label")))
+    most = (inner.groupBy("grp", "label").agg(F.sum("size").alias("part")).groupBy("grp")
+            .agg(F.max_by("label", F.struct("part", "label")).alias("most"), (F.sum("part") - F.max("part")).alias("rest")))
+    inner = stored(inner.join(most.select("grp", "most", F.ceil(F.col("rest") / F.lit(limit)).cast("int").alias("parts")).filter("parts > 0"), "grp"),
+                   "large_members")
     part = F.pmod(F.xxhash64("id", F.lit(1)), F.col("parts")).cast("int")
-    outside = members.filter("label != most").select(
+    outside = inner.filter("label != most").select(
         "grp", "id", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    inside = members.select("grp", "id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "block")
-    again = outside.unionByName(inside).distinct().join(rows.select("grp", "id", "body"), ["grp", "id"])
-    return edges.unionByName(_link_sorted(again.withColumn("key", F.xxhash64("grp", "block", "part")), compare))
+    inside = inner.select("grp", "id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "block")
+    again = outside.unionByName(inside).distinct().withColumn("key", F.xxhash64("grp", "block", "part"))
+    return edges.unionByName(_link_sorted(again, bodies, compare))

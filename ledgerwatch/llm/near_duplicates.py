@@ -8,8 +8,8 @@ choice. Small nodes are compared exhaustively on signatures, larger ones branch
 again. The candidates that come out connected are finally compared on their full
 shingle sets, and only confirmed links count.
 
-With ten trees a pair at the threshold of 0.75 is missed by all trees with
-probability 0.25 ** 10.
+With eight trees a pair at the threshold of 0.75 is missed by all trees with
+probability 0.25 ** 8, or 0.000015.
 """
 
 from __future__ import annotations
@@ -29,13 +29,14 @@ from ledgerwatch.operators.components import component_labels
 
 SHINGLE = 5          # words in a shingle
 SIMILAR = (75, 100)  # links have intersection / union of at least this fraction
-TREES = 10
-COORDINATES = 64     # minwise values in a signature
+TREES = 8
+COORDINATES = 64     # minwise values in a signature, 16 bits each
+BRANCHING = 24       # coordinates whose values are also kept whole, for branching
 LIKELY = 0.5         # share of equal coordinates that makes a candidate: 4.6 deviations below 0.75
 LEAF = 4096          # documents of a node that are compared exhaustively
 BRANCHES = 4         # coordinates that a larger node branches on
 DEPTH = 2            # levels of branching; nodes still larger are compared in blocks
-SET_BLOCK = 512      # full sets compared in one task
+SET_BLOCK = 1 << 22  # shingles of the full sets that are compared in one task
 
 
 def _factors(n: int, seed: int) -> np.ndarray:
@@ -66,10 +67,10 @@ def shingle_sets(texts: pa.Array, spans: C.Spans) -> tuple[np.ndarray, np.ndarra
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """``id, n_shingles, set_a, set_b, signature`` of each row of ``id, text``.
+    """``id, n_shingles, set_a, set_b, tokens, signature`` of each row of ``id, text``.
 
-    ``set_a`` and ``set_b`` identify the set; the signature holds the minwise
-    value of each coordinate as four bytes and is null for an empty set.
+    ``set_a`` and ``set_b`` identify the set; ``tokens`` and ``signature`` hold minwise
+    values of four and two bytes and are null for an empty set.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans, factors = C.Spans(), _factors(COORDINATES, 6)
@@ -87,24 +88,28 @@ def describe(docs: DataFrame) -> DataFrame:
                         marks[k, full] = np.add.reduceat(C.mix(tokens + np.uint64(seed)), at)
                     for k, factor in enumerate(factors):
                         low[full, k] = np.minimum.reduceat((tokens * factor) >> np.uint64(32), at)
-                signatures = pa.array([row.tobytes() if n else None for row, n in zip(low, sizes)], pa.binary())
+                packed = [pa.array([row.tobytes() if n else None for row, n in zip(rows, sizes)], pa.binary())
+                          for rows in (low[:, :BRANCHING], low.astype(np.uint16))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array(sizes), pa.array(marks[0].view(np.int64)),
-                     pa.array(marks[1].view(np.int64)), signatures],
-                    names=["id", "n_shingles", "set_a", "set_b", "signature"])
+                     pa.array(marks[1].view(np.int64)), *packed],
+                    names=["id", "n_shingles", "set_a", "set_b", "tokens", "signature"])
 
     return docs.select("id", "text").mapInArrow(
-        run, "id long, n_shingles long, set_a long, set_b long, signature binary")
+        run, "id long, n_shingles long, set_a long, set_b long, tokens binary, signature binary")
 
 
 def _signatures_alike(bodies: pa.Array):
     n = len(bodies)
-    rows = np.frombuffer(b"".join(bodies.to_pylist()), np.uint32).reshape(n, COORDINATES)
+    rows = np.frombuffer(b"".join(bodies.to_pylist()), np.uint16).reshape(n, COORDINATES)
     return lambda i, others: (rows[others] == rows[i]).sum(1) >= LIKELY * COORDINATES
 
 
 def _sets_alike(bodies: pa.Array):
-    parts = [np.frombuffer(b, np.uint64) for b in bodies.to_pylist()]
+    texts, spans, parts = C.as_text(bodies), C.Spans(), []
+    for a, b in C.slices(texts):
+        tokens, offsets = shingle_sets(texts.slice(a, b - a), spans)
+        parts += [tokens[i:j] for i, j in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
     sizes = np.array([len(p) for p in parts], np.int64)
     tokens, starts = np.concatenate(parts), np.cumsum(sizes) - sizes
 
@@ -124,14 +129,14 @@ def _sets_alike(bodies: pa.Array):
 
 
 def candidate_edges(sets: DataFrame) -> DataFrame:
-    """Edges that connect the documents ``id, signature`` which some tree finds alike."""
+    """Edges that connect the documents ``id, tokens, signature`` which some tree finds alike."""
     rng = random.Random(7)
 
     def branch(coordinates: list[int], *path: str):
-        part = [F.xxhash64(*path, F.lit(c), F.substring("signature", 4 * c + 1, 4)) for c in coordinates]
+        part = [F.xxhash64(*path, F.lit(c), F.substring("tokens", 4 * c + 1, 4)) for c in coordinates]
         return F.explode(F.array(*part)).alias("grp")
 
-    rows = sets.select("id", branch(rng.sample(range(COORDINATES), TREES)))
+    rows = sets.select("id", branch(rng.sample(range(BRANCHING), TREES)))
     leaves = None
     for depth in range(DEPTH + 1):
         sizes = rows.groupBy("grp").agg(F.count("*").alias("n")).filter("n > 1")
@@ -141,25 +146,9 @@ def candidate_edges(sets: DataFrame) -> DataFrame:
         large = rows.filter(F.col("n") > LEAF).select("grp", "id")
         if depth == DEPTH or large.isEmpty():
             break
-        rows = large.join(sets, "id").select("id", branch(rng.sample(range(COORDINATES), BRANCHES), "grp"))
-    nodes = leaves.select("grp", "id").join(sets.select("id", F.col("signature").alias("body")), "id")
-    return link_groups(nodes, _signatures_alike, LEAF)
-
-
-def confirmed_edges(candidates: DataFrame, docs: DataFrame) -> DataFrame:
-    """Edges between documents of one candidate group ``id, grp`` that full shingle sets confirm."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spans = C.Spans()
-        for batch in batches:
-            texts = C.as_text(batch.column(2))
-            for a, b in C.slices(texts):
-                tokens, offsets = shingle_sets(texts.slice(a, b - a), spans)
-                raw = [tokens[i:j].tobytes() for i, j in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a),
-                                                  pa.array(raw, pa.binary())], names=["grp", "id", "body"])
-
-    texts = docs.join(candidates, "id").dropDuplicates(["id"]).select("grp", "id", "text")
-    return link_groups(texts.mapInArrow(run, "grp long, id long, body binary"), _sets_alike, SET_BLOCK)
+        rows = large.join(sets, "id").select("id", branch(rng.sample(range(BRANCHING), BRANCHES), "grp"))
+    nodes = leaves.select("grp", "id", F.lit(1).cast("long").alias("size"))
+    return link_groups(nodes, sets.select("id", F.col("signature").alias("body")), _signatures_alike, LEAF)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -176,14 +165,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = stored(describe(texts), "shingle_sets")
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = stored(sets.filter("n_shingles > 0 and id is not null").groupBy(*same_set)
-                     .agg(F.min("id").alias("id"), F.min_by("signature", "id").alias("signature")), "set_classes")
-    likely = component_labels(candidate_edges(classes.select("id", "signature")))
-    groups = likely.select(F.col("vertex").alias("id"), F.col("label").alias("grp"))
-    found = component_labels(confirmed_edges(groups, texts))
+                     .agg(F.min("id").alias("id"), F.min_by("tokens", "id").alias("tokens"), F.min_by("signature", "id").alias("signature")), "set_classes")
+    likely = component_labels(stored(candidate_edges(classes), "likely_links")).withColumnRenamed("vertex", "id")
+    groups = stored(likely.join(classes, "id").select(F.col("label").alias("grp"), "id", F.col("n_shingles").alias("size")), "likely_groups")
+    bodies = texts.select("id", F.col("text").alias("body"))
+    found = component_labels(stored(link_groups(groups, bodies, _sets_alike, SET_BLOCK), "links"))
     labelled = (classes.join(found.select(F.col("vertex").alias("id"), "label"), "id", "left")
                 .select(*same_set, F.coalesce("label", "id").alias("label")))
     component = F.when(F.col("id").isNotNull(), F.coalesce("label", "id"))
-    return (sets.drop("signature").join(labelled, same_set, "left")
+    return (sets.drop("tokens", "signature").join(labelled, same_set, "left")
             .select(F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 

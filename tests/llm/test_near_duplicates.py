@@ -66,7 +66,7 @@ def test_odd_rows(spark):
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     """A group far over the limit, and documents that link with just one of its members."""
     monkeypatch.setattr(N, "LEAF", 8)
-    monkeypatch.setattr(N, "SET_BLOCK", 8)
+    monkeypatch.setattr(N, "SET_BLOCK", 400)
     base = [f"w{i}" for i in range(60)]
     docs = [(i, " ".join(base[:i] + [f"x{i}"] + base[i + 1:])) for i in range(5, 55)]
     docs += [(100 + i, " ".join(base[:i] + [f"x{i}"] + base[i + 1:50] + [f"y{i}"])) for i in (5, 20, 40)]
