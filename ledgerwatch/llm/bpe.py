@@ -29,6 +29,7 @@ SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028,
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 NO_RANK = 1 << 30
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"  # for many languages
+SLICE = 4 * C.SLICE_BYTES  # the more pre-tokens merge together, the fewer steps each one costs
 KEPT = 300_000  # pre-tokens whose ids a task remembers
 
 
@@ -261,7 +262,7 @@ def encode(docs: DataFrame, text_col: str, rank_file: str, id_col: str = "doc_id
         encoder = Encoder(shared.value)
         for batch in batches:
             texts = C.as_text(batch.column(1))
-            for a, b in C.slices(texts):
+            for a, b in C.slices(texts, SLICE):
                 ids, offsets = encoder.encode(texts.slice(a, b - a))
                 packed = pa.Array.from_buffers(pa.large_binary(), b - a, [
                     None, pa.py_buffer((offsets * 4).astype(np.int64)), pa.py_buffer(ids.astype("<u4"))])
