@@ -113,9 +113,9 @@ def pattern_job(spark: SparkSession, root: str, run_date=None, out: str | None =
     out = out or run_folder(spark, "access")
     logs = read_table(spark, root, "security_logs")
     daily_path = os.path.join(out, "daily_access_patterns")
-    sinks.write_daily(access_patterns(categorize(logs), d), daily_path)
+    sinks.write_daily(access_patterns(categorize(logs), d), daily_path, days=[d])
     patterns = spark.read.parquet(daily_path).filter(F.col("process_date") == date_lit(d))
-    sinks.write_daily(run_metrics(logs, patterns, d), os.path.join(out, "access_run_metrics"))
+    sinks.write_daily(run_metrics(logs, patterns, d), os.path.join(out, "access_run_metrics"), days=[d])
     sinks.append_new(spark, escalation_alerts(patterns, d, r), os.path.join(out, "security_alerts"),
                      ["alert_type", "customer_id", "resource_category", "alert_date"])
     return patterns.select(*access_patterns(categorize(logs), d).columns)

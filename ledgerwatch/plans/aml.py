@@ -200,13 +200,13 @@ def monitoring_job(spark: SparkSession, root: str, run_date=None, out: str | Non
     validated.filter(~F.col("is_valid")).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     clean = pay.dedup_latest(validated.filter("is_valid").select(*pay.CLEAN_COLUMNS))
     daily_path = os.path.join(out, "daily_aml_alerts")
-    sinks.write_daily(build_daily_alerts(clean, d), daily_path)
+    sinks.write_daily(build_daily_alerts(clean, d), daily_path, days=[d])
     daily = spark.read.parquet(daily_path)
     day_rows = daily.filter(F.col("process_date") == date_lit(d))
-    sinks.write_daily(run_metrics(day_rows, d), os.path.join(out, "aml_run_metrics"))
+    sinks.write_daily(run_metrics(day_rows, d), os.path.join(out, "aml_run_metrics"), days=[d])
     sinks.append_new(spark, threshold_reports(day_rows, d, r), os.path.join(out, "regulatory_reports"),
                      ["report_type", "customer_id", "report_date"])
-    sinks.write_daily(false_positive_rate(daily, d), os.path.join(out, "aml_false_positive_rate"))
+    sinks.write_daily(false_positive_rate(daily, d), os.path.join(out, "aml_false_positive_rate"), days=[d])
     return day_rows.select(*build_daily_alerts(clean, d).columns)
 
 

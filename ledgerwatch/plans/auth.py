@@ -89,7 +89,7 @@ def analytics_job(spark: SparkSession, root: str, run_date=None, out: str | None
         .write.mode("overwrite").parquet(os.path.join(out, "quality_report"))
     logins = checked.filter("is_valid").withColumn("auth_result", clean_upper("auth_result"))
     daily_path = os.path.join(out, "daily_auth_analytics")
-    sinks.write_daily(daily_metrics(logins, d), daily_path)
+    sinks.write_daily(daily_metrics(logins, d), daily_path, days=[d])
     failure_anomalies(logins, d).write.mode("overwrite").parquet(os.path.join(out, "auth_failure_anomalies"))
     return spark.read.parquet(daily_path).filter(F.col("process_date") == date_lit(d)) \
         .select(*daily_metrics(logins, d).columns)

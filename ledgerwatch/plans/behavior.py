@@ -200,9 +200,9 @@ def profile_job(spark: SparkSession, root: str, run_date=None, out: str | None =
     base_path = sinks.write_snapshot(baselines(acts, d), out, "behavioral_baselines")
     base = spark.read.parquet(base_path)
     daily_path = os.path.join(out, "daily_behavior_profiles")
-    sinks.write_daily(profiles(acts, base, d), daily_path)
+    sinks.write_daily(profiles(acts, base, d), daily_path, days=[d])
     daily = spark.read.parquet(daily_path).filter(F.col("process_date") == date_lit(d))
-    sinks.write_daily(run_metrics(logs, base, daily, d), os.path.join(out, "behavior_run_metrics"))
+    sinks.write_daily(run_metrics(logs, base, daily, d), os.path.join(out, "behavior_run_metrics"), days=[d])
     sinks.append_new(spark, behavioral_alerts(daily, d, r), os.path.join(out, "security_alerts"),
                      ["alert_type", "customer_id", "alert_date"])
     sinks.write_snapshot(refresh_baselines(base, daily, d, r), out, "behavioral_baselines_next")

@@ -244,13 +244,13 @@ def aggregation_job(spark: SparkSession, root: str, run_date=None, out: str | No
     checked.filter(~F.col("is_valid")).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     profile = input_profile(responses, surveys, d)
     daily_path = os.path.join(out, "daily_feedback_summary")
-    sinks.write_daily(feedback_summary(responses, surveys, customers, [d, d - dt.timedelta(days=7)]), daily_path)
+    sinks.write_daily(feedback_summary(responses, surveys, customers, [d, d - dt.timedelta(days=7)]), daily_path, days=[d, d - dt.timedelta(days=7)])
     summary = spark.read.parquet(daily_path)
     today = summary.filter(F.col("process_date") == date_lit(d))
     metrics = run_metrics(today, d)
-    sinks.write_daily(metrics, os.path.join(out, "feedback_run_metrics"))
+    sinks.write_daily(metrics, os.path.join(out, "feedback_run_metrics"), days=[d])
     top = top_improvement_areas(today, d)
-    sinks.write_daily(top, os.path.join(out, "top_improvement_areas"))
+    sinks.write_daily(top, os.path.join(out, "top_improvement_areas"), days=[d])
     sinks.append_new(spark, feedback_alerts(today, d, r), os.path.join(out, "feedback_alerts"),
                      ["survey_type", "customer_segment", "alert_date"])
     sinks.upsert_table(spark, customer_segments(responses, d), os.path.join(out, "customer_feedback_segments"),

@@ -206,13 +206,13 @@ def verification_job(spark: SparkSession, root: str, run_date=DEFAULT_DAY, scree
     checked = document_checks(docs)
     checked.filter(~F.col("is_valid")).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     current = current_documents(docs)
-    sinks.write_daily(backlog(current, customers, d), os.path.join(out, "kyc_backlog"), "run_date")
+    sinks.write_daily(backlog(current, customers, d), os.path.join(out, "kyc_backlog"), "run_date", days=[d])
     screening = screening if screening is not None else sn.build_screening(spark, root, d)
     daily_path = os.path.join(out, "daily_kyc_status")
-    sinks.write_daily(kyc_status(current, customers, screening, d), daily_path)
+    sinks.write_daily(kyc_status(current, customers, screening, d), daily_path, days=[d])
     status = spark.read.parquet(daily_path).filter(F.col("process_date") == date_lit(d))
     metrics = run_metrics(status, d)
-    sinks.write_daily(metrics, os.path.join(out, "kyc_run_metrics"))
+    sinks.write_daily(metrics, os.path.join(out, "kyc_run_metrics"), days=[d])
     sinks.append_new(spark, alerts(status, d), os.path.join(out, "kyc_alerts"), ["customer_id", "alert_date"])
     sinks.append_new(spark, overdue_notifications(status, d), os.path.join(out, "regulatory_notifications"),
                      ["notification_type", "customer_id", "issue_date"])

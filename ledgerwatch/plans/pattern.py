@@ -110,12 +110,28 @@ def _probability(df: DataFrame, col: str = "probability") -> F.Column:
     return vector_to_array(F.col(col))[1]
 
 
+def _only_label(train: DataFrame) -> float | None:
+    """The label that all training rows share, if they don't hold both; 0 without rows."""
+    found = [r["label"] for r in train.select("label").distinct().collect()]
+    return None if len(found) > 1 else float(found[0]) if found else 0.0
+
+
 def classifier_scores(scaled: DataFrame, labels: DataFrame, seed: int = 7) -> DataFrame:
     """Random-forest and boosted-tree fraud probabilities for every customer, fitted
-    on labelled customers whose id ends in 0-7, with the forest's feature importances."""
+    on labelled customers whose id ends in 0-7, with the forest's feature importances.
+
+    Where the week's labels are all alike there is nothing to tell apart: every customer
+    gets that label as probability, and all features have importance 0."""
     data = _assembled(scaled)
     train = data.join(labels, "customer_id").filter(_is_training()) \
         .withColumn("label", F.col("label").cast("double")).persist()
+    only = _only_label(train)
+    if only is not None:
+        train.unpersist()
+        return data.select(
+            "customer_id", F.lit(only).alias("forest_score"), F.lit(only).alias("boosted_score"),
+            F.lit(only >= FOREST_THRESHOLD).alias("forest_flag"), F.lit(only >= BOOSTED_THRESHOLD).alias("boosted_flag"),
+            F.create_map(*[F.lit(x) for name in FEATURES for x in (name, 0.0)]).alias("feature_importance"))
     forest = RandomForestClassifier(numTrees=60, maxDepth=6, seed=seed, labelCol="label",
                                     probabilityCol="p_rf", rawPredictionCol="raw_rf",
                                     predictionCol="pred_rf").fit(train)
@@ -141,6 +157,10 @@ def logistic_scores(scaled: DataFrame, labels: DataFrame) -> DataFrame:
     data = _assembled(scaled)
     train = data.join(labels, "customer_id").filter(_is_training()) \
         .withColumn("label", F.col("label").cast("double")).persist()
+    only = _only_label(train)
+    if only is not None:
+        train.unpersist()
+        return data.select("customer_id", F.lit(only).alias("logistic_score"))
     model = LogisticRegression(maxIter=100, regParam=0.01, labelCol="label").fit(train)
     train.unpersist()
     out = model.transform(data)
@@ -284,7 +304,7 @@ def pattern_run_metrics(predictions: DataFrame, day) -> DataFrame:
 
 # ---------------------------------------------------------------- clusters
 
-def kmeans_clusters(scaled: DataFrame, k: int = 8, seed: int = 5, refine_steps: int = 50) -> DataFrame:
+def kmeans_clusters(scaled: DataFrame, k: int = 8, seed: int = 5) -> DataFrame:
     """k-means on the seven scaled features, refined with Lloyd steps until every
     centre is its members' mean and every customer sits at its nearest centre."""
     complete = scaled.dropna(subset=SCALED)
@@ -295,8 +315,7 @@ def kmeans_clusters(scaled: DataFrame, k: int = 8, seed: int = 5, refine_steps:
         model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(data)
         centres = [list(map(float, c)) for c in model.clusterCenters()]
         vec = F.array(*[F.col(c) for c in SCALED])
-        assigned = None
-        for _ in range(refine_steps):
+        while True:
             assigned = _nearest(data, vec, centres)
             means = (assigned.groupBy("cluster_id").agg(*[F.avg(c).alias(c) for c in SCALED])
                      .orderBy("cluster_id").collect())
@@ -518,7 +537,7 @@ def analysis_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, model_vers
     kmeans_clusters(run.scaled).write.mode("overwrite").parquet(os.path.join(out, "pattern_clusters"))
     time_series(clean, t.date()).write.mode("overwrite").parquet(os.path.join(out, "pattern_time_series"))
     merchant_links(clean, t.date()).write.mode("overwrite").parquet(os.path.join(out, "merchant_link_graph"))
-    sinks.write_daily(pattern_run_metrics(preds, t.date()), os.path.join(out, "pattern_run_metrics"))
+    sinks.write_daily(pattern_run_metrics(preds, t.date()), os.path.join(out, "pattern_run_metrics"), days=[t.date()])
     base = PatternRun(clean, customers, t - dt.timedelta(days=7))
     drift_psi(base.predictions(model_version), preds, run.labels, t) \
         .write.mode("overwrite").parquet(os.path.join(out, "model_drift"))

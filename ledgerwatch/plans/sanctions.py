@@ -308,11 +308,11 @@ def screening_job(spark: SparkSession, root: str, run_date=DEFAULT_DAY, out: str
     snapshot_path = sinks.write_snapshot(load_feeds(lists, payloads), out, "sanctions_list")
     snapshot = spark.read.parquet(snapshot_path)
     daily_path = os.path.join(out, "daily_sanctions_screening")
-    sinks.write_daily(screening(customers, name_matches(customers, snapshot), d), daily_path)
+    sinks.write_daily(screening(customers, name_matches(customers, snapshot), d), daily_path, days=[d])
     history = spark.read.parquet(daily_path)
     day_rows = history.filter(F.col("process_date") == date_lit(d))
     metrics = run_metrics(day_rows, d)
-    sinks.write_daily(metrics, os.path.join(out, "sanctions_run_metrics"))
+    sinks.write_daily(metrics, os.path.join(out, "sanctions_run_metrics"), days=[d])
     alerts_path = os.path.join(out, "sanctions_alerts")
     sinks.append_new(spark, alerts(day_rows, d), alerts_path, ["customer_id", "alert_date"])
     fp = false_positive_rate(spark.read.parquet(alerts_path), d)

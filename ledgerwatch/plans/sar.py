@@ -161,18 +161,18 @@ def generation_job(spark: SparkSession, root: str, run_date=DEFAULT_DAY, aml_ale
     r = as_date(run_date)
     out = out or run_folder(spark, "sar")
     cases = read_table(spark, root, "case_files")
-    sinks.write_daily(backlog(cases, r), os.path.join(out, "sar_backlog"), "run_date")
+    sinks.write_daily(backlog(cases, r), os.path.join(out, "sar_backlog"), "run_date", days=[r])
     if aml_alerts is None:
         aml_alerts = aml.build_daily_alerts(pay.load_clean(spark, root, r - dt.timedelta(days=2), r),
                                             r - dt.timedelta(days=1))
     if kyc_status is None:
         kyc_status = kyc.build_status(spark, root, r)
     daily_path = os.path.join(out, "daily_sar_candidates")
-    sinks.write_daily(candidates(cases, aml_alerts, kyc_status, r), daily_path)
+    sinks.write_daily(candidates(cases, aml_alerts, kyc_status, r), daily_path, days=[r])
     cands = spark.read.parquet(daily_path).filter(F.col("process_date") == date_lit(r))
     sinks.append_new(spark, regulatory_packages(cands, r), os.path.join(out, "sar_filings"), ["case_id"])
     compliance_reports(cands, r).write.mode("overwrite").parquet(os.path.join(out, "compliance_reports"))
-    sinks.write_daily(run_metrics(cands, r), os.path.join(out, "sar_run_metrics"))
+    sinks.write_daily(run_metrics(cands, r), os.path.join(out, "sar_run_metrics"), days=[r])
     return cands.select(*candidates(cases, aml_alerts, kyc_status, r).columns)
 
 

@@ -111,7 +111,7 @@ def scoring_job(spark: SparkSession, root: str, as_of=pt.DEFAULT_AS_OF, model_ve
     scores = spark.read.parquet(scores_path).filter(F.col("scoring_date") == date_lit(day))
     high_risk_messages(scores, day, now).write.mode("overwrite").json(os.path.join(out, "high_risk_messages",
                                                                                    day.isoformat()))
-    sinks.write_daily(risk_run_metrics(scores, day), os.path.join(out, "risk_run_metrics"))
+    sinks.write_daily(risk_run_metrics(scores, day), os.path.join(out, "risk_run_metrics"), days=[day])
     clean = run.clean
     customers = read_table(spark, root, "bank_customers")
     clean_day = clean.filter(on_day("transaction_timestamp", day))

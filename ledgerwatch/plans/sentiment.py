@@ -157,15 +157,15 @@ def sentiment_alerts(daily: DataFrame, day, run_date=None, threshold: float = AL
 def customer_profiles(daily: DataFrame, day) -> DataFrame:
     d = as_date(day)
     rows = daily.filter(F.col("process_date") == date_lit(d))
-    per = rows.groupBy("customer_id").agg(F.round(F.avg("sentiment_score"), 3).alias("avg_sentiment"),
+    per = rows.groupBy("customer_id").agg(F.avg("sentiment_score").alias("mean"),
                                           F.round(F.stddev_samp("sentiment_score"), 3).alias("sentiment_volatility"))
     emotions = (rows.select("customer_id", F.explode("emotion_indicators").alias("e"))
                 .groupBy("customer_id", "e").agg(F.count(F.lit(1)).alias("n"))
                 .groupBy("customer_id").agg(F.min(F.struct((-F.col("n")).alias("k"), F.col("e").alias("v")))["v"]
                                             .alias("dominant_emotion")))
-    risk = F.when(F.col("avg_sentiment") <= -0.5, "HIGH").when(F.col("avg_sentiment") <= -0.2, "MEDIUM").otherwise("LOW")
+    risk = F.when(F.col("mean") <= -0.5, "HIGH").when(F.col("mean") <= -0.2, "MEDIUM").otherwise("LOW")
     return (per.join(emotions, "customer_id", "left")
-            .select("customer_id", date_lit(d).alias("profile_date"), "avg_sentiment", "sentiment_volatility",
+            .select("customer_id", date_lit(d).alias("profile_date"), F.round("mean", 3).alias("avg_sentiment"), "sentiment_volatility",
                     "dominant_emotion", risk.alias("risk_level")))
 
 
@@ -262,11 +262,11 @@ def analysis_job(spark: SparkSession, root: str, run_date=None, out: str | None
     message_checks(messages).filter(~F.col("is_valid")).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     daily_path = os.path.join(out, "daily_sentiment_analysis")
     days = [d, d - dt.timedelta(days=1), d - dt.timedelta(days=7)]
-    sinks.write_daily(daily_sentiment(score_texts(messages), days), daily_path)
+    sinks.write_daily(daily_sentiment(score_texts(messages), days), daily_path, days=days)
     daily = spark.read.parquet(daily_path)
     today = daily.filter(F.col("process_date") == date_lit(d))
     metrics = run_metrics(today, d)
-    sinks.write_daily(metrics, os.path.join(out, "sentiment_run_metrics"))
+    sinks.write_daily(metrics, os.path.join(out, "sentiment_run_metrics"), days=[d])
     sinks.append_new(spark, sentiment_alerts(today, d, r), os.path.join(out, "sentiment_alerts"),
                      ["customer_id", "channel", "alert_date"])
     sinks.upsert_table(spark, customer_profiles(today, d), os.path.join(out, "customer_sentiment_profiles"),
@@ -379,7 +379,7 @@ e AS (SELECT customer_id, e, count(*) AS n FROM (SELECT customer_id, unnest(emot
 dom AS (SELECT customer_id, arg_min(e, (-n, e)) AS dominant FROM e GROUP BY customer_id)
 SELECT customer_id, DATE '2024-03-30' AS profile_date, round(avg(sentiment_score), 3) AS avg_sentiment,
   round(stddev_samp(sentiment_score), 3) AS sentiment_volatility, any_value(dom.dominant) AS dominant_emotion,
-  CASE WHEN round(avg(sentiment_score), 3) <= -0.5 THEN 'HIGH' WHEN round(avg(sentiment_score), 3) <= -0.2 THEN 'MEDIUM'
+  CASE WHEN avg(sentiment_score) <= -0.5 THEN 'HIGH' WHEN avg(sentiment_score) <= -0.2 THEN 'MEDIUM'
        ELSE 'LOW' END AS risk_level
 FROM d LEFT JOIN dom USING (customer_id) GROUP BY customer_id"""
 

@@ -148,9 +148,9 @@ def intel_job(spark: SparkSession, root: str, run_date=None, access_metrics: Dat
     ind_path = sinks.write_snapshot(indicators, out, "threat_indicators")
     indicators = spark.read.parquet(ind_path)
     daily_path = os.path.join(out, "daily_threat_intelligence")
-    sinks.write_daily(daily_intelligence(incidents, indicators, access_metrics, d), daily_path)
+    sinks.write_daily(daily_intelligence(incidents, indicators, access_metrics, d), daily_path, days=[d])
     daily = spark.read.parquet(daily_path).filter(F.col("process_date") == date_lit(d))
-    sinks.write_daily(run_metrics(incidents, indicators, daily, d), os.path.join(out, "threat_run_metrics"))
+    sinks.write_daily(run_metrics(incidents, indicators, daily, d), os.path.join(out, "threat_run_metrics"), days=[d])
     sinks.append_new(spark, critical_alerts(daily, d, r), os.path.join(out, "security_alerts"),
                      ["alert_type", "threat_category", "alert_date"])
     sinks.upsert_table(spark, landscape_summary(daily, d), os.path.join(out, "threat_landscape_summary"),

@@ -24,22 +24,31 @@ def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     if not _exists(spark, path):
         return None
     try:
-        return spark.read.format(fmt).load(path)
+        return spark.read.option("mergeSchema", "true").format(fmt).load(path)
     except AnalysisException:
         return None
 
 
 def write_daily(df: DataFrame, path: str, partition_col: str = "process_date",
-                fmt: str = "parquet") -> None:
-    """Write one day's result; a rerun replaces only the partitions it writes."""
-    (df.repartition(partition_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).format(fmt).save(path))
+                fmt: str = "parquet", days: list | None = None) -> None:
+    """Write daily rows; a rerun replaces only the partitions it writes.
+
+    With ``days``, exactly these days are replaced, also by nothing: a day without
+    rows becomes an empty partition, so its earlier rows go and readers find the columns.
+    """
+    if days is None:
+        (df.hint("rebalance", partition_col).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).format(fmt).save(path))
+        return
+    for day in days:
+        (df.filter(F.col(partition_col) == F.lit(day)).drop(partition_col).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").format(fmt).save(os.path.join(path, f"{partition_col}={day}")))
 
 
 def append_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
-    """Append rows in a folder per value of ``by``, one file per folder per write."""
-    df.repartition(*by).write.mode("append").partitionBy(*by).format(fmt).save(path)
+    """Append rows in a folder per value of ``by``; a large folder is written by several tasks."""
+    df.hint("rebalance", *by).write.mode("append").partitionBy(*by).format(fmt).save(path)
 
 
 def append_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
@@ -50,7 +59,8 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
     """
     existing = read_if_exists(spark, path, fmt)
     rows = df.dropDuplicates(keys)
-    if existing is not None:
+    # Jobs with other columns may share the table; rows without a key column can't repeat one of these.
+    if existing is not None and set(keys) <= set(existing.columns):
         rows = rows.join(existing.select(*keys).distinct(), keys, "left_anti")
     rows = rows.persist()
     try:
@@ -113,9 +123,9 @@ def update_from(target: DataFrame, source: DataFrame, keys: list[str],
 
 
 def write_snapshot(df: DataFrame, folder: str, name: str, fmt: str = "parquet") -> str:
-    """Write the next snapshot of a table to a new location and return it."""
+    """Write a run's snapshot of a table and return its location; a rerun in the same folder replaces it."""
     path = os.path.join(folder, name)
-    df.write.mode("errorifexists").format(fmt).save(path)
+    df.write.mode("overwrite").format(fmt).save(path)
     return path
 
 

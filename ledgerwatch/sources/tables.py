@@ -106,18 +106,24 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def table_path(root: str, name: str) -> str:
+def file_status(spark: SparkSession, path: str):
+    """Hadoop's status of a file or folder in any store that Spark reads, or None if it is absent."""
+    jvm = spark.sparkContext._jvm
+    at = jvm.org.apache.hadoop.fs.Path(path)
+    fs = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(at) if fs.exists(at) else None
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of a raw table: ``<root>/<name>.parquet`` or ``<root>/<name>``."""
-    single = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(single):
-        return single
-    return os.path.join(root, name)
+    folder = os.path.join(root, name)
+    return folder if file_status(spark, folder) is not None else f"{folder}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read a raw table with its declared schema."""
     use_utc(spark)
-    return spark.read.schema(SCHEMAS[name]).format(fmt).load(table_path(root, name))
+    return spark.read.schema(SCHEMAS[name]).format(fmt).load(table_path(spark, root, name))
 
 
 def read_dated(spark: SparkSession, root: str, name: str, day: dt.date | None = None,

@@ -25,7 +25,7 @@ from ledgerwatch.plans import pattern as pt
 from ledgerwatch.plans import scoring as sc
 from ledgerwatch.session import run_folder
 from ledgerwatch.sources import sinks
-from ledgerwatch.sources.tables import SCHEMAS, read_table
+from ledgerwatch.sources.tables import SCHEMAS, file_status, read_table, table_path
 
 FRAUD_WATERMARK, FRAUD_TRIGGER = "30 seconds", "2 minutes"
 VELOCITY_WATERMARK, VELOCITY_TRIGGER = "45 seconds", "3 minutes"
@@ -44,11 +44,12 @@ def payment_stream(spark: SparkSession, root: str, fmt: str = "parquet",
         stream = read_event_stream(spark, root, "payment_events", "kafka", **options)
     else:
         reader = spark.readStream.schema(SCHEMAS["payment_events"]).format(fmt)
-        if os.path.isdir(os.path.join(root, "payment_events")):
-            path = os.path.join(root, "payment_events")
-        else:
+        path = table_path(spark, root, "payment_events")
+        status = file_status(spark, path)
+        if status is not None and not status.isDirectory():
+            # A stream reads folders; a table of one file is picked from its folder by name.
+            reader = reader.option("pathGlobFilter", os.path.basename(path))
             path = root
-            reader = reader.option("pathGlobFilter", "payment_events.parquet")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         stream = reader.load(path)
@@ -112,7 +113,7 @@ def start_fraud_alerts(spark: SparkSession, root: str, out: str, trigger: str |
     def process(batch: DataFrame, batch_id: int) -> None:
         clean = first_deliveries(spark, batch, out, batch_id)
         alerts = fr.alerts_from_hits(fr.rule_hits(clean, customers))
-        (alerts.repartition("alert_date", "severity_level").write.mode("overwrite")
+        (alerts.hint("rebalance", "alert_date", "severity_level").write.mode("overwrite")
          .partitionBy("alert_date", "severity_level").parquet(_batch_path(out, "alerts", batch_id)))
 
     stream = payment_stream(spark, root, max_files_per_trigger=max_files_per_trigger, watermark=FRAUD_WATERMARK)
