@@ -62,7 +62,7 @@ class Spans:
     def hashes(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """Equal spans have equal hashes wherever they stand."""
         if len(self.power) < len(data) + 1:
-            n = max(len(data) + 1, 2 * SLICE_BYTES)
+            n = max(len(data) + 1, 2 * len(self.power))  # no longer than the texts need
             ones = np.ones(1, np.uint64)
             self.power = np.concatenate([ones, np.cumprod(np.full(n, BASE))])
             self.inverse = np.concatenate([ones, np.cumprod(np.full(n, INVERSE))])

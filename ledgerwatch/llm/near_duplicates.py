@@ -111,18 +111,26 @@ def _sets_alike(bodies: pa.Array):
         tokens, offsets = shingle_sets(texts.slice(a, b - a), spans)
         parts += [tokens[i:j] for i, j in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
     sizes = np.array([len(p) for p in parts], np.int64)
-    tokens, starts = np.concatenate(parts), np.cumsum(sizes) - sizes
+    starts = np.cumsum(sizes) - sizes
+    # Numbered shingles make an intersection a lookup in a table of flags.
+    _, numbered = np.unique(np.concatenate(parts), return_inverse=True)
+    numbered = numbered.astype(np.int32)
+    own = np.zeros(len(numbered), bool)
 
     def near(i: int, others: np.ndarray) -> np.ndarray:
-        own = parts[i]
         # Sets of too different sizes can't reach the threshold.
-        fits = SIMILAR[1] * np.minimum(sizes[others], len(own)) >= SIMILAR[0] * np.maximum(sizes[others], len(own))
+        fits = SIMILAR[1] * np.minimum(sizes[others], sizes[i]) >= SIMILAR[0] * np.maximum(sizes[others], sizes[i])
         hit, some = np.zeros(len(others), bool), others[fits]
         if len(some):
-            there = tokens[C.ranges(starts[some], sizes[some])]
-            same = own[np.minimum(np.searchsorted(own, there), len(own) - 1)] == there
-            common = np.add.reduceat(same.astype(np.int64), np.cumsum(sizes[some]) - sizes[some])
-            hit[fits] = SIMILAR[1] * common >= SIMILAR[0] * (sizes[some] + len(own) - common)
+            mine = numbered[starts[i]:starts[i] + sizes[i]]
+            own[mine] = True
+            if 8 * sizes[some].sum() > len(numbered):
+                common = np.add.reduceat(own[numbered], starts, dtype=np.int64)[some]
+            else:
+                common = np.add.reduceat(own[numbered[C.ranges(starts[some], sizes[some])]],
+                                         np.cumsum(sizes[some]) - sizes[some], dtype=np.int64)
+            own[mine] = False
+            hit[fits] = SIMILAR[1] * common >= SIMILAR[0] * (sizes[some] + sizes[i] - common)
         return hit
 
     return near
