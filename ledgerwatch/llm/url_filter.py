@@ -1,10 +1,11 @@
 """Allow or block pages by url rules and, where no rule fits, by trust in the host.
 
-Trust starts at hosts that rules allow and follows links; distrust starts at hosts that
-rules block and runs against the links, to the hosts that send readers there. Both are
-personalised PageRank over edges between hosts. A host is blocked if more than half of
-what reaches it is distrust. Edges come from absolute links in the pages, and join each
-host with its parent domain where both have pages. Only SQL functions are used.
+Trust starts at hosts with pages that rules allow and follows links; distrust starts at
+hosts with pages that rules block and runs against the links, to the hosts that send
+readers there. Both are personalised PageRank over edges between hosts. A host is blocked
+if more than half of what reaches it is distrust. Edges come from absolute links in the
+pages, and join each host with its parent domains, which need no pages of their own, so
+that hosts of one site share what is known of it. Only SQL functions are used.
 """
 
 from __future__ import annotations
@@ -42,15 +43,25 @@ def best_rule(host: Column, path: Column, rules: tuple = RULES) -> Column:
     return F.array_max(F.array(*fitting))
 
 
+def parent_edges(hosts: DataFrame) -> DataFrame:
+    """``src, dst`` from each host to its parent domain, from there to the next one, and so on.
+
+    Top-level domains join nothing, as a suffix without a dot is no site; neither do IP addresses.
+    """
+    labels = F.split("host", r"\.")
+    suffix = lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
+    named = hosts.filter(~F.col("host").startswith("[") & ~F.col("host").rlike(r"(^|\.)[0-9]+(:[0-9]*)?$") & (F.size(labels) > 1))
+    steps = F.transform(F.sequence(F.lit(1), F.size(labels) - 1), lambda i: F.struct(suffix(i).alias("src"), suffix(i + 1).alias("dst")))
+    return named.select(F.explode(steps).alias("step")).select("step.*").filter(F.col("dst").rlike(r"[^.]\.[^.]")).distinct()
+
+
 def host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
     """``src, dst, n`` between different hosts, from ``host, html`` and the hosts that have pages."""
     found = F.explode(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)))
     linked = pages.select(F.col("host").alias("src"), found.alias("to"))
     to = F.when(F.col("to").startswith("//"), F.concat(F.lit("http:"), "to")).otherwise(F.col("to"))
     linked = linked.select("src", host_and_path(to)[0].alias("dst"))
-    parents = hosts.select("host", F.regexp_replace("host", r"^[^.]*\.", "").alias("parent"))
-    parents = parents.join(hosts.select(F.col("host").alias("parent")), "parent")
-    site = parents.select(F.col("host").alias("src"), F.col("parent").alias("dst"))
+    site = parent_edges(hosts)
     both = linked.unionByName(site).unionByName(site.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return both.filter("src != '' and dst != '' and src != dst").groupBy("src", "dst").agg(F.count("*").alias("n"))
 
@@ -84,23 +95,23 @@ def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 def judge_pages(pages: DataFrame, rules: tuple = RULES) -> DataFrame:
     """``page_id, host, path, rule, verdict, trust, distrust`` for each row of ``page_id, url, html``.
 
-    Hosts with pages that rules allow and none that they block are trusted seeds; hosts all
-    of whose pages are blocked are distrusted seeds, both weighted by their pages. A page
-    without a fitting rule gets its host's verdict: ``block`` if distrust outweighs trust,
-    else ``allow``, also for a host that nothing reaches and for a page without a host.
+    Each host is a seed of trust by the number of its pages that rules allow, and of distrust
+    by the number that they block. A page without a fitting rule gets its host's verdict:
+    ``block`` if distrust outweighs trust, else ``allow``, also for a host that nothing
+    reaches and for a page without a host.
     Repeated rows are judged each; a null html has no links.
     """
     host, path = host_and_path(F.col("url"))
     judged = stored(pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("best", best_rule(F.col("host"), F.col("path"), rules))
                     .select("page_id", "host", "path", "best.rule", F.col("best.verdict").alias("ruled")), "ruled_pages")
     hosts = judged.filter("host != ''").groupBy("host").agg(
-        F.count("*").alias("pages"), F.count_if(F.col("ruled") == "allow").alias("allowed"), F.count_if(F.col("ruled") == "block").alias("blocked"))
-    side = F.when((F.col("allowed") > 0) & (F.col("blocked") == 0), 0).when(F.col("blocked") == F.col("pages"), 1)
-    seeds = hosts.select("host", side.alias("side"), "pages").filter("side is not null")
-    total = seeds.groupBy("side").agg(F.sum("pages").alias("all"))
-    seeds = stored(seeds.join(total, "side").select("host", "side", (F.col("pages") / F.col("all")).alias("seed")), "host_seeds")
+        F.count_if(F.col("ruled") == "allow").alias("allowed"), F.count_if(F.col("ruled") == "block").alias("blocked"))
+    weights = stored(hosts.select("host", F.posexplode(F.array("allowed", "blocked")).alias("side", "pages")).filter("pages > 0"), "host_seeds")
+    total = {r.side: r.pages for r in weights.groupBy("side").agg(F.sum("pages").alias("pages")).collect()}
+    seeds = weights.select("host", "side", (F.col("pages") / F.when(F.col("side") == 0, total.get(0, 1)).otherwise(total.get(1, 1))).alias("seed"))
     edges = host_edges(pages.select(host.alias("host"), "html"), hosts.select("host"))
-    score = lambda k: F.coalesce(F.sum(F.when(F.col("side") == k, F.col("score"))), F.lit(0.0))
+    # Each side spreads a sum of 1; by its share of the ruled pages, a page weighs the same on both.
+    score = lambda k: F.coalesce(F.sum(F.when(F.col("side") == k, F.col("score"))), F.lit(0.0)) * (total.get(k, 0) / max(sum(total.values()), 1))
     scores = spread(edges, seeds).groupBy("host").agg(score(0).alias("trust"), score(1).alias("distrust"))
     bad = F.col("distrust") > DISTRUSTED * (F.col("trust") + F.col("distrust"))
     return (judged.join(scores, "host", "left")

@@ -36,3 +36,15 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
     assert {k: r.verdict for k, r in got.items()} == {1: "allow", 2: "allow", 3: "block", 4: "block", 5: "allow", 6: "allow", 7: "allow", 8: "block"}
     assert got[2].trust > 0 and got[4].distrust > 0 and got[6].host == got[7].host == ""
     assert U.judge_pages(df).count() == len(rows) and U.judge_pages(df.limit(0)).count() == 0
+
+
+def test_hosts_of_a_site_share_what_rules_say_of_its_pages(spark):
+    rules = (("site.com", "/bad/", "block"), ("fine.org", "/good/", "allow"), ("mixed.info", "/bad/", "block"), ("mixed.info", "/good/", "allow"))
+    urls = ["http://a.site.com/bad/1", "http://a.site.com/2", "http://www.b.site.com/3", "http://other.com/4", "http://a.fine.org/good/5", "http://b.fine.org/6",
+            "http://mixed.info/bad/7", "http://mixed.info/good/8", "http://mixed.info/good/9", "http://mixed.info/10", "http://10.0.0.1/11", "http://com/12"]
+    df = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls, 1)], "page_id long, url string, html string")
+    got = {r.page_id: r for r in U.judge_pages(df, rules).collect()}
+    assert {i for i, r in got.items() if r.verdict == "block"} == {1, 2, 3, 7}
+    assert got[3].distrust > 0 and got[6].trust > 0 and got[4].trust == got[4].distrust == 0
+    hosts = spark.createDataFrame([("www.b.site.com",), ("a.site.com",), ("10.0.0.1:80",), ("com",), ("",)], "host string")
+    assert {tuple(r) for r in U.parent_edges(hosts).collect()} == {("www.b.site.com", "b.site.com"), ("b.site.com", "site.com"), ("a.site.com", "site.com")}
