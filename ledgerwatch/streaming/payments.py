@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ledgerwatch.functions.columns import as_date, ts_lit
 from ledgerwatch.plans import fraud as fr
@@ -31,7 +31,7 @@ FRAUD_WATERMARK, FRAUD_TRIGGER = "30 seconds", "2 minutes"
 VELOCITY_WATERMARK, VELOCITY_TRIGGER = "45 seconds", "3 minutes"
 PATTERN_TRIGGER = "4 minutes"
 RISK_WATERMARK, RISK_TRIGGER = "30 seconds", "5 minutes"
-COUNTER_TTL_S = 86_400
+COUNTER_TTL = "INTERVAL 86400 SECONDS"
 
 
 def payment_stream(spark: SparkSession, root: str, fmt: str = "parquet",
@@ -216,52 +216,18 @@ def run_stream_velocity(spark: SparkSession, root: str, day=fr.DEFAULT_DAY, out:
 
 # ---------------------------------------------------------------- counters
 
-COUNTER_SCHEMA = ("customer_id string, counter_start timestamp, last_event timestamp, "
-                  "transaction_count long, total_amount decimal(15,2), expired boolean")
-COUNTER_STATE = ("counter_start timestamp, last_event timestamp, transaction_count long, "
-                 "total_amount decimal(15,2), ids array<string>")
-
-
-def _advance_counter(key, batches, state):
-    """Per customer: fold this batch's payments into the running counter; a gap
-    of more than the expiry starts a new one. Expired counters are emitted once."""
-    ttl = pd.Timedelta(seconds=COUNTER_TTL_S)
-    if state.hasTimedOut:
-        start, last, n, amount, _ = state.get
-        state.remove()
-        yield pd.DataFrame({"customer_id": [key[0]], "counter_start": [start], "last_event": [last],
-                            "transaction_count": [n], "total_amount": [amount], "expired": [True]})
-        return
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames)
-    rows = rows.sort_values(["transaction_id", "ingest_timestamp", "transaction_amount"],
-                            ascending=[True, True, False]).drop_duplicates("transaction_id")
-    rows = rows.sort_values(["event_ts", "transaction_id"])
-    if state.exists:
-        start, last, n, amount, ids = state.get
-        start, last, ids = pd.Timestamp(start), pd.Timestamp(last), set(ids)
-    else:
-        start = last = None
-        n, amount, ids = 0, None, set()
-    for tx, ts, amt in zip(rows["transaction_id"], rows["event_ts"], rows["transaction_amount"]):
-        if tx in ids:
-            continue
-        if start is None or ts - last > ttl:
-            start, last, n, amount, ids = ts, ts, 0, None, set()
-        elif ts < start:
-            if start - ts > ttl:
-                continue
-            start = ts
-        n += 1
-        amount = amt if amount is None else amount + amt
-        last = max(last, ts)
-        ids.add(tx)
-    state.update((start, last, n, amount, sorted(ids)))
-    state.setTimeoutTimestamp(int((pd.Timestamp(last) + ttl).value // 1_000_000) + 1)
-    yield pd.DataFrame({"customer_id": [key[0]], "counter_start": [start], "last_event": [last],
-                        "transaction_count": [n], "total_amount": [amount], "expired": [False]})
+COUNTER_DAYS = ("customer_id string, day date, first_event timestamp_ntz, last_event timestamp_ntz, "
+                "transaction_count long, total_amount decimal(38,2)")
+
+
+def counter_days(payments: DataFrame) -> DataFrame:
+    """Payments per clean batch, customer and UTC day. Payments of one day are never
+    more than the expiry apart, so each day belongs to one counter as a whole, and days
+    can be merged without their ids."""
+    return (payments.groupBy("batch_id", "customer_id", F.to_date("transaction_timestamp").alias("day"))
+            .agg(F.min("transaction_timestamp").alias("first_event"), F.max("transaction_timestamp").alias("last_event"),
+                 F.count(F.lit(1)).alias("transaction_count"),
+                 F.sum("transaction_amount").cast("decimal(38,2)").alias("total_amount")))
 
 
 def start_first_deliveries(spark: SparkSession, root: str, out: str, trigger: str | None = None,
@@ -277,42 +243,61 @@ def start_first_deliveries(spark: SparkSession, root: str, out: str, trigger: st
     return _run(writer, trigger)
 
 
-def start_counters(spark: SparkSession, out: str, trigger: str | None = None):
-    """Per-customer counters over the stream-clean table below ``out`` (new files
-    as they land), kept in state with an event-time timeout of 24 idle hours."""
-    clean = (spark.readStream.schema(SCHEMAS["payment_events"]).option("recursiveFileLookup", "true")
-             .parquet(os.path.join(out, "stream_clean"))
-             .withColumn("event_ts", F.col("transaction_timestamp").cast("timestamp"))
-             .withWatermark("event_ts", "0 seconds"))
-    rows = clean.select("customer_id", "transaction_id", "ingest_timestamp", "transaction_amount", "event_ts")
-    counters = rows.groupBy("customer_id").applyInPandasWithState(
-        _advance_counter, COUNTER_SCHEMA, COUNTER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    writer = (counters.writeStream.format("parquet").outputMode("append")
-              .option("path", os.path.join(out, "counter_updates"))
-              .option("checkpointLocation", os.path.join(out, "checkpoint", "counters")))
+def follow_clean(spark: SparkSession, out: str, name: str, build: Callable[[DataFrame], DataFrame],
+                 partitions: tuple[str, ...] = (), trigger: str | None = None):
+    """Keep table ``name`` in step with the stream-clean table, both below ``out``.
+
+    New files only tell which clean batches changed. ``build`` gets all rows of these
+    batches with their ``batch_id``, and its result replaces what they gave before, so
+    nothing counts twice after a failure, and no payment is too late."""
+    path = os.path.join(out, "stream_clean")
+    schema = StructType([*SCHEMAS["payment_events"].fields, StructField("batch_id", IntegerType())])
+
+    def process(batch: DataFrame, _: int) -> None:
+        changed = [r.batch_id for r in batch.select("batch_id").distinct().collect()]
+        if changed:
+            rows = spark.read.schema(schema).parquet(path).filter(F.col("batch_id").isin(changed))
+            (build(rows).hint("rebalance", "batch_id", *partitions).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *partitions)
+             .parquet(os.path.join(out, name)))
+
+    writer = (spark.readStream.schema(schema).parquet(path).writeStream.foreachBatch(process)
+              .option("checkpointLocation", os.path.join(out, "checkpoint", name)))
     return _run(writer, trigger)
 
 
-def read_counters(spark: SparkSession, out: str, payments: DataFrame) -> DataFrame:
-    """Live counters: each customer's latest update, if its last payment lies within
-    the expiry of the newest payment seen."""
-    updates = spark.read.parquet(os.path.join(out, "counter_updates"))
-    newest = payments.agg(F.max("transaction_timestamp").cast("timestamp").alias("newest"))
-    latest = updates.groupBy("customer_id").agg(F.max(F.struct("last_event", "transaction_count", "counter_start",
-                                                               "total_amount", "expired")).alias("u"))
-    return (latest.crossJoin(newest)
-            .filter(~F.col("u.expired") & (F.col("u.last_event") >= F.col("newest") - F.expr("INTERVAL 86400 SECONDS")))
-            .select("customer_id", F.col("u.counter_start").cast("timestamp_ntz").alias("counter_start"),
-                    F.col("u.last_event").cast("timestamp_ntz").alias("last_event"),
-                    F.col("u.transaction_count").alias("transaction_count"),
-                    F.col("u.total_amount").alias("total_amount")))
+def start_counters(spark: SparkSession, out: str, trigger: str | None = None):
+    """Per-customer sums by day over the stream-clean table below ``out`` (new files
+    as they land), from which ``read_counters`` puts the counters together."""
+    return follow_clean(spark, out, "counter_days", counter_days, trigger=trigger)
+
+
+def read_counters(spark: SparkSession, out: str) -> DataFrame:
+    """Live counters: each customer's payments since the last gap of more than the expiry,
+    if the last one lies within the expiry of the newest payment seen."""
+    found = sinks.read_if_exists(spark, os.path.join(out, "counter_days"))
+    found = spark.createDataFrame([], COUNTER_DAYS) if found is None else found
+    days = found.groupBy("customer_id", "day").agg(
+        F.min("first_event").alias("first_event"), F.max("last_event").alias("last_event"),
+        F.sum("transaction_count").alias("transaction_count"), F.sum("total_amount").alias("total_amount"))
+    customer = Window.partitionBy("customer_id")
+    before = F.lag("last_event").over(customer.orderBy("day"))
+    opened = F.when(before.isNull() | (F.col("first_event") > before + F.expr(COUNTER_TTL)), F.col("first_event"))
+    current = (days.withColumn("opened", opened).withColumn("counter_start", F.max("opened").over(customer))
+               .filter(F.col("first_event") >= F.col("counter_start"))
+               .groupBy("customer_id", "counter_start")
+               .agg(F.max("last_event").alias("last_event"), F.sum("transaction_count").alias("transaction_count"),
+                    F.sum("total_amount").cast("decimal(15,2)").alias("total_amount")))
+    newest = found.agg(F.max("last_event").alias("newest"))
+    return (current.crossJoin(newest).filter(F.col("last_event") >= F.col("newest") - F.expr(COUNTER_TTL))
+            .drop("newest"))
 
 
 def run_velocity_counters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or run_folder(spark, "velocity_counters")
     start_first_deliveries(spark, root, out)
     start_counters(spark, out)
-    return read_counters(spark, out, spark.read.parquet(os.path.join(out, "stream_clean")))
+    return read_counters(spark, out)
 
 
 def velocity_check_job(spark: SparkSession, root: str, day=fr.DEFAULT_DAY, out: str | None = None,
