@@ -319,32 +319,35 @@ def velocity_check_job(spark: SparkSession, root: str, day=fr.DEFAULT_DAY, out:
 
 # ---------------------------------------------------------------- patterns and risk
 
-def start_patterns(spark: SparkSession, root: str, out: str, predictions: DataFrame,
-                   trigger: str | None = None):
-    """Score each streamed payment with its customer's current model output
-    (a stream-static join on the prediction table)."""
+def start_patterns(spark: SparkSession, out: str, predictions: DataFrame, trigger: str | None = None):
+    """Score each payment of the stream-clean table below ``out`` with its customer's
+    current model output.
+
+    A customer without model output, as one without payments in the feature window, has
+    no scores: pattern type ``UNKNOWN``, confidence 0 and model version ``none``."""
     static = predictions.select("customer_id", "model_version", "fraud_probability", "anomaly_score",
                                 "confidence_score", "risk_factors", "pattern_type")
-    stream = payment_stream(spark, root, watermark=FRAUD_WATERMARK)
-    valid = pay.validate(stream).filter("is_valid").dropDuplicatesWithinWatermark(["transaction_id"])
-    scored = (valid.join(static, "customer_id")
-              .select(F.concat(F.lit("PP-"), F.sha2("transaction_id", 256).substr(1, 24)).alias("prediction_id"),
-                      "customer_id", "transaction_id", F.col("transaction_timestamp").alias("prediction_timestamp"),
-                      F.to_date("transaction_timestamp").alias("prediction_date"), "model_version",
-                      "fraud_probability", "pattern_type", "confidence_score", "anomaly_score", "risk_factors"))
-    writer = (scored.writeStream.format("parquet").outputMode("append")
-              .partitionBy("prediction_date", "model_version")
-              .option("path", os.path.join(out, "stream_predictions"))
-              .option("checkpointLocation", os.path.join(out, "checkpoint", "patterns")))
-    return _run(writer, trigger)
+
+    def score(clean: DataFrame) -> DataFrame:
+        return (clean.join(static, "customer_id", "left")
+                .select("batch_id", F.concat(F.lit("PP-"), F.sha2("transaction_id", 256).substr(1, 24)).alias("prediction_id"),
+                        "customer_id", "transaction_id", F.col("transaction_timestamp").alias("prediction_timestamp"),
+                        F.to_date("transaction_timestamp").alias("prediction_date"),
+                        F.coalesce("model_version", F.lit("none")).alias("model_version"), "fraud_probability",
+                        F.coalesce("pattern_type", F.lit("UNKNOWN")).alias("pattern_type"),
+                        F.coalesce("confidence_score", F.lit(0.0)).alias("confidence_score"), "anomaly_score",
+                        F.coalesce("risk_factors", F.array().cast("array<string>")).alias("risk_factors")))
+
+    return follow_clean(spark, out, "stream_predictions", score, ("prediction_date", "model_version"), trigger)
 
 
 def run_stream_patterns(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or run_folder(spark, "stream_patterns")
     run = pt._run(spark, root)
     path = sinks.write_snapshot(run.predictions(), out, "predictions")
-    start_patterns(spark, root, out, spark.read.parquet(path))
-    return spark.read.parquet(os.path.join(out, "stream_predictions"))
+    start_first_deliveries(spark, root, out)
+    start_patterns(spark, out, spark.read.parquet(path))
+    return spark.read.parquet(os.path.join(out, "stream_predictions")).drop("batch_id")
 
 
 def start_risk_scores(spark: SparkSession, insights_path: str, out: str, logistic: DataFrame, day,

@@ -38,3 +38,19 @@ def test_counters_take_late_payments(spark, data_dir):
     columns = ["customer_id", "counter_start", "last_event", "transaction_count", "total_amount"]
     assert normalized(streams.read_counters(spark, out).select(columns).collect()) == want
     assert normalized(streams.run_velocity_counters(spark, root).select(columns).collect()) == want
+
+
+def test_patterns_score_every_payment(spark, data_dir):
+    root, out = tempfile.mkdtemp(prefix="patterns-"), tempfile.mkdtemp(prefix="patterns-out-")
+    predictions = spark.createDataFrame(
+        [("A", "v1", 0.9, 0.8, 0.7, ["ISOLATION_FOREST"], "ISOLATION_FOREST")],
+        "customer_id string, model_version string, fraud_probability double, anomaly_score double, confidence_score double, "
+        "risk_factors array<string>, pattern_type string")
+    for payments in ([("T1", "A", 40), ("T2", "B", 41)], [("T3", "A", 0), ("T4", "B", 1), ("T1", "A", 40)]):
+        deliver(spark, data_dir, root, payments)
+        streams.start_first_deliveries(spark, root, out)
+        streams.start_patterns(spark, out, predictions)
+    got = spark.read.parquet(f"{out}/stream_predictions").select(
+        "transaction_id", "model_version", "fraud_probability", "anomaly_score", "confidence_score", "risk_factors", "pattern_type")
+    scored, unknown = ("v1", 0.9, 0.8, 0.7, ["ISOLATION_FOREST"], "ISOLATION_FOREST"), ("none", None, None, 0.0, [], "UNKNOWN")
+    assert normalized(got.collect()) == normalized([("T1", *scored), ("T2", *unknown), ("T3", *scored), ("T4", *unknown)])
