@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.columns import as_date, as_datetime, date_lit, on_day, tier
+from ledgerwatch.functions.columns import as_date, as_datetime, date_lit, tier
 from ledgerwatch.plans import fraud as fr
 from ledgerwatch.plans import pattern as pt
 from ledgerwatch.plans import payments as pay
@@ -112,11 +112,8 @@ def scoring_job(spark: SparkSession, root: str, as_of=pt.DEFAULT_AS_OF, model_ve
     high_risk_messages(scores, day, now).write.mode("overwrite").json(os.path.join(out, "high_risk_messages",
                                                                                    day.isoformat()))
     sinks.write_daily(risk_run_metrics(scores, day), os.path.join(out, "risk_run_metrics"), days=[day])
-    clean = run.clean
-    customers = read_table(spark, root, "bank_customers")
-    clean_day = clean.filter(on_day("transaction_timestamp", day))
-    fr.rate_monitors(clean_day, fr.build_alerts(clean_day, customers), fr.build_velocity_scores(clean, day)) \
-        .write.mode("overwrite").parquet(os.path.join(out, "rate_monitors"))
+    # The models see payments up to as_of only; the monitors cover the whole day against all history.
+    fr.run_rate_monitors(spark, root, day).write.mode("overwrite").parquet(os.path.join(out, "rate_monitors"))
     sinks.write_snapshot(pay.advance_pending(read_table(spark, root, "payment_events"), now, 5), out,
                          "payment_queue_next")
     return scores.select(*blend_risk(run.predictions(model_version), pt.logistic_scores(run.scaled, run.labels),

@@ -4,12 +4,14 @@ rest: the area under the ROC curve of each fraud score is at least 0.6."""
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from ledgerwatch.plans import pattern, scoring
+from ledgerwatch.plans import fraud, pattern, scoring
+from tests.conftest import normalized
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +49,10 @@ def test_risk_blend_follows_its_formula(run):
         c = r.component_scores
         expected = 0.5 * c["ensemble"] + 0.3 * c["gradient_boosting"] + 0.2 * c["logistic_regression"]
         assert abs(r.final_risk_score - expected) < 1e-9
+
+
+def test_scoring_job_monitors_the_whole_day(spark, data_dir):
+    out, root = tempfile.mkdtemp(prefix="scoring-"), f"{data_dir}/sf0.001"
+    scoring.scoring_job(spark, root, out=out)
+    want = normalized(fraud.run_rate_monitors(spark, root, scoring.DEFAULT_DAY).collect())
+    assert want and normalized(spark.read.parquet(f"{out}/rate_monitors").collect()) == want
