@@ -67,10 +67,11 @@ def shingle_sets(texts: pa.Array, spans: C.Spans) -> tuple[np.ndarray, np.ndarra
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """``id, n_shingles, set_a, set_b, tokens, signature`` of each row of ``id, text``.
+    """``id, text_hash, n_shingles, set_a, set_b, tokens, signature`` of each row of ``id, text``.
 
-    ``set_a`` and ``set_b`` identify the set; ``tokens`` and ``signature`` hold minwise
-    values of four and two bytes and are null for an empty set.
+    ``text_hash`` tells apart rows that repeat an id; ``set_a`` and ``set_b`` identify the
+    set; ``tokens`` and ``signature`` hold minwise values of four and two bytes and are
+    null for an empty set.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans, factors = C.Spans(), _factors(COORDINATES, 6)
@@ -91,12 +92,12 @@ def describe(docs: DataFrame) -> DataFrame:
                 packed = [pa.array([row.tobytes() if n else None for row, n in zip(rows, sizes)], pa.binary())
                           for rows in (low[:, :BRANCHING], low.astype(np.uint16))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(sizes), pa.array(marks[0].view(np.int64)),
+                    [batch.column(0).slice(a, b - a), batch.column(2).slice(a, b - a), pa.array(sizes), pa.array(marks[0].view(np.int64)),
                      pa.array(marks[1].view(np.int64)), *packed],
-                    names=["id", "n_shingles", "set_a", "set_b", "tokens", "signature"])
+                    names=["id", "text_hash", "n_shingles", "set_a", "set_b", "tokens", "signature"])
 
-    return docs.select("id", "text").mapInArrow(
-        run, "id long, n_shingles long, set_a long, set_b long, tokens binary, signature binary")
+    return docs.select("id", "text", F.xxhash64("text")).mapInArrow(
+        run, "id long, text_hash long, n_shingles long, set_a long, set_b long, tokens binary, signature binary")
 
 
 def _signatures_alike(bodies: pa.Array):
@@ -169,6 +170,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     one document for linking and are all returned. A row with a null id links with
     nothing, has a null component and is kept. No rows give no rows.
     """
+    return _judged(docs, id_col, text_col).drop("text_hash")
+
+
+def _judged(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The columns of ``near_duplicates``, and the ``text_hash`` of each row."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = stored(describe(texts), "shingle_sets")
     same_set = ["n_shingles", "set_a", "set_b"]
@@ -182,17 +188,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .select(*same_set, F.coalesce("label", "id").alias("label")))
     component = F.when(F.col("id").isNotNull(), F.coalesce("label", "id"))
     return (sets.drop("tokens", "signature").join(labelled, same_set, "left")
-            .select(F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"))
+            .select(F.col("id").alias("doc_id"), "text_hash", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without those that a near copy with a smaller id stands for.
 
-    Rows that repeat both id and text stay once.
+    Rows that repeat both id and text stay once. Of rows that repeat an id with different
+    texts, only those go whose own text is the copy.
     """
-    gone = near_duplicates(docs, id_col, text_col).filter("not kept").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(gone, id_col, "left_anti").dropDuplicates([id_col, text_col])
+    gone = _judged(docs, id_col, text_col).filter("not kept").select("doc_id", "text_hash").distinct()
+    copy = (docs[id_col] == gone.doc_id) & (F.xxhash64(docs[text_col]) == gone.text_hash)
+    return docs.join(gone, copy, "left_anti").dropDuplicates([id_col, text_col])
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -63,6 +63,12 @@ def test_odd_rows(spark):
     assert N.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_a_repeated_id_loses_only_the_copied_text(spark):
+    a, b = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    df = spark.createDataFrame([(3, a), (5, a), (5, b), (7, b)], "doc_id long, text string")
+    assert sorted(tuple(r) for r in N.drop_near_duplicates(df).collect()) == [(3, a), (5, b)]
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     """A group far over the limit, and documents that link with just one of its members."""
     monkeypatch.setattr(N, "LEAF", 8)
