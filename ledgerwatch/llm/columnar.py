@@ -44,6 +44,30 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
         start = stop
 
 
+def pieces(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The bytes of all texts in pieces of ``limit`` at most: the number of a piece's first text, its bytes and offsets.
+
+    A longer text comes in several pieces of its own, cut after white space, or between
+    two characters where there is none.
+    """
+    for a, b in slices(texts, limit):
+        data, offsets = utf8(texts.slice(a, b - a))
+        if len(data) <= limit:
+            yield a, data, offsets
+            continue
+        start = 0
+        while start < len(data):
+            stop = min(start + limit, len(data))
+            if stop < len(data):
+                last = data[start:stop]
+                cuts = np.flatnonzero((last == 32) | (last == 10))
+                if not len(cuts):
+                    cuts = np.flatnonzero((last & 0xC0) != 0x80)[1:] - 1
+                stop = start + int(cuts[-1]) + 1
+            yield a, data[start:stop], np.array([0, stop - start])
+            start = stop
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes (the finaliser of MurmurHash3)."""
     h = h ^ (h >> np.uint64(33))
@@ -71,10 +95,9 @@ class Spans:
         return mix((sums[stops] - sums[starts]) * self.inverse[starts] + (stops - starts).astype(np.uint64))
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and stops of all words (runs without ASCII white space), and each text's first word."""
-    inside = (data != 32) & ((data < 9) | (data > 13))
-    cut = np.zeros(len(data) + 1, bool)
+def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and stops of all runs of bytes ``inside`` a text, and each text's first run."""
+    cut = np.zeros(len(inside) + 1, bool)
     cut[offsets] = True
     before = np.concatenate([[False], inside])
     after = np.concatenate([inside, [False]])
@@ -83,6 +106,11 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, stops, np.searchsorted(starts, offsets)
 
 
+def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and stops of all words (runs without ASCII white space), and each text's first word."""
+    return runs((data != 32) & ((data < 9) | (data > 13)), offsets)
+
+
 def lowered(data: np.ndarray) -> np.ndarray:
     """A-Z in lower case; all other bytes as they are."""
     return np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
