@@ -70,7 +70,7 @@ class Vocabulary:
         """The rank of each merged pair; NO_RANK where a pair doesn't merge."""
         if not len(self.keys):
             return np.full(len(left), NO_RANK)
-        key = left << 32 | right
+        key = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.merged[at], NO_RANK)
 
@@ -125,22 +125,23 @@ def merge(pieces: list[bytes], vocabulary: Vocabulary, single: bool = False) ->
     """
     data = np.frombuffer(b"".join(pieces), np.uint8)
     lengths = np.array([len(p) for p in pieces], np.int64)
-    piece = np.repeat(np.arange(len(pieces)), lengths)
+    piece = np.repeat(np.arange(len(pieces), dtype=np.int32), lengths)
     n = len(data)
-    symbol = np.append(vocabulary.bytes[data], -1)
-    after, before = np.arange(1, n + 2), np.arange(-1, n)
+    symbol = np.append(vocabulary.bytes[data], -1).astype(np.int32)
+    after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
     alive, again = np.ones(n + 1, bool), np.zeros(len(pieces), bool)
-    own = np.append(piece, -1)
+    own = np.append(piece, np.int32(-1))
 
     def ranks_at(positions: np.ndarray) -> np.ndarray:
         following = after[positions]
         ranks = vocabulary.rank(symbol[positions], symbol[following])
         return np.where(own[positions] == own[following], ranks, NO_RANK)
 
-    current = np.full(n + 1, NO_RANK)
-    current[:n] = ranks_at(np.arange(n))
+    current = np.full(n + 1, NO_RANK, np.int32)
+    every = np.arange(n, dtype=np.int32)
+    current[:n] = ranks_at(every)
     queue = RankQueue(len(vocabulary.tokens))
-    queue.push(current[:n], np.arange(n))
+    queue.push(current[:n], every)
     while (entry := queue.pop()) is not None:
         rank, at = entry
         at = at[alive[at] & (current[at] == rank)]
@@ -208,46 +209,75 @@ def pre_token_starts(points: np.ndarray, first: np.ndarray, classes: np.ndarray)
     return np.flatnonzero(start)
 
 
+def whole_pre_tokens(texts: pa.Array, limit: int = C.SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Pieces of texts as ``columnar.pieces`` gives them, but cut only where white space follows other characters.
+
+    A pre-token always ends there, so a long text has the same pre-tokens as its pieces.
+    """
+    for a, b in C.slices(texts, limit):
+        data, offsets = C.utf8(texts.slice(a, b - a))
+        if len(data) <= limit:
+            yield a, data, offsets
+            continue
+        start = 0
+        while start < len(data):
+            stop = start + limit
+            while stop < len(data):
+                near = data[stop:stop + limit]
+                cuts = np.flatnonzero((near[:-1] > 32) & (near[:-1] < 127) & ((near[1:] == 32) | (near[1:] == 10)))
+                if len(cuts):
+                    stop += int(cuts[0]) + 1
+                    break
+                stop += limit
+            yield a, data[start:stop], np.array([0, min(stop, len(data)) - start])
+            start = stop
+
+
 class Encoder:
     """Encodes slices of texts; remembers the ids of pre-tokens it has met."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary, self.spans, self.known = vocabulary, C.Spans(), {}
+        self.vocabulary, self.known = vocabulary, {}
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the offset of each text's ids."""
-        data, offsets = C.utf8(texts)
-        if not len(data):
-            return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        lead = np.flatnonzero((data & 0xC0) != 0x80)  # the first byte of each code point
+    def split(self, data: np.ndarray, offsets: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """The distinct pre-tokens, the number of each one in turn, and how many lie before each text."""
+        lead = np.flatnonzero((data & 0xC0) != 0x80).astype(np.int32)  # the first byte of each code point
         points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
         first = np.zeros(len(data) + 1, bool)
         first[offsets[:-1]] = True
         starts = lead[pre_token_starts(points, first[lead], self.vocabulary.classes)]
-        stops = np.append(starts[1:], len(data))
-        hashes, at, which = np.unique(self.spans.hashes(data, starts, stops), return_index=True, return_inverse=True)
+        ends = np.append(starts, len(data)).astype(np.int64)
+        coded = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
+        return coded.dictionary.to_pylist(), coded.indices.to_numpy(), np.searchsorted(starts, offsets)
+
+    def learn(self, pieces: list[bytes]) -> None:
+        """Find the ids of pre-tokens, about ``SLICE_BYTES`` of them at a time."""
+        rest, size = [], 0
+        for i, piece in enumerate(pieces):
+            whole = self.vocabulary.ranks.get(piece)
+            if whole is not None:
+                self.known[piece] = np.array([whole], np.uint32).tobytes()
+            else:
+                rest.append(piece)
+                size += len(piece)
+            if rest and (size >= C.SLICE_BYTES or i == len(pieces) - 1):
+                self.known.update((p, ids.astype(np.uint32).tobytes()) for p, ids in zip(rest, merge(rest, self.vocabulary)))
+                rest, size = [], 0
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the offset of each text's ids."""
+        parts = [(row, *self.split(data, offsets)) for row, data, offsets in whole_pre_tokens(texts) if len(data)]
         if len(self.known) > KEPT:
             self.known.clear()
-        known, names = self.known, hashes.tolist()
-        new = [i for i, h in enumerate(names) if h not in known]
-        raw, ranks = data.tobytes(), self.vocabulary.ranks
-        pieces = [raw[a:b] for a, b in zip(starts[at[new]].tolist(), stops[at[new]].tolist())]
-        rest = []
-        for i, piece in zip(new, pieces):
-            whole = ranks.get(piece)
-            if whole is None:
-                rest.append((names[i], piece))
-            else:
-                known[names[i]] = np.array([whole], np.uint32).tobytes()
-        for (name, _), ids in zip(rest, merge([p for _, p in rest], self.vocabulary)):
-            known[name] = ids.astype(np.uint32).tobytes()
-        parts = [known[h] for h in names]
-        sizes = np.array([len(p) for p in parts], np.int64) // 4
-        table = np.frombuffer(b"".join(parts), np.uint32)
-        begins = np.cumsum(sizes) - sizes
-        ids = table[C.ranges(begins[which], sizes[which])]
-        ends = np.append(0, np.cumsum(sizes[which]))
-        return ids, ends[np.searchsorted(starts, offsets)]
+        self.learn(list({name for _, names, _, _ in parts for name in names if name not in self.known}))
+        out, counts = [np.zeros(0, np.uint32)], np.zeros(len(texts) + 1, np.int64)
+        for row, names, which, before in parts:
+            found = [self.known[name] for name in names]
+            sizes = np.array([len(f) for f in found], np.int64) // 4
+            ids = np.frombuffer(b"".join(found), np.uint32)
+            out.append(ids[C.ranges((np.cumsum(sizes) - sizes)[which], sizes[which])])
+            counts[row + 1:row + len(before)] += np.diff(np.append(0, np.cumsum(sizes[which]))[before])
+        return np.concatenate(out), np.cumsum(counts)
 
 
 def encode(docs: DataFrame, text_col: str, rank_file: str, id_col: str = "doc_id") -> DataFrame:
@@ -274,7 +304,8 @@ def encode(docs: DataFrame, text_col: str, rank_file: str, id_col: str = "doc_id
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
-    """``encoded`` with the bytes its ``ids`` stand for in the column ``decoded``."""
+    """``encoded`` with the bytes its ``ids`` stand for in the column ``decoded``, which replaces one of that name."""
+    encoded = encoded.drop("decoded")
     tokens = Vocabulary(read_ranks(rank_file)).tokens
     lengths = np.array([len(t) for t in tokens], np.int64)
     shared = encoded.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(tokens), np.uint8), lengths))

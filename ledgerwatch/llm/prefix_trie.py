@@ -66,6 +66,7 @@ def _tops(up: np.ndarray) -> np.ndarray:
 
 def _split(rows: DataFrame, steps: DataFrame, values: list[str]) -> DataFrame:
     """Split each piece of ``rows`` at its centroid, which is marked by ``below`` = 0."""
+    rows = rows.join(rows.groupBy("piece").agg(F.max("below").alias("whole")), "piece")
     path = 2 * F.col("below") > F.col("whole")
     lowest = rows.filter(path).groupBy("piece").agg(F.max_by(F.struct("node", "depth", "below"), "depth").alias("centre"))
     rows = rows.join(lowest, "piece")
@@ -95,19 +96,16 @@ def rollup(nodes: DataFrame, steps: DataFrame, values: list[str], piece: int = P
     rows = nodes.select(F.lit(-1).cast("long").alias("piece"), "node", "parent", "conv_id", "depth", "below", *values,
                         *[F.lit(0).cast("long").alias(f"sum_{v}") for v in values])
     out = ["node", *[f"sum_{v}" for v in values]]
-    ended = []
-    while True:
-        sizes = rows.groupBy("piece").agg(F.count("*").alias("n"), F.max("below").alias("whole"))
-        sized = rows.join(sizes, "piece")
-        ended.append(sized.filter(F.col("n") <= piece).drop("n", "whole"))
-        if sizes.filter(F.col("n") > piece).isEmpty():
-            break
-        rows = stored(_split(sized.filter(F.col("n") > piece).drop("n"), steps, values), "trie_pieces")
-        ended.append(rows.filter("below = 0"))
-        rows = rows.filter("below > 0")
-    small = ended[0]
-    for more in ended[1:]:
-        small = small.unionByName(more)
+    small = rows
+    if nodes.count() > piece:
+        large, small = stored(rows, "trie_pieces"), rows.limit(0)
+        while not large.isEmpty():
+            split = stored(_split(large, steps, values), "trie_pieces")
+            sizes = split.filter("below > 0").groupBy("piece").agg(F.count("*").alias("n"))
+            split = split.join(sizes, "piece", "left")
+            more = (F.col("below") > 0) & (F.col("n") > piece)
+            small = small.unionByName(split.filter(~more).drop("n"))
+            large = stored(split.filter(more).drop("n"), "trie_pieces")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):

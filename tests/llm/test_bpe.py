@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -55,6 +56,28 @@ def test_made_up_texts(spark, rank_file, library):
     assert (row.n_tokens, row.ids_sha256, row.decoded_sha256) == (0, *[hashlib.sha256(b"").hexdigest()] * 2)
 
 
+def test_long_texts_in_pieces(rank_file, library, monkeypatch):
+    """Cut after every few bytes, texts have the same tokens; so has one of many megabytes."""
+    rng = random.Random(5)
+    parts = ["'", "'s", " ", "  ", "\n", "\t", "a", "we", "é", "7", "!", " ", "日本", "x "]
+    encoder = bpe.Encoder(bpe.Vocabulary(bpe.read_ranks(rank_file)))
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 60))) for _ in range(500)] + ["we're  here. " * 900_000]
+    for text, limit in zip(texts, [3] * 500 + [1 << 20]):
+        pieces = [data.tobytes() for _, data, _ in bpe.whole_pre_tokens(pa.array([text], pa.large_string()), limit)]
+        assert b"".join(pieces).decode() == text
+        assert [i for p in pieces for i in library.encode_ordinary(p.decode())] == library.encode_ordinary(text)
+    ids, offsets = encoder.encode(pa.array(["a b", texts[-1], "", "c"], pa.large_string()))
+    assert offsets.tolist()[-1] == len(ids) and ids[offsets[1]:offsets[2]].tolist() == library.encode_ordinary(texts[-1])
+
+
+def test_strings_whose_polynomial_hashes_collide(rank_file, library):
+    """Thue-Morse strings have equal hashes under every polynomial modulo a power of two."""
+    morse = [bin(i).count("1") % 2 for i in range(2048)]
+    texts = ["".join("ab"[m ^ flip] for m in morse) for flip in (0, 1)]
+    ids, offsets = bpe.Encoder(bpe.Vocabulary(bpe.read_ranks(rank_file))).encode(pa.array(texts, pa.large_string()))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [library.encode_ordinary(t) for t in texts]
+
+
 def test_lower_rank_appears_after_a_merge():
     """A vocabulary whose merges are not in order of training, so merging a whole rank at once would differ."""
     ranks = {bytes([b]): b for b in range(256)} | {b"abab": 300, b"aba": 301, b"ab": 302, b"ba": 303}
