@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.columns import (
-    as_date, clean_upper, date_lit, on_day, pct, split_list, tier, ts_lit,
+    as_date, clean_upper, date_lit, in_days, on_day, pct, split_list, tier,
 )
 from ledgerwatch.operators.frames import frame, trailing_frame
 from ledgerwatch.plans import payments as pay
@@ -37,33 +37,32 @@ def input_profile(payments: DataFrame, customers: DataFrame, day) -> DataFrame:
 
 
 def rule_alerts(clean: DataFrame, day, threshold: float = THRESHOLD,
-                min_count: int = STRUCTURING_MIN_COUNT, window_us: int = DAY_US) -> DataFrame:
+                min_count: int = STRUCTURING_MIN_COUNT, window_us: int = DAY_US, last=None) -> DataFrame:
     """THRESHOLD (amount >= threshold) and STRUCTURING (a smaller amount whose
     trailing 24 hours of smaller amounts, itself included, count >= min_count and
-    total >= threshold) for payments on ``day``."""
+    total >= threshold) for payments on the days from ``day`` to ``last``."""
     d = as_date(day)
+    days = in_days("transaction_timestamp", d, last or d)
     cols = ["transaction_id", "customer_id", "transaction_amount", "transaction_timestamp"]
-    big = (clean.filter(on_day("transaction_timestamp", d) & (F.col("transaction_amount") >= threshold))
+    big = (clean.filter(days & (F.col("transaction_amount") >= threshold))
            .select(*cols).withColumn("alert_type", F.lit("THRESHOLD")))
     small = clean.filter((F.col("transaction_amount") < threshold)
-                         & (F.col("transaction_timestamp") >= ts_lit(d - dt.timedelta(days=1)))
-                         & (F.col("transaction_timestamp") < ts_lit(d + dt.timedelta(days=1)))).select(*cols)
+                         & in_days("transaction_timestamp", d - dt.timedelta(days=1), last or d)).select(*cols)
     framed = trailing_frame(small, "customer_id", "transaction_timestamp", window_us, {
         "n24": lambda w: F.count(F.lit(1)).over(frame(w, window_us)),
         "s24": lambda w: F.sum("transaction_amount").over(frame(w, window_us)),
     })
-    structuring = (framed.filter(on_day("transaction_timestamp", d)
-                                 & (F.col("n24") >= min_count) & (F.col("s24") >= threshold))
+    structuring = (framed.filter(days & (F.col("n24") >= min_count) & (F.col("s24") >= threshold))
                    .select(*cols).withColumn("alert_type", F.lit("STRUCTURING")))
     return big.unionByName(structuring).select(
         "transaction_id", "customer_id", "alert_type", "transaction_amount", "transaction_timestamp")
 
 
-def transaction_patterns(clean: DataFrame, day) -> DataFrame:
+def transaction_patterns(clean: DataFrame, day, last=None) -> DataFrame:
     """FAN_OUT (>= 5 counterparties), MULTI_ORIGIN (>= 3 origins), ROUND_AMOUNTS
-    (at least half are multiples of 100), else NORMAL, per customer of the day."""
-    per = (clean.filter(on_day("transaction_timestamp", day))
-           .groupBy("customer_id")
+    (at least half are multiples of 100), else NORMAL, per customer and ``process_date``."""
+    per = (clean.filter(in_days("transaction_timestamp", day, last or day))
+           .groupBy("customer_id", F.to_date("transaction_timestamp").alias("process_date"))
            .agg(F.count(F.lit(1)).alias("payments"),
                 F.count_distinct("counterparty_id").alias("counterparties"),
                 F.count_distinct(clean_upper("geographic_origin")).alias("origins"),
@@ -73,23 +72,24 @@ def transaction_patterns(clean: DataFrame, day) -> DataFrame:
                .when(F.col("round_payments") * 2 >= F.col("payments"), "ROUND_AMOUNTS")
                .otherwise("NORMAL"))
     return per.select("customer_id", pattern.alias("transaction_pattern"), "payments",
-                      "counterparties", "origins", "round_payments")
+                      "counterparties", "origins", "round_payments", "process_date")
 
 
-def daily_alerts(alerts: DataFrame, patterns: DataFrame, clean: DataFrame, day) -> DataFrame:
-    """The daily alert table: one row per customer and alert type."""
-    d = as_date(day)
-    indicators = (clean.filter(on_day("transaction_timestamp", d))
-                  .groupBy("customer_id")
+def daily_alerts(alerts: DataFrame, patterns: DataFrame, clean: DataFrame, day, last=None) -> DataFrame:
+    """The daily alert table: one row per customer, alert type and day from ``day`` to ``last``."""
+    keys = ["customer_id", "process_date"]
+    on = F.to_date("transaction_timestamp").alias("process_date")
+    indicators = (clean.filter(in_days("transaction_timestamp", day, last or day))
+                  .groupBy("customer_id", on)
                   .agg(F.max(F.size(split_list("risk_indicators")) > 0).alias("has_indicator")))
-    per_type = (alerts.groupBy("customer_id", "alert_type")
+    per_type = (alerts.groupBy("customer_id", on, "alert_type")
                 .agg(F.max("transaction_amount").alias("transaction_amount")))
-    per_customer = (alerts.groupBy("customer_id")
+    per_customer = (alerts.groupBy("customer_id", on)
                     .agg(F.max(F.col("alert_type") == "THRESHOLD").alias("has_threshold"),
                          F.max(F.col("alert_type") == "STRUCTURING").alias("has_structuring")))
-    scored = (per_type.join(per_customer, "customer_id")
-              .join(patterns.select("customer_id", "transaction_pattern"), "customer_id", "left")
-              .join(indicators, "customer_id", "left"))
+    scored = (per_type.join(per_customer, keys)
+              .join(patterns.select(*keys, "transaction_pattern"), keys, "left")
+              .join(indicators, keys, "left"))
     risk = F.least(F.lit(100.0),
                    F.when(F.col("has_threshold"), 40).otherwise(0)
                    + F.when(F.col("has_structuring"), 50).otherwise(0)
@@ -102,9 +102,9 @@ def daily_alerts(alerts: DataFrame, patterns: DataFrame, clean: DataFrame, day)
                     F.lit("OPEN").alias("investigation_status"),
                     ((F.col("alert_type") == "THRESHOLD") | (F.col("alert_severity") == "HIGH"))
                     .alias("regulatory_reportable"),
-                    date_lit(d).alias("alert_date"),
+                    F.col("process_date").alias("alert_date"),
                     F.col("transaction_amount").cast("decimal(15,2)").alias("transaction_amount"),
-                    date_lit(d).alias("process_date")))
+                    "process_date"))
 
 
 def run_metrics(daily: DataFrame, day) -> DataFrame:
@@ -159,11 +159,11 @@ def run_rule_alerts(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFram
 
 
 def run_transaction_patterns(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
-    return transaction_patterns(_day_inputs(spark, root, day), day)
+    return transaction_patterns(_day_inputs(spark, root, day), day).drop("process_date")
 
 
-def build_daily_alerts(clean: DataFrame, day) -> DataFrame:
-    return daily_alerts(rule_alerts(clean, day), transaction_patterns(clean, day), clean, day)
+def build_daily_alerts(clean: DataFrame, day, last=None) -> DataFrame:
+    return daily_alerts(rule_alerts(clean, day, last=last), transaction_patterns(clean, day, last), clean, day, last)
 
 
 def run_daily_alerts(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:

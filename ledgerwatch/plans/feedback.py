@@ -10,11 +10,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.columns import as_date, date_lit, on_day, pct, ts_lit
+from ledgerwatch.functions.columns import as_date, date_lit, on_day, pct, seconds_between, ts_lit
 from ledgerwatch.functions.text import (
     SQL_WEIGHTS, THEMES, labels_present, sentiment_category, sentiment_score, sql_labels, word_tokens,
 )
 from ledgerwatch.operators.quality import null_check, with_reasons
+from ledgerwatch.plans import interaction as ix
 from ledgerwatch.session import run_folder
 from ledgerwatch.sources import sinks
 from ledgerwatch.sources.tables import read_table
@@ -262,6 +263,37 @@ def aggregation_job(spark: SparkSession, root: str, run_date=None, out: str | No
     return today.select(*feedback_summary(responses, surveys, customers, d).columns)
 
 
+def latest_before(rows: DataFrame, events: DataFrame, key: str, at: str, event_at: str, columns: list[str]) -> DataFrame:
+    """``rows`` with ``event``: the greatest ``(event_at, *columns)`` of the same ``key`` that is not after ``at``; null if there is none.
+
+    Times are compared within (key, day) only. What earlier days hold is one row for each day
+    of a key, so a key with very many events is spread over its days."""
+    event = F.struct(event_at, *columns)
+    found = events.select(key, F.to_date(event_at).alias("_day"), F.col(event_at).alias("_at"), event.alias("event"))
+    asked = rows.select(key, F.to_date(at).alias("_day"), F.col(at).alias("_at"), F.struct(*rows.columns).alias("row"))
+    days = found.groupBy(key, "_day").agg(F.max("event").alias("last")).join(asked.select(key, "_day").distinct(), [key, "_day"], "full")
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(key, "_day", F.max("last").over(earlier).alias("earlier"))
+    today = Window.partitionBy(key, "_day").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    both = asked.unionByName(found, allowMissingColumns=True).withColumn("today", F.max("event").over(today)).filter("row is not null")
+    return both.join(days, [key, "_day"], "left").select("row.*", F.coalesce("today", "earlier").alias("event"))
+
+
+def contact_context(responses: DataFrame, clean_events: DataFrame) -> DataFrame:
+    """Each valid response (its latest version) with the customer's last contact before it."""
+    best = F.min_by(F.struct("customer_id", "survey_id", "submission_date", "response_value"), F.struct(
+        -F.unix_micros(F.col("submission_date").cast("timestamp")), -F.coalesce("response_value", F.lit(0)), "customer_id", "survey_id"))
+    current = response_checks(responses).filter("is_valid").groupBy("response_id").agg(best.alias("r")).select("response_id", "r.*")
+    given = ["channel", "interaction_type", "resolution_status", "agent_id"]
+    rows = latest_before(current, clean_events, "customer_id", "submission_date", "event_time", ["sequence_number", "event_id", *given])
+    return rows.select(*current.columns[:4], "response_value", *[f"event.{c}" for c in ("event_id", *given)],
+                       (seconds_between(F.col("submission_date"), F.col("event.event_time")) / 3600.0).alias("hours_since_contact"))
+
+
+def run_contact_context(spark: SparkSession, root: str) -> DataFrame:
+    return contact_context(read_table(spark, root, "survey_responses"), ix.load_clean(spark, root))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB), D = 2024-03-30
 
 INPUT_CHECKS_SQL = """
@@ -377,3 +409,12 @@ SELECT DATE '2024-03-30' AS metric_date, responses AS total_responses, responden
   avg_nps AS nps_score, avg_satisfaction, response_rate,
   round(100.0 * negative_responses / nullif(responses, 0), 2) AS negative_feedback_pct, top_issues
 FROM i, m, t"""
+
+CONTACT_CONTEXT_SQL = f"""WITH {ix.CLEAN_EVENTS_CTE},
+r AS (SELECT s.* FROM survey_responses s WHERE customer_id IS NOT NULL AND survey_id IS NOT NULL AND coalesce(response_value BETWEEN 1 AND 10, true)
+        AND coalesce(length(response_text) <= 2000, true)
+      QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY submission_date DESC, response_value DESC NULLS LAST, customer_id, survey_id) = 1)
+SELECT r.response_id, r.customer_id, r.survey_id, r.submission_date, r.response_value, e.event_id, e.channel, e.interaction_type, e.resolution_status, e.agent_id,
+  (epoch_us(r.submission_date) - epoch_us(e.event_time)) / 3600e6 AS hours_since_contact
+FROM r LEFT JOIN clean e ON e.customer_id = r.customer_id AND e.event_time <= r.submission_date
+QUALIFY row_number() OVER (PARTITION BY r.response_id ORDER BY e.event_time DESC, e.sequence_number DESC, e.event_id DESC) = 1"""

@@ -129,8 +129,8 @@ def velocity_windows(clean: DataFrame, sizes=None) -> DataFrame:
             .withColumn("time_window_minutes", F.col("time_window_minutes").cast("int")))
 
 
-def velocity_scores(windows: DataFrame, baselines: DataFrame, day) -> DataFrame:
-    """Score each window against the customer's baseline scaled to the window."""
+def velocity_scores(windows: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Score each window, under its own date, against the customer's baseline scaled to the window."""
     expected = F.coalesce(F.col("avg_daily_transactions"), F.lit(0)) * F.col("time_window_minutes") / F.lit(1440.0)
     ratio = F.col("transaction_count") / F.greatest(F.lit(1.0), expected)
     score = F.greatest(F.lit(0.0), F.lit(1.0) - F.lit(1.0) / F.col("r"))
@@ -139,7 +139,7 @@ def velocity_scores(windows: DataFrame, baselines: DataFrame, day) -> DataFrame:
             .withColumn("r", ratio)
             .withColumn("velocity_score", score)
             .select("customer_id", "time_window_minutes", "window_start",
-                    date_lit(day).alias("analysis_date"),
+                    F.to_date("window_start").alias("analysis_date"),
                     "transaction_count", "total_amount", "unique_merchants", "velocity_score",
                     tier(F.col("velocity_score"), SCORE_BANDS, "NONE").alias("velocity_risk_level"),
                     (F.col("r") - 1.0).alias("baseline_deviation"),
@@ -218,7 +218,7 @@ def run_velocity_windows(spark: SparkSession, root: str, day=DEFAULT_DAY) -> Dat
 def build_velocity_scores(clean: DataFrame, day, clean_day: DataFrame | None = None) -> DataFrame:
     """Scores of the day's windows; ``clean`` must cover the history before the day."""
     day_rows = clean_day if clean_day is not None else clean.filter(on_day("transaction_timestamp", day))
-    return velocity_scores(velocity_windows(day_rows), velocity_baselines(clean, day), day)
+    return velocity_scores(velocity_windows(day_rows), velocity_baselines(clean, day))
 
 
 def run_velocity_scores(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
@@ -238,6 +238,27 @@ def run_rate_monitors(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFr
     return rate_monitors(clean_day, build_alerts(clean_day, customers), scores)
 
 
+def rule_performance(hits: DataFrame, rules=None) -> DataFrame:
+    """How each rule, and any of them, does against confirmed fraud. ``hits`` are the rows of ``rule_hits``.
+
+    All counts come from one pass. A payment's outcome is known if its chargeback flag is set either way."""
+    names = [name for name, _, _ in rules or default_rules()]
+    known, fraud, only = F.col("chargeback_flag").isNotNull(), F.coalesce(F.col("chargeback_flag"), F.lit(False)), F.size("triggered_rules") == 1
+    counts = []
+    for i, name in enumerate([*names, "ANY"]):
+        hit = F.array_contains("triggered_rules", name) if name != "ANY" else F.size("triggered_rules") > 0
+        amount = F.coalesce(F.sum(F.when(hit & fraud, F.col("transaction_amount"))), F.lit(0)).cast("decimal(25,2)")
+        counts.append(F.struct(F.lit(name).alias("rule"), F.count_if(hit).alias("hits"), F.count_if(hit & known).alias("known_hits"),
+                               F.count_if(hit & fraud).alias("fraud_hits"), F.count_if(hit & fraud & only).alias("sole_frauds"), amount.alias("fraud_amount")))
+    rows = hits.agg(F.array(*counts).alias("r"), F.count_if(fraud).alias("frauds")).select("frauds", F.inline("r"))
+    return rows.select("rule", "hits", "known_hits", "fraud_hits", F.try_divide("fraud_hits", "known_hits").alias("precision"),
+                       F.try_divide("fraud_hits", "frauds").alias("recall"), "sole_frauds", "fraud_amount")
+
+
+def run_rule_performance(spark: SparkSession, root: str) -> DataFrame:
+    return rule_performance(rule_hits(pay.load_clean(spark, root), read_table(spark, root, "bank_customers")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB), D = 2024-03-31
 
 _RISKY = ", ".join(f"'{c}'" for c in RISKY_CATEGORIES)
@@ -301,7 +322,7 @@ windows AS (
   WHERE transaction_timestamp >= TIMESTAMP '2024-03-31' AND transaction_timestamp < TIMESTAMP '2024-04-01'
   GROUP BY ALL),
 scores AS (
-  SELECT w.*, DATE '2024-03-31' AS analysis_date,
+  SELECT w.*, CAST(w.window_start AS DATE) AS analysis_date,
     w.transaction_count / greatest(1.0, coalesce(b.avg_daily_transactions, 0) * w.time_window_minutes / 1440.0) AS r
   FROM windows w LEFT JOIN baselines b USING (customer_id)),
 scored AS (
@@ -339,3 +360,13 @@ SELECT h.window_start, h.payments, h.high / h.payments AS fraud_rate, v.b / null
   h.max_delay_seconds, h.high / h.payments > 0.05 AS fraud_rate_breach,
   coalesce(v.b / nullif(v.n, 0) > 0.02, false) AS velocity_rate_breach, h.max_delay_seconds > 300 AS delay_breach
 FROM h LEFT JOIN v USING (window_start)"""
+
+RULE_PERFORMANCE_SQL = f"""WITH h AS ({RULE_HITS_SQL}), {pay.CLEAN_PAYMENTS_CTE},
+x AS (SELECT h.triggered_rules AS t, c.chargeback_flag AS f, c.transaction_amount AS a FROM clean c LEFT JOIN h USING (transaction_id)),
+n AS (SELECT unnest(['HIGH_AMOUNT', 'RISKY_MERCHANT', 'FOREIGN_LOCATION', 'NIGHT_TIME', 'ANY']) AS rule),
+y AS (SELECT rule, f, a, len(t) AS k, coalesce(CASE WHEN rule = 'ANY' THEN len(t) > 0 ELSE list_contains(t, rule) END, false) AS hit FROM n, x)
+SELECT n.rule, count(*) FILTER (WHERE hit) AS hits, count(*) FILTER (WHERE hit AND f IS NOT NULL) AS known_hits, count(*) FILTER (WHERE hit AND f) AS fraud_hits,
+  count(*) FILTER (WHERE hit AND f) / nullif(count(*) FILTER (WHERE hit AND f IS NOT NULL), 0) AS precision,
+  count(*) FILTER (WHERE hit AND f) / nullif(count(*) FILTER (WHERE f), 0) AS recall, count(*) FILTER (WHERE hit AND f AND k = 1) AS sole_frauds,
+  CAST(coalesce(sum(a) FILTER (WHERE hit AND f), 0) AS DECIMAL(25,2)) AS fraud_amount
+FROM n LEFT JOIN y ON y.rule = n.rule GROUP BY n.rule"""

@@ -216,7 +216,9 @@ def verification_job(spark: SparkSession, root: str, run_date=DEFAULT_DAY, scree
     sinks.append_new(spark, alerts(status, d), os.path.join(out, "kyc_alerts"), ["customer_id", "alert_date"])
     sinks.append_new(spark, overdue_notifications(status, d), os.path.join(out, "regulatory_notifications"),
                      ["notification_type", "customer_id", "issue_date"])
-    sinks.write_snapshot(risk_rating_update(customers, status, d), out, "customer_risk_rating")
+    rated = sinks.update_from(customers, risk_rating_update(customers, status, d), ["customer_id"],
+                              {c: F.col(f"src_{c}") for c in ("risk_rating", "last_kyc_update")})
+    sinks.write_snapshot(rated, out, "bank_customers")
     sinks.upsert_table(spark, dashboard(metrics, d), os.path.join(out, "kyc_dashboard"), ["metric_date"])
     return status.select(*kyc_status(current, customers, screening, d).columns)
 

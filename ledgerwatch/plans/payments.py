@@ -9,15 +9,17 @@ id, the latest delivery.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.columns import (
-    as_datetime, clean_upper, epoch_micros, seconds_between, ts_lit,
+    as_datetime, clean_upper, date_lit, epoch_micros, seconds_between, ts_lit,
 )
 from ledgerwatch.operators.quality import failure_counts, null_check, with_reasons
-from ledgerwatch.sources.tables import read_table
+from ledgerwatch.session import use_utc
+from ledgerwatch.sources.tables import file_status, read_table
 
 # Active ISO 4217 alphabetic currency codes (national currencies and the
 # regional XAF, XCD, XCG, XOF, XPF). Fund, metal and test codes such as XXX
@@ -144,12 +146,23 @@ def advance_pending(queue: DataFrame, now, lag_minutes: float = 5,
 
 # ---------------------------------------------------------------- queries
 
+STORE = "clean_payments"  # the stored table of clean payments, if the payment store keeps one next to the raw tables
 DEFAULT_NOW = dt.datetime(2024, 4, 1)
 QUEUE_NOW = dt.datetime(2024, 3, 31, 18, 0)
 
 
 def load_clean(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    """Clean payments of the raw table; all of them, or those in [start, end)."""
+    """Clean payments: all of them, or those in [start, end).
+
+    With a stored table of clean payments only its partitions of these days are read; else the raw table is cleaned."""
+    if file_status(spark, os.path.join(root, STORE)) is not None:
+        use_utc(spark)
+        clean = spark.read.parquet(os.path.join(root, STORE))
+        if start is not None:
+            clean = clean.filter((F.col("payment_date") >= date_lit(start)) & (F.col("transaction_timestamp") >= ts_lit(start)))
+        if end is not None:
+            clean = clean.filter((F.col("payment_date") <= date_lit(end)) & (F.col("transaction_timestamp") < ts_lit(end)))
+        return clean.select(*CLEAN_COLUMNS)
     raw = read_table(spark, root, "payment_events")
     if start is None:
         clean = clean_payments(raw)

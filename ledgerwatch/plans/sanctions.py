@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.columns import as_date, date_lit, pct, tier
@@ -172,13 +172,17 @@ def name_matches(customers: DataFrame, snapshot: DataFrame, threshold: float = M
 
 # ---------------------------------------------------------------- daily table
 
+def auto_cleared() -> Column:
+    """A match with a score below the escalation score whose customer and list entry are of different kinds."""
+    fits = (((F.col("entity_type") == "INDIVIDUAL") & (F.col("list_entity_type") == "INDIVIDUAL"))
+            | ((F.col("entity_type") == "ORGANIZATION") & (F.col("list_entity_type") == "ENTITY")))
+    return (F.col("match_score") < ESCALATION_SCORE) & ~F.coalesce(fits, F.lit(False))
+
+
 def screening(customers: DataFrame, matches: DataFrame, day) -> DataFrame:
     """One row per customer: matches, auto-cleared ones, best score and flags."""
     d = as_date(day)
-    fits = (((F.col("entity_type") == "INDIVIDUAL") & (F.col("list_entity_type") == "INDIVIDUAL"))
-            | ((F.col("entity_type") == "ORGANIZATION") & (F.col("list_entity_type") == "ENTITY")))
-    m = (matches.join(customers.select("customer_id", "entity_type"), "customer_id")
-         .withColumn("cleared", (F.col("match_score") < ESCALATION_SCORE) & ~F.coalesce(fits, F.lit(False))))
+    m = matches.join(customers.select("customer_id", "entity_type"), "customer_id").withColumn("cleared", auto_cleared())
     per = (m.groupBy("customer_id")
            .agg(F.count(F.lit(1)).alias("total_matches"),
                 F.count_if("cleared").alias("auto_cleared_matches"),
@@ -316,7 +320,8 @@ def screening_job(spark: SparkSession, root: str, run_date=DEFAULT_DAY, out: str
     alerts_path = os.path.join(out, "sanctions_alerts")
     sinks.append_new(spark, alerts(day_rows, d), alerts_path, ["customer_id", "alert_date"])
     fp = false_positive_rate(spark.read.parquet(alerts_path), d)
-    sinks.write_snapshot(status_update(customers, history, d), out, "customer_sanction_status")
+    status = sinks.update_from(customers, status_update(customers, history, d), ["customer_id"], {"sanction_status": F.col("src_sanction_status")})
+    sinks.write_snapshot(status, out, "bank_customers")
     sinks.upsert_table(spark, dashboard(metrics, fp, d), os.path.join(out, "sanctions_dashboard"), ["metric_date"])
     return day_rows.select(*screening(customers, name_matches(customers, snapshot), d).columns)
 

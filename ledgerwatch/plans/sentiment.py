@@ -277,6 +277,26 @@ def analysis_job(spark: SparkSession, root: str, run_date=None, out: str | None
     return today.select(*daily_sentiment(score_texts(messages), d).columns)
 
 
+def mention_sentiment(mentions: DataFrame) -> DataFrame:
+    """Mentions, mean score and share of negative ones per day, platform and topic (``NONE`` if a mention has no topic)."""
+    rows = mentions.withColumn("tokens", word_tokens(F.col("content"))).withColumn("score", sentiment_score(F.col("tokens")))
+    topics = labels_present(F.col("tokens"), THEMES)
+    rows = rows.select(F.to_date("post_timestamp").alias("mention_date"), "platform", "score", sentiment_category(F.col("score")).alias("category"),
+                       F.explode(F.when(F.size(topics) > 0, topics).otherwise(F.array(F.lit("NONE")))).alias("topic"))
+    return (rows.groupBy("mention_date", "platform", "topic")
+            .agg(F.count("*").alias("mentions"), F.avg("score").alias("avg_score"), F.count_if(F.col("category") == "NEGATIVE").alias("negative_mentions"))
+            .withColumn("negative_pct", F.round(F.lit(100.0) * F.col("negative_mentions") / F.col("mentions"), 2)))
+
+
+def run_mention_sentiment(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Sentiment of all mentions; those that are empty or too long go to ``quarantine`` below ``out``."""
+    out = out or run_folder(spark, "mention_sentiment")
+    mentions = spark.read.parquet(sinks.write_snapshot(social_mentions(read_table(spark, root, "feed_payloads")), out, "mentions"))
+    fits = F.coalesce(F.char_length("content").between(1, MAX_MESSAGE), F.lit(False))
+    sinks.write_snapshot(mentions.filter(~fits), out, "quarantine")
+    return mention_sentiment(mentions.filter(fits))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 SCORES_SQL = f"""
@@ -393,3 +413,11 @@ FROM (SELECT count(*) AS n FROM customer_messages WHERE sent_at >= TIMESTAMP '20
 DASHBOARD_SQL = f"""WITH i AS ({INPUT_PROFILE_SQL}), r AS ({RUN_METRICS_SQL})
 SELECT DATE '2024-03-30' AS metric_date, communications, mentions, total, total_rows, negative, positive, flagged,
   mean_score, negative_pct, positive_pct FROM i, r"""
+
+MENTION_SENTIMENT_SQL = f"""WITH m AS (SELECT *, regexp_extract_all(lower(content), '[a-z]+') AS tokens FROM ({MENTIONS_SQL})
+  WHERE length(content) BETWEEN 1 AND {MAX_MESSAGE}),
+w AS (SELECT *, {SQL_WEIGHTS} AS weights, {sql_labels(THEMES)} AS topics FROM m),
+s AS (SELECT CAST(post_timestamp AS DATE) AS mention_date, platform, CASE WHEN len(weights) > 0 THEN list_sum(weights) / len(weights) ELSE 0.0 END AS score,
+        unnest(CASE WHEN len(topics) > 0 THEN topics ELSE ['NONE'] END) AS topic FROM w)
+SELECT mention_date, platform, topic, count(*) AS mentions, avg(score) AS avg_score, count(*) FILTER (WHERE score <= -0.05) AS negative_mentions,
+  round(100.0 * count(*) FILTER (WHERE score <= -0.05) / count(*), 2) AS negative_pct FROM s GROUP BY ALL"""

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ledgerwatch.session import run_folder
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -36,6 +38,14 @@ def write_daily(df: DataFrame, path: str, partition_col: str = "process_date",
     With ``days``, exactly these days are replaced, also by nothing: a day without
     rows becomes an empty partition, so its earlier rows go and readers find the columns.
     """
+    spark = df.sparkSession
+    if days is not None and len(days) > 1:  # computed once, however many days there are
+        stage = run_folder(spark, "daily_rows")
+        df.filter(F.col(partition_col).isin(days)).write.parquet(stage)
+        df = spark.read.schema(df.schema).parquet(stage)
+        filled = {r[0] for r in df.select(partition_col).distinct().collect()}
+        days = [day for day in days if day not in filled]
+        write_daily(df, path, partition_col, fmt)
     if days is None:
         (df.hint("rebalance", partition_col).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")

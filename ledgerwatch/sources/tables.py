@@ -103,6 +103,14 @@ SCHEMAS: dict[str, T.StructType] = {
         ("message_id", S), ("customer_id", S), ("channel", S),
         ("message_content", S), ("sent_at", TS),
     ),
+    "alert_reviews": _schema(
+        ("review_id", S), ("alert_source", S), ("customer_id", S), ("alert_type", S),
+        ("alert_date", D), ("entity_name", S), ("list_source", S), ("outcome", S),
+        ("reviewed_at", TS), ("analyst_id", S), ("review_note", S),
+    ),
+    "case_status_changes": _schema(
+        ("change_id", S), ("case_id", S), ("new_status", S), ("changed_at", TS), ("changed_by", S),
+    ),
 }
 
 

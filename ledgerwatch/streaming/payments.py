@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from ledgerwatch.functions.columns import as_date, ts_lit
+from ledgerwatch.functions.columns import ts_lit
 from ledgerwatch.plans import fraud as fr
 from ledgerwatch.plans import payments as pay
 from ledgerwatch.plans import pattern as pt
@@ -162,14 +162,14 @@ def fraud_detection_job(spark: SparkSession, root: str, out: str | None = None,
 # ---------------------------------------------------------------- velocity
 
 VELOCITY_KEYS = ["customer_id", "time_window_minutes", "window_start"]
+VELOCITY_PARTITIONS = ["analysis_date", "velocity_risk_level"]
 
 
-def start_velocity(spark: SparkSession, root: str, out: str, baselines: DataFrame, day,
+def start_velocity(spark: SparkSession, root: str, out: str, baselines: DataFrame,
                    trigger: str | None = None, max_files_per_trigger: int | None = None):
     """Velocity windows on the stream. Each batch's stream-clean rows are kept;
     the windows they touch (late rows included) are recomputed from all kept rows
     and replace the earlier version of those windows."""
-    d = as_date(day)
     baselines = baselines.persist()
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -191,8 +191,8 @@ def start_velocity(spark: SparkSession, root: str, out: str, baselines: DataFram
                 .join(this.select("customer_id").distinct(), "customer_id", "left_semi"))
         touched = fr.velocity_windows(this).select(*VELOCITY_KEYS).distinct()
         windows = fr.velocity_windows(kept).join(touched, VELOCITY_KEYS, "left_semi")
-        fr.velocity_scores(windows, baselines, d).write.mode("overwrite") \
-            .parquet(_batch_path(out, "window_versions", batch_id))
+        (fr.velocity_scores(windows, baselines).hint("rebalance", *VELOCITY_PARTITIONS).write.mode("overwrite")
+         .partitionBy(*VELOCITY_PARTITIONS).parquet(_batch_path(out, "window_versions", batch_id)))
 
     stream = payment_stream(spark, root, max_files_per_trigger=max_files_per_trigger, watermark=VELOCITY_WATERMARK)
     writer = (stream.writeStream.foreachBatch(process)
@@ -204,13 +204,14 @@ def read_velocity(spark: SparkSession, out: str) -> DataFrame:
     """Latest version of every window."""
     versions = spark.read.parquet(os.path.join(out, "window_versions"))
     latest = versions.groupBy(*VELOCITY_KEYS).agg(F.max("batch_id").alias("batch_id"))
-    return versions.join(latest, VELOCITY_KEYS + ["batch_id"]).drop("batch_id")
+    columns = [c for c in versions.columns if c not in (*VELOCITY_KEYS, *VELOCITY_PARTITIONS, "batch_id")]
+    return versions.join(latest, VELOCITY_KEYS + ["batch_id"]).select(*VELOCITY_KEYS, *VELOCITY_PARTITIONS, *columns)
 
 
 def run_stream_velocity(spark: SparkSession, root: str, day=fr.DEFAULT_DAY, out: str | None = None) -> DataFrame:
     out = out or run_folder(spark, "stream_velocity")
     baselines = fr.velocity_baselines(pay.load_clean(spark, root), day)
-    start_velocity(spark, root, out, baselines, day)
+    start_velocity(spark, root, out, baselines)
     return read_velocity(spark, out)
 
 
@@ -306,7 +307,7 @@ def velocity_check_job(spark: SparkSession, root: str, day=fr.DEFAULT_DAY, out:
     correction, lateness routing, expiring counters, run metrics and the queue."""
     out = out or run_folder(spark, "velocity")
     baselines_path = sinks.write_snapshot(fr.velocity_baselines(pay.load_clean(spark, root), day), out, "baselines")
-    start_velocity(spark, root, out, spark.read.parquet(baselines_path), day)
+    start_velocity(spark, root, out, spark.read.parquet(baselines_path))
     start_counters(spark, out)
     rows = read_velocity(spark, out)
     metrics = rows.groupBy(F.col("analysis_date").alias("process_date")).agg(

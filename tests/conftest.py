@@ -11,11 +11,11 @@ import tempfile
 
 import duckdb
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 TABLES = ["payment_events", "bank_customers", "watchlist_entries", "feed_payloads", "kyc_documents",
           "case_files", "security_logs", "threat_incidents", "cx_events", "survey_responses", "surveys",
-          "customer_messages"]
+          "customer_messages", "alert_reviews", "case_status_changes"]
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +55,8 @@ def _norm(v):
         return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):

@@ -275,10 +275,10 @@ def test_stream_velocity_equals_batch_scores(spark, data_dir):
     out = tempfile.mkdtemp(prefix="lw-vel-out-")
     day = dt.date(2024, 3, 31)
     baselines = fraud.velocity_baselines(payments.clean_payments(raw), day)
-    streams.start_velocity(spark, source, out, baselines, day, max_files_per_trigger=1)
+    streams.start_velocity(spark, source, out, baselines, max_files_per_trigger=1)
     got = streams.read_velocity(spark, out)
     clean = spark.read.parquet(os.path.join(out, "stream_clean")).drop("batch_id")
-    expected = fraud.velocity_scores(fraud.velocity_windows(clean), baselines, day)
+    expected = fraud.velocity_scores(fraud.velocity_windows(clean), baselines)
     cols = ["customer_id", "time_window_minutes", "window_start", "transaction_count", "total_amount",
             "unique_merchants", "velocity_score"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in expected.select(*cols).collect())
