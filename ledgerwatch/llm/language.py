@@ -1,7 +1,7 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
-Texts are read as bytes in lower case (A-Z); the n-grams of two to four bytes cover
-characters of any script. Training counts the n-grams of a bounded sample of the
+The n-grams are runs of one to three characters (code points) of any script, A-Z in
+lower case. Long texts are read in pieces. Training counts the n-grams of a bounded sample of the
 labelled rows; the log-probability matrix (n-gram hash by language) is broadcast and
 texts of any length are scored by summing its rows.
 """
@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm import columnar as C
 
-GRAMS = (2, 3, 4)
+GRAMS = (1, 2, 3)
 BITS = 16              # the n-grams are hashed into 2 ** BITS features
 SAMPLE = 5_000         # labelled rows per language that training reads, at most about
 UNKNOWN = "und"
 SURE = 0.5             # texts are kept if their language has at least this probability
 TRAINERS = 8           # tasks that count n-grams
+PIECE = 1 << 18        # bytes of text that are scored at once
 
 
 @dataclass
@@ -34,12 +35,14 @@ class Model:
 
 
 def features(data: np.ndarray) -> Iterator[np.ndarray]:
-    """For each n, the feature of the n-gram that starts at each byte (fewer than all bytes by n - 1)."""
-    wide = C.lowered(data).astype(np.uint32)
+    """For each n, the feature of the n-gram that starts at each character of a UTF-8 text (fewer than all by n - 1)."""
+    points = np.frombuffer(C.lowered(data).tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
     for n in GRAMS:
-        if len(data) >= n:
-            gram = sum(wide[k:len(wide) - n + 1 + k] << np.uint32(8 * k) for k in range(n))
-            yield ((gram ^ np.uint32(n)) * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS)
+        gram = np.full(max(len(points) - n + 1, 0), n, np.uint32)
+        for k in range(n if len(gram) else 0):
+            gram = (gram ^ points[k:k + len(gram)]) * np.uint32(0x9E3779B1)
+            gram ^= gram >> np.uint32(15)
+        yield (gram * np.uint32(0x85EBCA6B)) >> np.uint32(32 - BITS)
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
@@ -58,10 +61,10 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros((len(languages), 1 << BITS), np.int64)
         for batch in batches:
-            names = batch.column(1).to_pylist()
-            for text, name in zip(batch.column(0).to_pylist(), names):
-                for found in features(np.frombuffer(text.encode(), np.uint8)):
-                    table[languages.index(name)] += np.bincount(found, minlength=1 << BITS)
+            for text, name in zip(C.as_text(batch.column(0)), batch.column(1).to_pylist()):
+                for _, data, _ in C.pieces(pa.array([text.as_py()], pa.large_string())):
+                    for found in features(data):
+                        table[languages.index(name)] += np.bincount(found, minlength=1 << BITS)
         yield pa.RecordBatch.from_arrays([pa.array([table.tobytes()], pa.binary())], names=["counts"])
 
     total = np.zeros((len(languages), 1 << BITS), np.int64)
@@ -87,26 +90,24 @@ def predict(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
         for batch in batches:
             texts = C.as_text(batch.column(at))
             names, scores = [], []
-            for a, b in C.slices(texts, C.SLICE_BYTES // 4):
-                part = texts.slice(a, b - a)
-                data, offsets = C.utf8(part)
-                total = np.tile(model.priors.astype(np.float64), (b - a, 1))
-                if model.languages:
-                    for n, found in zip(GRAMS, features(data)):
-                        # An n-gram belongs to the text it starts in, if it also ends there.
-                        starts, stops = offsets[:-1], np.maximum(offsets[1:] - n + 1, offsets[:-1])
-                        rows = np.flatnonzero(stops > starts)
-                        bounds = np.stack([starts[rows], stops[rows]], 1).ravel()
-                        values = np.concatenate([model.weights[found], np.zeros((1, len(model.languages)), np.float32)])
-                        total[rows] += np.add.reduceat(values, bounds, dtype=np.float64)[::2]
-                for text, score in zip(part.to_pylist(), total):
-                    if not model.languages or not any(map(str.isalpha, text)):
-                        names.append(UNKNOWN)
-                        scores.append(0.0)
-                        continue
-                    best = int(score.argmax())
-                    names.append(model.languages[best])
-                    scores.append(float(1 / np.exp(score - score[best]).sum()))
+            total = np.tile(model.priors.astype(np.float64), (len(texts), 1))
+            for first, data, offsets in C.pieces(texts, PIECE) if model.languages else ():
+                at_point = np.append(0, np.cumsum((data & 0xC0) != 0x80))[offsets]
+                for n, found in zip(GRAMS, features(data)):
+                    # An n-gram belongs to the text it starts in, if it also ends there.
+                    starts, stops = at_point[:-1], np.maximum(at_point[1:] - n + 1, at_point[:-1])
+                    rows = np.flatnonzero(stops > starts)
+                    bounds = np.stack([starts[rows], stops[rows]], 1).ravel()
+                    values = np.concatenate([model.weights[found], np.zeros((1, len(model.languages)), np.float32)])
+                    total[first + rows] += np.add.reduceat(values, bounds, dtype=np.float64)[::2] if len(rows) else 0
+            for text, score in zip(texts, total):
+                if not model.languages or not any(map(str.isalpha, text.as_py())):
+                    names.append(UNKNOWN)
+                    scores.append(0.0)
+                    continue
+                best = int(score.argmax())
+                names.append(model.languages[best])
+                scores.append(float(1 / np.exp(score - score[best]).sum()))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                              names=[*batch.schema.names, "lang_pred", "score"])
 

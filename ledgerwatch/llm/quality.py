@@ -42,27 +42,35 @@ class Model:
 
 def views_of(texts: pa.Array, sources: list[str | None], spans: C.Spans) -> tuple[np.ndarray, np.ndarray]:
     """The feature rows of both views."""
-    pairs = np.zeros((len(texts), PAIRS + REPEATS), np.float32)
-    meta = np.zeros((len(texts), LAYOUT + SOURCES), np.float32)
-    data, offsets = C.utf8(texts)
-    kinds = np.stack([(data >= 65) & (data <= 90), (data >= 48) & (data <= 57), data == 10, data == 32,
-                      ((data > 32) & (data < 48)) | ((data > 57) & (data < 65)) | ((data > 90) & (data < 97)) | ((data > 122) & (data < 127))])
-    sums = np.concatenate([np.zeros((5, 1), np.int64), np.cumsum(kinds, 1)], 1)
-    wide = data.astype(np.uint32)
-    hashed = ((wide[:-1] << 8 | wide[1:]) * np.uint32(0x9E3779B1)) >> np.uint32(23)
-    sizes = np.diff(offsets)
-    shares = (sums[:, offsets[1:]] - sums[:, offsets[:-1]]) / np.maximum(sizes, 1)
-    for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-        if b - a > 1:
-            pairs[i, :PAIRS] = np.sqrt(np.bincount(hashed[a:b - 1], minlength=PAIRS) / (b - a - 1))
-    starts, stops, first = C.words(data, offsets)
-    words = spans.hashes(data, starts, stops)
-    for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
-        if b - a > 1:
-            pairs[i, PAIRS:] = (words[a + 1:b] == words[a:b - 1]).mean(), 1 - len(np.unique(words[a:b])) / (b - a)
-    lines = shares[2] * sizes + 1
+    n = len(texts)
+    pairs = np.zeros((n, PAIRS + REPEATS), np.float32)
+    meta = np.zeros((n, LAYOUT + SOURCES), np.float32)
+    kinds, sizes, words, again = np.zeros((5, n)), np.zeros(n), np.zeros(n), np.zeros(n)
+    seen: list[list[np.ndarray]] = [[] for _ in range(n)]
+    for row, data, offsets in C.pieces(texts):  # a long text comes in several pieces
+        here = slice(row, row + len(offsets) - 1)
+        sizes[here] += np.diff(offsets)
+        for k, kind in enumerate(((data >= 65) & (data <= 90), (data >= 48) & (data <= 57), data == 10, data == 32,
+                                  ((data > 32) & (data < 48)) | ((data > 57) & (data < 65)) | ((data > 90) & (data < 97)) | ((data > 122) & (data < 127)))):
+            kinds[k, here] += np.diff(np.append(0, np.cumsum(kind, dtype=np.int32))[offsets])
+        wide = data.astype(np.uint32)
+        hashed = ((wide[:-1] << 8 | wide[1:]) * np.uint32(0x9E3779B1)) >> np.uint32(23)
+        starts, stops, first = C.words(data, offsets)
+        hashes = spans.hashes(data, starts, stops)
+        for i, (a, b, c, d) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), first[:-1].tolist(), first[1:].tolist()), row):
+            if b - a > 1:
+                pairs[i, :PAIRS] += np.bincount(hashed[a:b - 1], minlength=PAIRS)
+            words[i] += d - c
+            again[i] += (hashes[c + 1:d] == hashes[c:d - 1]).sum() if d - c > 1 else 0
+            seen[i].append(np.unique(hashes[c:d]))
+    shares = kinds / np.maximum(sizes, 1)
+    pairs[:, :PAIRS] = np.sqrt(pairs[:, :PAIRS] / np.maximum(sizes - 1, 1)[:, None])
+    for i in np.flatnonzero(words > 1):
+        distinct = seen[i][0] if len(seen[i]) == 1 else np.unique(np.concatenate(seen[i]))
+        pairs[i, PAIRS:] = again[i] / (words[i] - 1), 1 - len(distinct) / words[i]
+    lines = kinds[2] + 1
     meta[:, :5] = shares.T
-    meta[:, 5:LAYOUT] = np.stack([np.log1p(sizes), np.log1p(lines), np.log1p(sizes / lines), np.log1p(sizes / (shares[3] * sizes + 1))], 1)
+    meta[:, 5:LAYOUT] = np.stack([np.log1p(sizes), np.log1p(lines), np.log1p(sizes / lines), np.log1p(sizes / (kinds[3] + 1))], 1)
     for i, source in enumerate(sources):
         meta[i, LAYOUT + sum((source or "").encode()) % SOURCES] = 1
     return pairs, meta
