@@ -45,7 +45,7 @@ def test_characters_of_many_bytes_and_long_texts(spark):
     """The texts are made up: two languages whose characters share most of their bytes."""
     one, two = "的一是不了在人有我他", "的是在有他們這來說個"
     rows = [(i, "".join(one[(i + k) % 10] if i % 2 else two[(i * 3 + k) % 10] for k in range(12)), "odd" if i % 2 else "even") for i in range(200)]
-    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    model = L.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     long = [(0, "".join(two[(k * 7) % 10] + two[(k * 7 + 1) % 10] for k in range(400_000))), (1, one), (2, "1 2"), (3, None)]
-    got = language.predict(spark.createDataFrame(long, "doc_id long, text string"), model).orderBy("doc_id").collect()
+    got = L.predict(spark.createDataFrame(long, "doc_id long, text string"), model).orderBy("doc_id").collect()
     assert [r.lang_pred for r in got] == ["even", "odd", "und", "und"]
