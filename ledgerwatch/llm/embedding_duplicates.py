@@ -4,8 +4,9 @@ Equal vectors of a label fall into one class first. A label's classes are dealt
 into shards of bounded size and each shard gets a graph. Every shard is searched
 with the classes of every shard of its label. A search whose beam holds only
 links is repeated with a wider beam, and an audit against all vectors of the
-shard widens every beam until it finds no missing link. Pairs are confirmed by
-their cosine in double precision, and the links are joined into components.
+shard widens every beam until it finds no missing link. If links are still missing
+when the beam is as wide as the shard, all its vectors are compared. Pairs are
+confirmed by their cosine in double precision, and the links are joined into components.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ SIMILAR = 0.93
 SHARD = 8192   # vectors of a graph
 BEAM = 48      # first beam width
 AUDITED = 512  # searches of a shard that are held against all its vectors
+BLOCK = 1024   # searches that are compared with a whole shard together
 SLACK = 1e-4   # single-precision similarities this far below the threshold are checked in double precision
 
 SHARDS = "space string, shard int, dim int, ids binary, counts binary, vectors binary, nodes int, layers array<binary>"
@@ -76,14 +78,16 @@ def found_links(graph: Graph, queries: np.ndarray, similar: float) -> np.ndarray
             found[rows[at], ids[at, column]] = True
             full = (sims >= least).all(1)
             rows, width = (rows[full], width * 4) if width < n else (rows[:0], width)
-        if beam >= n:
-            return found
         # Half of the audit goes to queries with links, where there is something to miss.
         linked = np.flatnonzero(found.any(1))
         audit = np.unique(np.concatenate([np.arange(0, len(queries), 1 + 2 * len(queries) // AUDITED),
                                           linked[::1 + 2 * len(linked) // AUDITED]]))
         if not ((queries[audit] @ graph.vectors.T >= least) & ~found[audit]).any():
             return found
+        if beam >= n:  # vectors that no neighbour list holds stay out of reach of any beam
+            for k in range(0, len(queries), BLOCK):
+                found[k:k + BLOCK] |= queries[k:k + BLOCK] @ graph.vectors.T >= least
+            return found
         beam *= 2
 
 
@@ -150,6 +154,7 @@ def embedding_duplicates(vectors: DataFrame, similar: float = SIMILAR) -> DataFr
     whose vector is null, empty, all zero or holds a null or non-finite value, has
     no links and is its own component; vectors of different lengths never link. A
     row with a null id is counted as a link of others but has itself a null component.
+    Rows that repeat an id are linked each by its own vector and label.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("label").cast("string").alias("label"),
                           F.col("embedding").cast("array<double>").alias("v"))
@@ -157,7 +162,8 @@ def embedding_duplicates(vectors: DataFrame, similar: float = SIMILAR) -> DataFr
     usable = F.col("label").isNotNull() & F.coalesce(finite & F.exists("v", lambda x: x != 0), F.lit(False))
     space = F.concat_ws(":", F.size("v").cast("string"), "label").alias("space")
     classes = stored(rows.filter(usable).groupBy(space, "v")
-                     .agg(F.coalesce(F.min("id"), F.lit(-1 << 62)).alias("rep"), F.count("*").alias("copies")), "vector_classes")
+                     .agg(F.min("id").alias("low"), F.count("*").alias("copies"))
+                     .withColumn("rep", F.monotonically_increasing_id()), "vector_classes")
     sizes = classes.groupBy("space").agg(F.ceil(F.count("*") / F.lit(SHARD)).cast("int").alias("shards"))
     packed = (classes.join(sizes, "space").withColumn("shard", F.pmod(F.xxhash64("v"), "shards").cast("int"))
               .groupBy("space", "shard").agg(F.collect_list(F.struct("rep", "copies", "v")).alias("x"))
@@ -170,9 +176,10 @@ def embedding_duplicates(vectors: DataFrame, similar: float = SIMILAR) -> DataFr
                    .mapInArrow(_links(similar), "src long, dst long, links long"), "vector_links")
     labels = component_labels(links.filter("src != dst"))
     counts = links.groupBy(F.col("src").alias("rep")).agg(F.sum("links").alias("links"))
-    found = (classes.join(counts, "rep", "left").join(labels.withColumnRenamed("vertex", "rep"), "rep", "left")
-             .select("space", "v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                     F.coalesce("label", "rep").alias("component")))
+    members = classes.join(labels.withColumnRenamed("vertex", "rep"), "rep", "left").withColumn("group", F.coalesce("label", "rep"))
+    lowest = members.groupBy("group").agg(F.min("low").alias("component"))
+    found = (members.join(counts, "rep", "left").join(lowest, "group")
+             .select("space", "v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component"))
     keyed = rows.select("id", F.when(usable, space).alias("space"), "v")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return (keyed.join(found, ["space", "v"], "left")

@@ -58,3 +58,20 @@ def test_odd_rows(spark):
     assert E.embedding_duplicates(df.limit(0)).count() == 0
     odd = spark.createDataFrame([(None, [1.0, 2.0], 1), (3, [1.0, 2.0], 1)], df.schema)
     assert {(r.vec_id, r.n_links, r.component_id) for r in E.embedding_duplicates(odd).collect()} == {(None, 1, None), (3, 1, 3)}
+
+
+def test_ids_that_are_null_or_repeated_join_nothing(spark):
+    rows = [(None, [1.0, 2.0], 1), (None, [1.0, 2.1], 1), (4, [1.0, 2.2], 1), (None, [5.0, -1.0], 2), (6, [5.0, -1.1], 2),
+            (2, [9.0, 0.0], 3), (2, [0.0, 9.0], 3), (7, [0.1, 9.0], 3), (2, [1.0, 1.0], 4)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").withColumn("low", E.F.lit("clash"))
+    got = sorted((r.vec_id or 0, r.n_links, r.component_id) for r in E.embedding_duplicates(df).collect() if r.vec_id)
+    assert got == [(2, 0, 2), (2, 0, 2), (2, 1, 2), (4, 2, 4), (6, 1, 6), (7, 1, 2)]
+
+
+def test_links_out_of_reach_of_the_graph_are_found():
+    rng = np.random.default_rng(3)
+    vectors = E._unit(np.concatenate([rng.normal(size=(200, 8)), rng.normal(size=8) + rng.normal(size=(100, 8)) * 0.1]))
+    graph, _ = E.Graph.build(vectors)
+    for layer in graph.layers:
+        layer[:] = E.NONE
+    assert (E.found_links(graph, graph.vectors, 0.93) == (graph.vectors @ graph.vectors.T >= 0.93 - E.SLACK)).all()
