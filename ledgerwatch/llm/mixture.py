@@ -88,12 +88,13 @@ def mixture(docs: DataFrame, seed: int = 0) -> DataFrame:
 def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it.
 
-    Rows that repeat an id are taken as often as the first of them.
+    Rows that repeat an id are all taken as often as the one taken least, if at all.
+    Further columns may have any name.
     """
-    copies = (mixture(docs, seed).filter("copies > 0").groupBy(F.col("doc_id").alias("_id"))
-              .agg(F.min("copies").cast("int").alias("_copies")))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    copies = mixture(docs, seed).filter("copies > 0").groupBy("doc_id").agg(F.min("copies").cast("int").alias("copies"))
+    whole = docs.select(F.struct("*").alias("row"))
+    return (whole.join(copies, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))
 
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:

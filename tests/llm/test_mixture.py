@@ -53,8 +53,9 @@ def test_small_and_null_sources(spark):
     rows += [(5000, None, "void"), (5001, "one", "one word")]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
     check(df.filter("source is null or source != 'one word'"), 0.05)
-    mixed = M.mix_documents(df.withColumn("copies", df.doc_id))
-    assert mixed.columns == ["doc_id", "text", "source", "copies"]
+    clashing = ["copies", "row", "col", "_id", "_copies", "_copy"]
+    mixed = M.mix_documents(df.select("*", *[df.doc_id.alias(c) for c in clashing]))
+    assert mixed.columns == ["doc_id", "text", "source", *clashing] and mixed.filter("doc_id <> _copy").isEmpty()
     assert mixed.count() == M.mixture(df).agg({"copies": "sum"}).first()[0]
     assert M.mixture(df.limit(0)).count() == 0
     assert M.mixture(df.filter("source = 'void'")).first().taken == 0
