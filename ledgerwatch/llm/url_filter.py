@@ -3,7 +3,7 @@
 Trust starts at hosts with pages that rules allow and follows links; distrust starts at
 hosts with pages that rules block and runs against the links, to the hosts that send
 readers there. Both are personalised PageRank over edges between hosts. A host is blocked
-if more than half of what reaches it is distrust. Edges come from absolute links in the
+if more than half of what reaches it is distrust, and that is no faint trace. Edges come from absolute links in the
 pages, and join each host with its parent domains, which need no pages of their own, so
 that hosts of one site share what is known of it. Only SQL functions are used.
 """
@@ -23,6 +23,7 @@ FOLLOW = 0.7      # share of a host's score that moves on along its edges
 SETTLED = 0.001   # stop when all scores together move by less than this
 STEPS = 4         # steps between two looks at the change
 DISTRUSTED = 0.5  # a host is blocked above this share of distrust
+FAINT = 0.05      # less distrust than this part of what an average seed starts with blocks no host
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]*)"""
 
 
@@ -97,8 +98,8 @@ def judge_pages(pages: DataFrame, rules: tuple = RULES) -> DataFrame:
 
     Each host is a seed of trust by the number of its pages that rules allow, and of distrust
     by the number that they block. A page without a fitting rule gets its host's verdict:
-    ``block`` if distrust outweighs trust, else ``allow``, also for a host that nothing
-    reaches and for a page without a host.
+    ``block`` if distrust outweighs trust and is more than ``FAINT`` of an average seed, else
+    ``allow``, also for a host that nothing reaches and for a page without a host.
     Repeated rows are judged each; a null html has no links.
     """
     host, path = host_and_path(F.col("url"))
@@ -107,13 +108,16 @@ def judge_pages(pages: DataFrame, rules: tuple = RULES) -> DataFrame:
     hosts = judged.filter("host != ''").groupBy("host").agg(
         F.count_if(F.col("ruled") == "allow").alias("allowed"), F.count_if(F.col("ruled") == "block").alias("blocked"))
     weights = stored(hosts.select("host", F.posexplode(F.array("allowed", "blocked")).alias("side", "pages")).filter("pages > 0"), "host_seeds")
-    total = {r.side: r.pages for r in weights.groupBy("side").agg(F.sum("pages").alias("pages")).collect()}
+    sides = weights.groupBy("side").agg(F.sum("pages").alias("pages"), F.count("*").alias("hosts")).collect()
+    total, seeded = {r.side: r.pages for r in sides}, {r.side: r.hosts for r in sides}
     seeds = weights.select("host", "side", (F.col("pages") / F.when(F.col("side") == 0, total.get(0, 1)).otherwise(total.get(1, 1))).alias("seed"))
     edges = host_edges(pages.select(host.alias("host"), "html"), hosts.select("host"))
     # Each side spreads a sum of 1; by its share of the ruled pages, a page weighs the same on both.
-    score = lambda k: F.coalesce(F.sum(F.when(F.col("side") == k, F.col("score"))), F.lit(0.0)) * (total.get(k, 0) / max(sum(total.values()), 1))
+    part = lambda k: total.get(k, 0) / max(sum(total.values()), 1)
+    score = lambda k: F.coalesce(F.sum(F.when(F.col("side") == k, F.col("score"))), F.lit(0.0)) * part(k)
     scores = spread(edges, seeds).groupBy("host").agg(score(0).alias("trust"), score(1).alias("distrust"))
-    bad = F.col("distrust") > DISTRUSTED * (F.col("trust") + F.col("distrust"))
+    least = FAINT * part(1) / seeded.get(1, 1)
+    bad = (F.col("distrust") > DISTRUSTED * (F.col("trust") + F.col("distrust"))) & (F.col("distrust") > least)
     return (judged.join(scores, "host", "left")
             .select("page_id", "host", "path", "rule", F.coalesce("ruled", F.when(bad, "block").otherwise("allow")).alias("verdict"),
                     F.coalesce("trust", F.lit(0.0)).alias("trust"), F.coalesce("distrust", F.lit(0.0)).alias("distrust")))

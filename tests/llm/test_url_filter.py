@@ -48,3 +48,12 @@ def test_hosts_of_a_site_share_what_rules_say_of_its_pages(spark):
     assert got[3].distrust > 0 and got[6].trust > 0 and got[4].trust == got[4].distrust == 0
     hosts = spark.createDataFrame([("www.b.site.com",), ("a.site.com",), ("10.0.0.1:80",), ("com",), ("",)], "host string")
     assert {tuple(r) for r in U.parent_edges(hosts).collect()} == {("www.b.site.com", "b.site.com"), ("b.site.com", "site.com"), ("a.site.com", "site.com")}
+
+
+def test_distrust_fades_along_a_chain_of_links(spark):
+    link = lambda h: f'<a href="http://{h}/">x</a>'
+    rows = [(0, "http://bad.net/", None)] + [(i, f"http://h{i}.info/", link("bad.net" if i == 1 else f"h{i - 1}.info")) for i in range(1, 40)]
+    got = {r.page_id: r.verdict for r in U.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    blocked = sorted(i for i, v in got.items() if v == "block")
+    # 0.3 * 0.7 ** i of the seed arrives after i links.
+    assert blocked == [i for i in range(40) if 0.3 * 0.7 ** i > U.FAINT]
