@@ -45,8 +45,22 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def payload(body: bytes, fields: dict[str, str]) -> bytes:
-    """The body without transfer and content encoding; as it is where it can't be decoded."""
+def inflated(body: bytes, encoding: str) -> bytes:
+    """The body without one content encoding. Some crawlers store it decoded already under its old header."""
+    if encoding in ("", "identity") or "gzip" in encoding and body[:2] != b"\x1f\x8b":
+        return body
+    if "gzip" in encoding:
+        return gzip.decompress(body)
+    if encoding != "deflate":
+        raise ValueError(f"unknown content encoding {encoding}")
+    try:
+        return zlib.decompress(body)
+    except zlib.error:  # many servers leave out the zlib header
+        return zlib.decompress(body, -zlib.MAX_WBITS)
+
+
+def payload(body: bytes, fields: dict[str, str]) -> bytes | None:
+    """The body without transfer and content encoding; None if it can't be decoded."""
     if "chunked" in fields.get("transfer-encoding", "").lower():
         parts, at = [], 0
         while (found := re.compile(rb"([0-9a-fA-F]+)[^\r\n]*\r\n").match(body, at)) and int(found[1], 16):
@@ -55,10 +69,11 @@ def payload(body: bytes, fields: dict[str, str]) -> bytes:
             at += 2
         body = b"".join(parts) or body
     try:
-        encoding = fields.get("content-encoding", "").lower()
-        return gzip.decompress(body) if "gzip" in encoding else zlib.decompress(body) if "deflate" in encoding else body
-    except (OSError, EOFError, zlib.error):
+        for encoding in reversed(fields.get("content-encoding", "").lower().split(",")):
+            body = inflated(body, encoding.strip()) if body else body
         return body
+    except (OSError, EOFError, ValueError, zlib.error):
+        return None
 
 
 def write_record(kind: str, source: dict[str, str], content_type: str, text: str) -> dict[str, str]:
@@ -75,7 +90,7 @@ def write_record(kind: str, source: dict[str, str], content_type: str, text: str
 
 
 def derive(record: bytes) -> list[dict[str, str]]:
-    """The metadata record of a response, and its conversion record if the response holds text."""
+    """The metadata record of a response, and its conversion record if the response holds text that can be decoded."""
     head, found, block = record.partition(b"\r\n\r\n")
     version, fields = headers(head)
     names = {k.lower(): k for k in (*KEPT, "WARC-Type", "WARC-Record-ID", "WARC-Payload-Digest", "WARC-Block-Digest", "Content-Length")}
@@ -87,17 +102,20 @@ def derive(record: bytes) -> list[dict[str, str]]:
     top, _, body = block.partition(b"\r\n\r\n")
     status, sent = headers(top)
     by_name = {k.lower(): v for k, v in sent}
-    source.setdefault("WARC-Payload-Digest", digest(body))
+    if "WARC-Payload-Digest" not in source:
+        source["WARC-Payload-Digest"] = digest(body)
+        fields.append(("WARC-Payload-Digest", digest(body)))
     notes = [("http-status-line", status), *[(f"http-header-{k.lower()}", v) for k, v in sent],
-             *[(f"source-{k.lower()}", v) for k, v in source.items()]]
+             *[(f"source-{k.lower()}", v) for k, v in fields]]
     out = [write_record("metadata", source, "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in notes))]
     kind = by_name.get("content-type", "text/html").lower()
-    if "html" in kind or kind.startswith("text/"):
+    plain = payload(body, by_name) if "html" in kind or kind.startswith("text/") else None
+    if plain is not None:
         charset = re.search(r"charset=[\"']?([\w-]+)", kind)
         try:
-            text = payload(body, by_name).decode(charset[1] if charset else "utf-8", "replace")
+            text = plain.decode(charset[1] if charset else "utf-8", "replace")
         except LookupError:
-            text = payload(body, by_name).decode("utf-8", "replace")
+            text = plain.decode("utf-8", "replace")
         out.append(write_record("conversion", source, "text/plain; charset=utf-8", plain_text(text) if "html" in kind else text))
     return out
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import gzip
 import tempfile
+import zlib
 
 from ledgerwatch.llm import warc
 
@@ -41,3 +42,20 @@ def test_derivatives(spark):
     files = b"".join(gzip.open(f).read() for f in glob.glob(f"{path}/*.gz"))
     assert len(files) == sum(len(r.record.encode()) for r in got)
     assert warc.derivatives(df.limit(0), "page_id").count() == 0
+
+
+def test_content_encodings():
+    body, html = PAGE.encode(), "Content-Type: text/html\r\nContent-Encoding: "
+    raw = zlib.compressobj(wbits=-zlib.MAX_WBITS)
+    raw = raw.compress(body) + raw.flush()
+    texts = lambda data, encoding: [r["text"] for r in warc.derive(response(1, data, html + encoding)) if r["warc_type"] == "conversion"]
+    for data, encoding in ((zlib.compress(body), "deflate"), (raw, "deflate"), (body, "gzip"), (gzip.compress(raw), "deflate, gzip"), (body, "identity")):
+        assert texts(data, encoding) == ["A & b\nc\né"]
+    # Made-up bytes in place of a brotli stream, and a damaged one.
+    assert texts(b"\x8b\x02\x80abc", "br") == texts(b"\xff\xff\xff", "deflate") == texts(gzip.compress(body)[:-20], "gzip") == []
+
+
+def test_repeated_headers_are_all_kept():
+    record = response(1, b"x").replace(b"WARC-Target-URI", b"WARC-Protocol: h2\r\nWARC-Protocol: tls/1.3\r\nWARC-Target-URI", 1)
+    notes = warc.derive(record)[0]["text"]
+    assert "source-warc-protocol: h2" in notes and "source-warc-protocol: tls/1.3" in notes
