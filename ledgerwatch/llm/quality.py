@@ -1,10 +1,11 @@
 """Document quality by co-training two views of a page.
 
 One classifier sees the text's characters (hashed pairs of bytes) and how its words repeat,
-the other the page's metadata: source, size and layout figures. In each round either classifier labels the
-unlabelled documents it is sure of, and the other one learns from them. At the end both
-are calibrated on labelled documents that no classifier has learnt from, and their
-calibrated log-odds are added to score every document.
+the other the page's metadata: source, size and layout figures. In each round either classifier
+reads all unlabelled documents and labels those it is sure of, and the other one learns from them.
+Both are linear discriminants, which need no more of the documents than sums, so a round is one
+pass over the table. They are calibrated on labelled documents that no classifier has learnt
+from, and their calibrated log-odds are added to score every document.
 """
 
 from __future__ import annotations
@@ -14,8 +15,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +27,8 @@ SOURCES = 16        # hashed sources in the metadata view
 LAYOUT = 9          # layout figures in the metadata view
 ROUNDS = 3
 SURE = 0.98         # a classifier passes on labels that it holds at least this probable
-SAMPLE = 12_000     # labelled documents, and as many unlabelled ones, that training reads, at most about
+SAMPLE = 12_000     # labelled documents whose labels training uses, at most about
+RIDGE = 0.05        # added to the features' correlations, so that rare ones don't take over
 REJECT = 0.3        # documents below this probability of good quality are rejected
 VIEWS = ("text", "meta")
 
@@ -84,68 +84,116 @@ def _features(docs: DataFrame) -> DataFrame:
             texts = C.as_text(batch.column(1))
             for a, b in C.slices(texts):
                 rows = views_of(texts.slice(a, b - a), batch.column(2).slice(a, b - a).to_pylist(), spans)
-                lists = [pa.FixedSizeListArray.from_arrays(pa.array(v.ravel().astype(np.float64)), v.shape[1]).cast(pa.list_(pa.float64())) for v in rows]
+                lists = [pa.FixedSizeListArray.from_arrays(pa.array(v.ravel()), v.shape[1]).cast(pa.list_(pa.float32())) for v in rows]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), *lists], names=["doc_id", *VIEWS])
 
-    arrays = docs.select(F.col("doc_id").cast("long"), "text", F.col("source").cast("string")).mapInArrow(
-        run, "doc_id long, text array<double>, meta array<double>")
-    return arrays.select("doc_id", *[array_to_vector(v).alias(v) for v in VIEWS])
+    return docs.select(F.col("doc_id").cast("long"), "text", F.col("source").cast("string")).mapInArrow(
+        run, "doc_id long, text array<float>, meta array<float>")
 
 
-def _sample(ids: DataFrame, most: int) -> DataFrame:
-    """About ``most`` of the rows, chosen by a hash of the id."""
-    share = min(1.0, most / max(1, ids.count()))
-    return ids.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+def _products(x: np.ndarray) -> np.ndarray:
+    """Sums over the rows: of the products of any two features, of each feature (last row and column), and their number (corner)."""
+    x = np.concatenate([x, np.ones((len(x), 1), x.dtype)], 1)
+    return (x.T @ x).astype(np.float64)
 
 
-def _fit(rows: DataFrame, view: str, label: str = "label"):
-    return LogisticRegression(featuresCol=view, labelCol=label, weightCol="weight", regParam=1e-4, maxIter=25).fit(rows)
+def _separate(bad: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and shift of the linear discriminant between two classes, each given by its sums of products."""
+    means = [s[-1, :-1] / s[-1, -1] for s in (bad, good)]
+    within = sum(s[:-1, :-1] / s[-1, -1] - np.outer(m, m) for s, m in zip((bad, good), means)) / 2
+    scale = np.sqrt(np.maximum(np.diag(within), 1e-8))
+    weights = np.linalg.solve(within / np.outer(scale, scale) + RIDGE * np.eye(len(scale)), (means[1] - means[0]) / scale) / scale
+    return weights, -float(weights @ (means[0] + means[1])) / 2
+
+
+def _calibrate(weights: np.ndarray, shift: float, x: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, float]:
+    """The weights and shift scaled so that they give the log-odds of a good document, by logistic regression on the score."""
+    raw = x @ weights + shift
+    spread = max(float(raw.std()), 1e-9)
+    z = np.stack([raw / spread, np.ones(len(raw))], 1)
+    # Targets just short of 0 and 1 keep the slope finite where the classes don't overlap.
+    target = np.where(good, (good.sum() + 1) / (good.sum() + 2), 1 / ((~good).sum() + 2))
+    line = np.zeros(2)
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(z @ line, -30, 30)))
+        step = np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z + 1e-3 * np.eye(2), z.T @ (target - p) - 1e-3 * line)
+        line += step / max(1.0, float(np.abs(step).max()))
+    return weights * line[0] / spread, shift * line[0] / spread + line[1]
+
+
+def _pseudo_labelled(docs: DataFrame, views: dict[str, tuple[np.ndarray, float]]) -> dict[str, list[np.ndarray]]:
+    """For each view, the sums of products over all documents that the other view is sure are bad, and good.
+
+    Every task adds up its own documents, so only sums are shuffled, about 1 MB a task.
+    """
+    sizes = [len(views[v][0]) + 1 for v in VIEWS]
+    corners = [np.triu_indices(n) for n in sizes]
+    least = np.log(SURE / (1 - SURE))
+
+    def add_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spans, sums = C.Spans(), [np.zeros((2, n, n)) for n in sizes]
+        for batch in batches:
+            texts = C.as_text(batch.column(0))
+            for a, b in C.slices(texts):
+                rows = views_of(texts.slice(a, b - a), batch.column(1).slice(a, b - a).to_pylist(), spans)
+                odds = [x @ w + c for x, (w, c) in zip(rows, (views[v] for v in VIEWS))]
+                for own, x, other in zip(sums, rows, odds[::-1]):
+                    own[0] += _products(x[other <= -least])
+                    own[1] += _products(x[other >= least])
+        packed = np.concatenate([s[k][c] for s, c in zip(sums, corners) for k in (0, 1)])
+        yield pa.RecordBatch.from_pydict({"sums": [packed.astype(np.float32).tobytes()]})
+
+    def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(width)
+        for batch in batches:
+            for sums in batch.column(0):
+                total += np.frombuffer(sums.as_buffer(), np.float32)
+        yield pa.RecordBatch.from_pydict({"sums": [total.astype(np.float32).tobytes()]})
+
+    width = 2 * sum(len(c[0]) for c in corners)
+    some = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = docs.select("text", F.col("source").cast("string")).mapInArrow(add_documents, "sums binary")
+    found = parts.repartition(some).mapInArrow(add_sums, "sums binary").repartition(1).mapInArrow(add_sums, "sums binary").collect()
+    packed = sum((np.frombuffer(r.sums, np.float32) for r in found), np.zeros(width))
+    out, at = {}, 0
+    for view, n, corner in zip(VIEWS, sizes, corners):
+        out[view] = []
+        for _ in range(2):
+            full = np.zeros((n, n))
+            full[corner] = packed[at:at + len(corner[0])]
+            out[view].append(full + np.triu(full, 1).T)
+            at += len(corner[0])
+    return out
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     """Learn from ``doc_id, text, source`` and the labels ``doc_id, quality`` (1 good, 0 bad; null is no label).
 
-    At most about ``sample`` labelled and as many unlabelled documents are read, so the sample's
-    ids can be broadcast. A document with several labels takes the lowest.
+    At most about ``sample`` labelled documents are used with their labels, chosen by a hash of the
+    id. All others count as unlabelled, and each round reads every one of them. A document with
+    several labels takes the lowest.
     """
-    known = labels.filter("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("double").alias("known"))
-    ids = docs.select("doc_id").dropna().distinct().join(known, "doc_id", "left")
-    ids = stored(ids, "labelled_ids")
-    chosen = stored(_sample(ids.filter("known is not null"), sample).unionByName(_sample(ids.filter("known is null"), sample)), "training_ids")
-    counts = {r.known: r["count"] for r in chosen.groupBy("known").count().collect()}
-    if not (counts.get(0.0) and counts.get(1.0)):
-        return Model(None, 0.0 if counts.get(0.0) else 1.0)
-    picked = docs.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
-    rows = stored(_features(picked).join(chosen, "doc_id"), "training_views")
-    # A fifth of the labelled documents calibrates the classifiers.
-    aside = (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0) & F.col("known").isNotNull()
-    held = rows.filter(aside)
-    rows = rows.filter(~aside).withColumns({f"given_{v}": F.col("known") for v in VIEWS})
-    even = F.when(F.col("label") == 0, F.lit(counts[1.0] / counts[0.0])).otherwise(1.0)
-
-    def learnt(rows: DataFrame) -> dict:
-        return {v: _fit(rows.withColumn("label", F.col(f"given_{v}")).dropna(subset=["label"]).withColumn("weight", even), v) for v in VIEWS}
-
-    models = learnt(rows)
+    known = labels.filter("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("known"))
+    known = stored(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "labelled_ids")
+    share = min(1.0, sample / max(1, known.count()))
+    chosen = F.broadcast(stored(known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))), "training_ids"))
+    aside = (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0).alias("aside")  # a fifth calibrates the classifiers
+    rows = _features(docs.join(chosen, "doc_id", "left_semi")).join(chosen, "doc_id").select("known", aside, *VIEWS).toArrow()
+    good, held = rows["known"].to_numpy() == 1, rows["aside"].to_numpy()
+    if not len(good) or good.all() or not good.any():
+        return Model(None, 0.0 if len(good) and not good.any() else 1.0)
+    if any(good[part].all() or not good[part].any() for part in (held, ~held)):
+        held = np.zeros(len(good), bool)  # too few labels to set some aside
+    tests = held if held.any() else ~held
+    x = {v: rows[v].combine_chunks().flatten().to_numpy().reshape(len(good), -1) for v in VIEWS}
+    labelled = {v: [_products(x[v][~held & (good == k)]) for k in (False, True)] for v in VIEWS}
+    learnt = lambda sums: {v: _calibrate(*_separate(*sums[v]), x[v][tests], good[tests]) for v in VIEWS}
+    views = learnt(labelled)
+    others = docs.filter("text != ''").join(chosen, "doc_id", "left_anti")
     for _ in range(ROUNDS - 1):
-        for view, other in (VIEWS, VIEWS[::-1]):
-            scored = models[view].transform(rows)
-            sure = F.array_max(vector_to_array("probability")) >= SURE
-            given = F.coalesce("known", F.when(sure, F.col("prediction")), f"given_{other}")
-            rows = scored.withColumn(f"given_{other}", given).select(*rows.columns)
-        rows = stored(rows, "pseudo_labels")
-        models = learnt(rows)
-    views = {}
-    for view, model in models.items():
-        weights, shift = model.coefficients.toArray(), float(model.intercept)
-        raw = model.transform(held).select(F.col("known").alias("label"), F.lit(1.0).alias("weight"),
-                                           array_to_vector(F.slice(vector_to_array("rawPrediction"), 2, 1)).alias("raw"))
-        if raw.select("label").distinct().count() == 2:
-            calibration = _fit(raw, "raw")
-            slope = float(calibration.coefficients[0])
-            weights, shift = weights * slope, shift * slope + float(calibration.intercept)
-        views[view] = weights, shift
-    return Model(views, counts[1.0] / (counts[0.0] + counts[1.0]))
+        given = _pseudo_labelled(others, views)
+        views = learnt({v: [a + b for a, b in zip(labelled[v], given[v])] for v in VIEWS})
+    return Model(views, float(good.mean()))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:

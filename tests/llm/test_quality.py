@@ -28,3 +28,14 @@ def test_odd_rows(spark):
     kept = Q.keep_good(docs, labels)
     assert kept.columns == docs.columns and kept.count() == 3
     assert Q.score(docs.limit(0), model).count() == 0
+
+
+def test_every_unlabelled_document_takes_part(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    views = {"text": (Q.np.zeros(Q.PAIRS + Q.REPEATS), 9.0), "meta": (Q.np.zeros(Q.LAYOUT + Q.SOURCES), -9.0)}
+    sums = Q._pseudo_labelled(docs, views)
+    n = docs.count()
+    # Each view learns what the other one is sure of: here the text view that all are bad, the other that all are good.
+    assert [[s[-1, -1] for s in sums[v]] for v in Q.VIEWS] == [[n, 0], [0, n]]
+    x = Q.np.array([r.meta for r in Q._features(docs).select("meta").collect()])
+    assert Q.np.allclose(sums["meta"][1], Q._products(x), rtol=1e-4)
