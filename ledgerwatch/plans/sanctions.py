@@ -3,10 +3,10 @@ against sanctioned names and aliases, the daily screening table, alerts,
 status updates, run metrics and the dashboard.
 
 The name match is an exact similarity join, not a cross product: names are
-reduced to distinct normal forms, cut into positional 3-grams, and only pairs
-sharing a token of their rare-first prefixes are compared. Any pair within the
-score threshold must share such a token (count and prefix filters), so no
-match is lost; each candidate is then scored with Spark's ``levenshtein``.
+reduced to distinct normal forms and cut into one part more than the threshold
+allows edits. Edits can't touch every part, so a matching name holds one of them
+unchanged and near its place, and only such pairs are compared. No match is
+lost; each candidate is then scored with Spark's ``levenshtein``.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from ledgerwatch.sources.tables import read_table
 DEFAULT_DAY = dt.date(2024, 3, 31)
 MATCH_THRESHOLD = 85
 ESCALATION_SCORE = 90
-GRAM = 3
 
 OFAC_SCHEMA = "struct<entities: array<struct<name: string, type: string, date: string, sanction_type: string>>>"
 UN_SCHEMA = "struct<results: array<struct<name: string, listed_on: string>>>"
@@ -98,53 +97,64 @@ def input_profile(snapshot: DataFrame, customers: DataFrame, run_date) -> DataFr
 
 # ---------------------------------------------------------------- fuzzy match
 
-def _max_edits(length, threshold: float):
-    """Largest edit distance a name of this length can have to any name it matches:
-    lev <= e × longer and longer <= shorter / (1 − e) give lev <= e / (1 − e) × length."""
-    e = (100.0 - threshold) / 100.0
-    return F.floor(length * F.lit(e / (1.0 - e)) + F.lit(1e-9)).cast("int")
+def _edits(length: Column, threshold: float) -> Column:
+    """The most edits that a pair may differ by whose longer name has this length."""
+    return F.floor(length * F.lit((100.0 - threshold) / 100.0) + F.lit(1e-9)).cast("int")
 
 
-def _grams(names: DataFrame, q: int = GRAM) -> DataFrame:
-    """Positional q-grams of the padded name, numbered per repeat so a multiset is a set."""
-    pad = F.lit("#" * (q - 1))
-    padded = F.concat(pad, F.col("nf"), pad)
-    grams = (names.select("nf", F.posexplode(F.transform(
-        F.sequence(F.lit(1), F.length(padded) - q + 1), lambda i: F.substring(padded, i, q))).alias("p", "g")))
-    w = Window.partitionBy("nf", "g").orderBy("p")
-    return grams.withColumn("token", F.concat(F.col("g"), F.lit("|"), F.row_number().over(w).cast("string"))) \
-        .select("nf", "token")
+def _longest(length: Column, threshold: float) -> Column:
+    """The longest name that can still match one of this length."""
+    return F.floor(length * F.lit(100.0 / threshold) + F.lit(1e-9)).cast("int")
 
 
-def _prefixes(tokens: DataFrame, freq: DataFrame, threshold: float, q: int = GRAM) -> DataFrame:
-    """Each name's q·k + 1 rarest tokens (global frequency, then token)."""
-    w = Window.partitionBy("nf").orderBy("df", "token")
-    limit = _max_edits(F.length("nf"), threshold) * q + 1
-    return (tokens.join(freq, "token").withColumn("rank", F.row_number().over(w))
-            .filter(F.col("rank") <= limit).select("nf", "token"))
+def _segment(length: Column, edits: Column, i: Column) -> tuple[Column, Column]:
+    """Start (from 0) and size of part ``i`` of a name cut into ``edits + 1`` parts, the longer ones last."""
+    size, short = F.floor(length / (edits + 1)), edits + 1 - length % (edits + 1)
+    return (i * size + F.greatest(i - short, F.lit(0))).cast("int"), (size + (i >= short).cast("int")).cast("int")
+
+
+def name_segments(names: DataFrame, threshold: float) -> DataFrame:
+    """``a, length, edits, part, piece``: each name cut into one part more than it may have edits."""
+    n = F.length("a")
+    cut = names.select("a", n.alias("length"), F.explode(F.sequence(_edits(n, threshold), _edits(_longest(n, threshold), threshold))).alias("edits"))
+    start, size = _segment(F.col("length"), F.col("edits"), F.col("part"))
+    return cut.select("*", F.explode(F.sequence(F.lit(0), "edits")).alias("part")).withColumn("piece", F.substring("a", start + 1, size))
+
+
+def name_pieces(names: DataFrame, threshold: float) -> DataFrame:
+    """``b, length, edits, part, piece``: the pieces of each name that can equal a part of a name of another length.
+
+    Some part of a matching name is unchanged, with at most as many edits before it as there are
+    parts before it, and after it likewise. That bounds how far the piece can have moved.
+    """
+    n = F.length("b")
+    least = F.ceil(n * F.lit(threshold / 100.0) - F.lit(1e-9)).cast("int")
+    lengths = names.select("b", n.alias("own"), F.explode(F.sequence(least, _longest(n, threshold))).alias("length"))
+    lengths = lengths.withColumn("edits", _edits(F.greatest("own", "length"), threshold))
+    start, size = _segment(F.col("length"), F.col("edits"), F.col("part"))
+    placed = lengths.select("*", F.explode(F.sequence(F.lit(0), "edits")).alias("part")).withColumns({"start": start, "size": size})
+    moved, after = F.col("own") - F.col("length"), F.col("edits") - F.col("part")
+    first = F.greatest(F.lit(0), F.col("start") - F.col("part"), F.col("start") + moved - after)
+    last = F.least(F.col("own") - F.col("size"), F.col("start") + F.col("part"), F.col("start") + moved + after)
+    return (placed.withColumns({"first": first, "last": last}).filter("first <= last")
+            .select("b", "length", "edits", "part", "size", F.explode(F.sequence("first", "last")).alias("at"))
+            .select("b", "length", "edits", "part", F.substring("b", F.col("at") + 1, F.col("size")).alias("piece")).distinct())
 
 
 def similar_names(left: DataFrame, right: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """All pairs of normal forms (column ``nf`` on both sides) with score >= threshold.
 
-    Score = 100 × (1 − edit distance / longer length). Exact: the candidate set
-    holds every qualifying pair, and each candidate is verified."""
-    l_names = left.select("nf").filter(F.length("nf") > 0).distinct()
-    r_names = right.select("nf").filter(F.length("nf") > 0).distinct()
-    l_tok, r_tok = _grams(l_names), _grams(r_names)
-    # Token frequencies over both sides. Tokens are 3-grams of [a-z0-9 #] with a
-    # repeat number, so the vocabulary stays small whatever the data volume.
-    freq = (l_tok.unionByName(r_tok).groupBy("token").agg(F.count(F.lit(1)).alias("df")))
-    l_pre = _prefixes(l_tok, freq, threshold).withColumnRenamed("nf", "a")
-    r_pre = _prefixes(r_tok, freq, threshold).withColumnRenamed("nf", "b")
-    cand = l_pre.join(r_pre, "token").select("a", "b").distinct()
+    Score = 100 × (1 − edit distance / longer length). Exact for any threshold above 0:
+    the candidates hold every such pair, and each is verified. ``right`` should be the
+    smaller side, as its names give more pieces than those of ``left`` have parts."""
+    distinct = lambda names, to: names.select(F.col("nf").alias(to)).filter(F.length("nf") > 0).distinct()
+    cand = (name_segments(distinct(left, "a"), threshold)
+            .join(name_pieces(distinct(right, "b"), threshold), ["length", "edits", "part", "piece"])
+            .select("a", "b", "edits").distinct())
     longer = F.greatest(F.length("a"), F.length("b"))
-    e = (100.0 - threshold) / 100.0
-    bound = F.floor(longer * F.lit(e) + F.lit(1e-9)).cast("int")
-    cand = cand.filter(F.abs(F.length("a") - F.length("b")) <= bound)
-    scored = cand.withColumn("d", F.levenshtein("a", "b"))
-    return (scored.filter(F.lit(100) * (longer - F.col("d")) >= F.lit(threshold) * longer)
-            .select("a", "b", (F.lit(100.0) * (longer - F.col("d")) / longer).alias("score")))
+    # The limit lets the distance stop early; it gives -1 beyond it.
+    scored = cand.filter(F.col("edits") == _edits(longer, threshold)).withColumn("d", F.expr("levenshtein(a, b, edits)"))
+    return scored.filter("d >= 0").select("a", "b", (F.lit(100.0) * (longer - F.col("d")) / longer).alias("score"))
 
 
 def list_names(snapshot: DataFrame) -> DataFrame:
