@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.columns import (
     as_date, clean_upper, date_lit, in_days, on_day, pct, split_list, tier,
 )
-from ledgerwatch.operators.frames import frame, trailing_frame
+from ledgerwatch.operators.frames import trailing_sums
 from ledgerwatch.plans import payments as pay
 from ledgerwatch.session import run_folder
 from ledgerwatch.sources import sinks
@@ -48,10 +48,8 @@ def rule_alerts(clean: DataFrame, day, threshold: float = THRESHOLD,
            .select(*cols).withColumn("alert_type", F.lit("THRESHOLD")))
     small = clean.filter((F.col("transaction_amount") < threshold)
                          & in_days("transaction_timestamp", d - dt.timedelta(days=1), last or d)).select(*cols)
-    framed = trailing_frame(small, "customer_id", "transaction_timestamp", window_us, {
-        "n24": lambda w: F.count(F.lit(1)).over(frame(w, window_us)),
-        "s24": lambda w: F.sum("transaction_amount").over(frame(w, window_us)),
-    })
+    framed = trailing_sums(small, "customer_id", "transaction_timestamp", {"24": window_us},
+                           {"n": F.lit(1), "s": F.col("transaction_amount")})
     structuring = (framed.filter(days & (F.col("n24") >= min_count) & (F.col("s24") >= threshold))
                    .select(*cols).withColumn("alert_type", F.lit("STRUCTURING")))
     return big.unionByName(structuring).select(

@@ -205,7 +205,8 @@ def profile_job(spark: SparkSession, root: str, run_date=None, out: str | None =
     sinks.write_daily(run_metrics(logs, base, daily, d), os.path.join(out, "behavior_run_metrics"), days=[d])
     sinks.append_new(spark, behavioral_alerts(daily, d, r), os.path.join(out, "security_alerts"),
                      ["alert_type", "customer_id", "alert_date"])
-    sinks.write_snapshot(refresh_baselines(base, daily, d, r), out, "behavioral_baselines_next")
+    taken = {c: F.col(f"src_{c}") for c in ("baseline_date", "typical_hours", "typical_locations")}
+    sinks.write_snapshot(sinks.update_from(base, refresh_baselines(base, daily, d, r), ["user_id"], taken), out, "behavioral_baselines_next")
     return daily.select(*profiles(acts, base, d).columns)
 
 

@@ -27,7 +27,7 @@ from ledgerwatch.functions.columns import (
     as_date, as_datetime, date_lit, epoch_micros, hour_floor, on_day, ts_lit,
 )
 from ledgerwatch.operators.components import connected_components
-from ledgerwatch.operators.frames import frame, trailing_frame
+from ledgerwatch.operators.frames import trailing_sums
 from ledgerwatch.plans import payments as pay
 from ledgerwatch.plans.fraud import is_foreign, is_risky_merchant, with_home_country
 from ledgerwatch.session import run_folder
@@ -345,18 +345,12 @@ def time_series(clean: DataFrame, day, frames=None) -> DataFrame:
     each frame (t − w, t], from any day, for the payments of ``day``."""
     frames = frames or FRAME_MINUTES
     d = as_date(day)
-    widest = max(frames) * 60_000_000
     rows = clean.filter((F.col("transaction_timestamp") >= ts_lit(as_datetime(d) - dt.timedelta(minutes=max(frames))))
                         & (F.col("transaction_timestamp") < ts_lit(d + dt.timedelta(days=1)))) \
         .select("transaction_id", "customer_id", "transaction_timestamp", "transaction_amount") \
         .withColumn("sq", (F.col("transaction_amount") * F.col("transaction_amount")).cast("decimal(38,4)"))
-    aggs = {}
-    for m in frames:
-        width = m * 60_000_000
-        aggs[f"n{m}"] = (lambda width: lambda w: F.count(F.lit(1)).over(frame(w, width)))(width)
-        aggs[f"s{m}"] = (lambda width: lambda w: F.sum("transaction_amount").over(frame(w, width)))(width)
-        aggs[f"q{m}"] = (lambda width: lambda w: F.sum("sq").over(frame(w, width)))(width)
-    framed = trailing_frame(rows, "customer_id", "transaction_timestamp", widest, aggs, bucket_us=86_400_000_000) \
+    framed = trailing_sums(rows, "customer_id", "transaction_timestamp", {str(m): m * 60_000_000 for m in frames},
+                           {"n": F.lit(1), "s": F.col("transaction_amount"), "q": F.col("sq")}) \
         .filter(on_day("transaction_timestamp", d))
     per_frame = F.explode(F.array(*[F.struct(F.lit(m).alias("frame_minutes"), F.col(f"n{m}").alias("n"),
                                              F.col(f"s{m}").alias("s"), F.col(f"q{m}").alias("q"))

@@ -134,7 +134,8 @@ def _levenshtein(a: str, b: str) -> int:
     return prev[-1]
 
 
-def test_blocked_name_match_equals_brute_force(spark):
+@pytest.mark.parametrize("threshold", [85, 70, 60])
+def test_blocked_name_match_equals_brute_force(spark, threshold):
     rng = random.Random(7)
     letters = "abcdefghijklmnopqrstuvwxyz"
     base = ["".join(rng.choice(letters) for _ in range(rng.randint(3, 9))) + " "
@@ -142,20 +143,20 @@ def test_blocked_name_match_equals_brute_force(spark):
     names = list(base)
     for n in base:
         chars = list(n)
-        for _ in range(rng.randint(0, 3)):
+        for _ in range(rng.randint(0, 100 // 12 * (100 - threshold) // 15)):
             i = rng.randrange(len(chars))
-            chars[i] = rng.choice(letters)
+            chars[i] = rng.choice(letters) + rng.choice(["", "", rng.choice(letters)]) if rng.random() < 0.8 else ""
         names.append("".join(chars))
         names.append(" ".join(reversed(n.split())).upper())
     names += ["José Núñez", "jose  NUNEZ", "Ab", "", "!!!"]
     left = spark.createDataFrame([(n,) for n in names], "name string").select(
         F.udf(_normal_name)("name").alias("nf"))
-    got = {(r.a, r.b) for r in sanctions.similar_names(left, left, 85).collect()}
+    got = {(r.a, r.b) for r in sanctions.similar_names(left, left, threshold).collect()}
     normal = {_normal_name(n) for n in names} - {""}
     want = set()
     for a, b in itertools.product(normal, normal):
         longer = max(len(a), len(b))
-        if 100 * (longer - _levenshtein(a, b)) >= 85 * longer:
+        if 100 * (longer - _levenshtein(a, b)) >= threshold * longer:
             want.add((a, b))
     assert got == want
 
