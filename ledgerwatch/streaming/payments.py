@@ -5,7 +5,7 @@ Exactly-once without a transactional table format: every micro-batch writes
 its outputs under ``batch_id=<n>`` folders with overwrite, so a batch replayed
 after a failure replaces its own output instead of adding to it, and the
 stream checkpoint records which batches are done. "First delivery wins" is
-kept across batches with a table of transaction ids already seen.
+kept across batches in keyed state, which holds every transaction id seen.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from ledgerwatch.plans import fraud as fr
 from ledgerwatch.plans import payments as pay
 from ledgerwatch.plans import pattern as pt
 from ledgerwatch.plans import scoring as sc
-from ledgerwatch.session import run_folder
+from ledgerwatch.session import keep_state_on_disk, run_folder
 from ledgerwatch.sources import sinks
 from ledgerwatch.sources.tables import SCHEMAS, file_status, read_table, table_path
 
@@ -62,35 +62,50 @@ def _batch_path(root: str, name: str, batch_id: int) -> str:
     return os.path.join(root, name, f"batch_id={batch_id}")
 
 
-def _earlier_batches(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFrame | None:
-    found = sinks.read_if_exists(spark, os.path.join(root, name))
-    if found is None:
-        return None
-    return found.filter(F.col("batch_id") < batch_id).drop("batch_id")
-
+def first_deliveries(payments: DataFrame) -> DataFrame:
+    """The stream-clean rows of a payment stream, for update mode: of each transaction
+    id the valid row that came first (earliest micro-batch, then smallest ingest time,
+    then larger amount), once, in the batch it came with.
 
-def first_deliveries(spark: SparkSession, batch: DataFrame, state_root: str, batch_id: int) -> DataFrame:
-    """Stream-clean rows of one micro-batch: valid rows, the first delivery of
-    each transaction id (smallest ingest time, then larger amount), minus ids seen
-    in earlier batches. Records this batch's new ids and quarantined rows."""
-    checked = pay.validate(batch.drop("event_ts"))
-    checked.filter(~F.col("is_valid")).write.mode("overwrite").parquet(_batch_path(state_root, "quarantine", batch_id))
-    valid = checked.filter("is_valid").select(*pay.CLEAN_COLUMNS)
+    Keyed state holds that row, so a batch looks up only its own ids, and an id counts as
+    seen however late it comes again. All rows of a micro-batch carry the same current
+    time, also when it is replayed, which tells ids of this batch from earlier ones."""
+    valid = pay.validate(payments).filter("is_valid").select(*pay.CLEAN_COLUMNS, F.current_timestamp().alias("arrived"))
     rest = [c for c in pay.CLEAN_COLUMNS if c not in ("transaction_id", "ingest_timestamp", "transaction_amount")]
-    first = (valid.groupBy("transaction_id")
-             .agg(F.min(F.struct("ingest_timestamp", (-F.col("transaction_amount")).alias("neg_amount"), *rest))
-                  .alias("b"))
-             .select("transaction_id", "b.ingest_timestamp", (-F.col("b.neg_amount")).alias("transaction_amount"),
-                     *[F.col(f"b.{c}") for c in rest])
-             .withColumn("currency", F.upper(F.trim("currency")))
-             .withColumn("location_country", F.upper(F.trim("location_country")))
-             .select(*pay.CLEAN_COLUMNS))
-    seen = _earlier_batches(spark, state_root, "stream_clean", batch_id)
-    if seen is not None:
-        first = first.join(seen.select("transaction_id"), "transaction_id", "left_anti")
-    path = _batch_path(state_root, "stream_clean", batch_id)
-    first.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    first = F.min(F.struct("arrived", "ingest_timestamp", (-F.col("transaction_amount")).alias("neg_amount"), *rest))
+    return (valid.groupBy("transaction_id").agg(first.alias("b"), F.max("arrived").alias("last"))
+            .filter(F.col("b.arrived") == F.col("last"))
+            .select("transaction_id", "b.ingest_timestamp", (-F.col("b.neg_amount")).alias("transaction_amount"),
+                    *[F.col(f"b.{c}") for c in rest])
+            .withColumn("currency", F.upper(F.trim("currency")))
+            .withColumn("location_country", F.upper(F.trim("location_country")))
+            .select(*pay.CLEAN_COLUMNS))
+
+
+def start_clean(spark: SparkSession, root: str, out: str, name: str, watermark: str, trigger: str | None = None,
+                max_files_per_trigger: int | None = None, then: Callable[[DataFrame, int], None] | None = None):
+    """Stream first deliveries into the table ``stream_clean`` below ``out``, and call
+    ``then`` with the new rows and number of each batch. Invalid rows go to ``quarantine``."""
+    keep_state_on_disk(spark)
+    stream = payment_stream(spark, root, max_files_per_trigger=max_files_per_trigger, watermark=watermark)
+    start_side_table(pay.validate(stream.drop("event_ts")).filter("not is_valid"), out, "quarantine", trigger)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        path = _batch_path(out, "stream_clean", batch_id)
+        batch.write.mode("overwrite").parquet(path)
+        if then:
+            then(spark.read.parquet(path), batch_id)
+
+    writer = (first_deliveries(stream).writeStream.outputMode("update").foreachBatch(process)
+              .option("checkpointLocation", os.path.join(out, "checkpoint", name)))
+    return _run(writer, trigger)
+
+
+def start_side_table(rows: DataFrame, out: str, name: str, trigger: str | None = None):
+    """Append the rows of a stream to table ``name`` below ``out``."""
+    writer = (rows.writeStream.format("parquet").option("path", os.path.join(out, name))
+              .option("checkpointLocation", os.path.join(out, "checkpoint", name)))
+    return _run(writer, trigger)
 
 
 def _run(stream_writer, trigger: str | None):
@@ -110,16 +125,12 @@ def start_fraud_alerts(spark: SparkSession, root: str, out: str, trigger: str |
     by alert_date and severity_level. ``trigger=None`` drains what is there."""
     customers = read_table(spark, root, "bank_customers")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        clean = first_deliveries(spark, batch, out, batch_id)
+    def alert(clean: DataFrame, batch_id: int) -> None:
         alerts = fr.alerts_from_hits(fr.rule_hits(clean, customers))
         (alerts.hint("rebalance", "alert_date", "severity_level").write.mode("overwrite")
          .partitionBy("alert_date", "severity_level").parquet(_batch_path(out, "alerts", batch_id)))
 
-    stream = payment_stream(spark, root, max_files_per_trigger=max_files_per_trigger, watermark=FRAUD_WATERMARK)
-    writer = (stream.writeStream.foreachBatch(process)
-              .option("checkpointLocation", os.path.join(out, "checkpoint", "fraud")))
-    return _run(writer, trigger)
+    return start_clean(spark, root, out, "fraud", FRAUD_WATERMARK, trigger, max_files_per_trigger, alert)
 
 
 ALERT_COLUMNS = ["alert_id", "transaction_id", "customer_id", "alert_timestamp", "alert_date", "fraud_score",
@@ -172,11 +183,7 @@ def start_velocity(spark: SparkSession, root: str, out: str, baselines: DataFram
     and replace the earlier version of those windows."""
     baselines = baselines.persist()
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        routed = pay.route_lateness(batch.drop("event_ts"))
-        routed.filter(F.col("route") == "TOO_LATE").write.mode("overwrite") \
-            .parquet(_batch_path(out, "too_late", batch_id))
-        this = first_deliveries(spark, batch, out, batch_id)
+    def correct(this: DataFrame, batch_id: int) -> None:
         span = this.agg(F.min("transaction_timestamp").alias("lo"), F.max("transaction_timestamp").alias("hi")).first()
         if span["lo"] is None:
             return
@@ -194,10 +201,9 @@ def start_velocity(spark: SparkSession, root: str, out: str, baselines: DataFram
         (fr.velocity_scores(windows, baselines).hint("rebalance", *VELOCITY_PARTITIONS).write.mode("overwrite")
          .partitionBy(*VELOCITY_PARTITIONS).parquet(_batch_path(out, "window_versions", batch_id)))
 
-    stream = payment_stream(spark, root, max_files_per_trigger=max_files_per_trigger, watermark=VELOCITY_WATERMARK)
-    writer = (stream.writeStream.foreachBatch(process)
-              .option("checkpointLocation", os.path.join(out, "checkpoint", "velocity")))
-    return _run(writer, trigger)
+    late = pay.route_lateness(payment_stream(spark, root, max_files_per_trigger=max_files_per_trigger).drop("event_ts"))
+    start_side_table(late.filter("route = 'TOO_LATE'"), out, "too_late", trigger)
+    return start_clean(spark, root, out, "velocity", VELOCITY_WATERMARK, trigger, max_files_per_trigger, correct)
 
 
 def read_velocity(spark: SparkSession, out: str) -> DataFrame:
@@ -235,13 +241,7 @@ def start_first_deliveries(spark: SparkSession, root: str, out: str, trigger: st
                            max_files_per_trigger: int | None = None):
     """Stream the payment deliveries into the stream-clean table (first delivery
     of each id) below ``out``, for streams that read it."""
-    def process(batch: DataFrame, batch_id: int) -> None:
-        first_deliveries(spark, batch, out, batch_id)
-
-    stream = payment_stream(spark, root, max_files_per_trigger=max_files_per_trigger, watermark=FRAUD_WATERMARK)
-    writer = (stream.writeStream.foreachBatch(process)
-              .option("checkpointLocation", os.path.join(out, "checkpoint", "stream_clean")))
-    return _run(writer, trigger)
+    return start_clean(spark, root, out, "stream_clean", FRAUD_WATERMARK, trigger, max_files_per_trigger)
 
 
 def follow_clean(spark: SparkSession, out: str, name: str, build: Callable[[DataFrame], DataFrame],

@@ -54,3 +54,16 @@ def test_patterns_score_every_payment(spark, data_dir):
         "transaction_id", "model_version", "fraud_probability", "anomaly_score", "confidence_score", "risk_factors", "pattern_type")
     scored, unknown = ("v1", 0.9, 0.8, 0.7, ["ISOLATION_FOREST"], "ISOLATION_FOREST"), ("none", None, None, 0.0, [], "UNKNOWN")
     assert normalized(got.collect()) == normalized([("T1", *scored), ("T2", *unknown), ("T3", *scored), ("T4", *unknown)])
+
+
+def test_first_delivery_stands_after_restarts_and_bad_rows_go_aside(spark, data_dir):
+    root, out = tempfile.mkdtemp(prefix="first-"), tempfile.mkdtemp(prefix="first-out-")
+    # Ids come again in one batch, in the next and after a gap, under other customers; one has no customer.
+    for payments in ([("T1", "A", 5), ("T1", "B", 4), ("T2", "A", 1), ("T9", None, 1)], [("T2", "C", 0), ("T3", "C", 2)],
+                     [("T3", "D", 0)], [("T1", "E", 0), ("T2", "E", 0), ("T4", "E", 0)]):
+        deliver(spark, data_dir, root, payments)
+        streams.start_first_deliveries(spark, root, out)
+    streams.start_first_deliveries(spark, root, out)  # nothing new
+    clean = spark.read.parquet(f"{out}/stream_clean")
+    assert sorted((r.transaction_id, r.customer_id) for r in clean.collect()) == [("T1", "B"), ("T2", "A"), ("T3", "C"), ("T4", "E")]
+    assert [r.transaction_id for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["T9"]
