@@ -121,7 +121,7 @@ def classifier_scores(scaled: DataFrame, labels: DataFrame, seed: int = 7) -> Da
     on labelled customers whose id ends in 0-7, with the forest's feature importances.
 
     Where the week's labels are all alike there is nothing to tell apart: every customer
-    gets that label as probability, and all features have importance 0."""
+    gets that label as probability, and all features have an equal share of importance."""
     data = _assembled(scaled)
     train = data.join(labels, "customer_id").filter(_is_training()) \
         .withColumn("label", F.col("label").cast("double")).persist()
@@ -131,7 +131,7 @@ def classifier_scores(scaled: DataFrame, labels: DataFrame, seed: int = 7) -> Da
         return data.select(
             "customer_id", F.lit(only).alias("forest_score"), F.lit(only).alias("boosted_score"),
             F.lit(only >= FOREST_THRESHOLD).alias("forest_flag"), F.lit(only >= BOOSTED_THRESHOLD).alias("boosted_flag"),
-            F.create_map(*[F.lit(x) for name in FEATURES for x in (name, 0.0)]).alias("feature_importance"))
+            F.create_map(*[F.lit(x) for name in FEATURES for x in (name, 1 / len(FEATURES))]).alias("feature_importance"))
     forest = RandomForestClassifier(numTrees=60, maxDepth=6, seed=seed, labelCol="label",
                                     probabilityCol="p_rf", rawPredictionCol="raw_rf",
                                     predictionCol="pred_rf").fit(train)

@@ -56,3 +56,9 @@ def test_scoring_job_monitors_the_whole_day(spark, data_dir):
     scoring.scoring_job(spark, root, out=out)
     want = normalized(fraud.run_rate_monitors(spark, root, scoring.DEFAULT_DAY).collect())
     assert want and normalized(spark.read.parquet(f"{out}/rate_monitors").collect()) == want
+
+
+def test_importances_sum_to_one_where_labels_are_alike(spark, run):
+    alike = run.labels.withColumn("label", F.lit(0))
+    got = pattern.classifier_scores(run.scaled, alike).first()
+    assert abs(sum(got.feature_importance.values()) - 1) < 1e-9 and got.forest_score == 0
