@@ -100,8 +100,13 @@ def store_job(spark: SparkSession, root: str, out: str | None = None, first=None
     raw = read_table(spark, root, "payment_events")
     if first is not None:
         raw = raw.filter(in_days("ingest_timestamp", first, last or first))
-    for day in sorted(r.day for r in raw.select(F.to_date("ingest_timestamp").alias("day")).distinct().collect()):
-        apply_batch(spark, raw.filter(in_days("ingest_timestamp", day, day)), store, day, os.path.join(out, "quarantine"))
+    # Dealt out by arrival day once, so that a batch reads its own deliveries and not the whole table.
+    arrived = run_folder(spark, "payment_arrivals")
+    (raw.withColumn("arrival_date", F.to_date("ingest_timestamp")).hint("rebalance", "arrival_date")
+     .write.partitionBy("arrival_date").parquet(arrived))
+    staged = spark.read.schema(StructType([*raw.schema.fields, StructField("arrival_date", DateType())])).parquet(arrived)
+    for day in sorted(r.arrival_date for r in staged.select("arrival_date").distinct().collect()):
+        apply_batch(spark, staged.filter(F.col("arrival_date") == date_lit(day)).drop("arrival_date"), store, day, os.path.join(out, "quarantine"))
     return store_summary(read_store(spark, store))
 
 
