@@ -26,3 +26,24 @@ def test_a_stored_batch_reads_only_its_arrivals(spark, monkeypatch, data_dir):
     days = payment_store.store_job(spark, root).orderBy("payment_date").collect()
     assert [(d.payment_date.day, d.payments, d.last_batch.day) for d in days] == [(1, 1, 1), (2, 2, 2)]
     assert len(read) == 2 and all("PartitionFilters: [isnotnull(arrival_date" in plan(rows) for rows in read)
+
+
+def test_velocity_windows_are_read_without_a_shuffle_until_corrected(spark, data_dir):
+    root, out = tempfile.mkdtemp(prefix="velocity-"), tempfile.mkdtemp(prefix="velocity-out-")
+    baselines = spark.createDataFrame([("A", 1)], "customer_id string, avg_daily_transactions int")
+    deliver(spark, data_dir, root, [("T1", "A", 0), ("T2", "B", 1)])
+    streams.start_velocity(spark, root, out, baselines)
+    assert "Exchange" not in plan(streams.read_velocity(spark, out))
+    deliver(spark, data_dir, root, [("T3", "A", 0), ("T4", "C", 30)])
+    streams.start_velocity(spark, root, out, baselines)
+    got = streams.read_velocity(spark, out)
+    want = fraud.velocity_scores(fraud.velocity_windows(spark.read.parquet(f"{out}/stream_clean")), baselines)
+    assert normalized(got.select(want.columns).collect()) == normalized(want.collect())
+
+
+def test_velocity_windows_dealt_out_to_tasks_are_the_same(spark, data_dir):
+    clean = payments.load_clean(spark, f"{data_dir}/sf0.001")
+    for sizes in (None, [7, 2880]):
+        dealt = fraud.velocity_windows(clean, sizes, tasks=5)
+        assert plan(dealt).count("Exchange hashpartitioning(customer_id") == 1
+        assert normalized(dealt.collect()) == normalized(fraud.velocity_windows(clean, sizes).collect())
