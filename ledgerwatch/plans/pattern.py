@@ -207,6 +207,7 @@ def _grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
 
 def _path_length(tree, x: np.ndarray) -> np.ndarray:
     feat, split, left, right, size = (np.asarray(a) for a in tree)
+    rest = np.array([_c(s) for s in size])  # per node, not per row
     node = np.zeros(len(x), dtype=np.int64)
     depth = np.zeros(len(x))
     active = feat[node] >= 0
@@ -216,8 +217,7 @@ def _path_length(tree, x: np.ndarray) -> np.ndarray:
         node[active] = np.where(go_left, left[node[active]], right[node[active]])
         depth[active] += 1
         active = feat[node] >= 0
-    leaf_size = size[node]
-    return depth + np.array([_c(s) for s in leaf_size])
+    return depth + rest[node]
 
 
 def isolation_scores(scaled: DataFrame, trees: int = 100, sample_size: int = 256,
@@ -475,7 +475,7 @@ def run_scaled(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame
 
 
 def run_isolation(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return isolation_scores(run_scaled(spark, root, as_of))
+    return _run(spark, root, as_of).isolation
 
 
 def run_classifiers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

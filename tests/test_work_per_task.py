@@ -47,3 +47,16 @@ def test_velocity_windows_dealt_out_to_tasks_are_the_same(spark, data_dir):
         dealt = fraud.velocity_windows(clean, sizes, tasks=5)
         assert plan(dealt).count("Exchange hashpartitioning(customer_id") == 1
         assert normalized(dealt.collect()) == normalized(fraud.velocity_windows(clean, sizes).collect())
+
+
+def test_payments_of_a_range_are_cleaned_in_one_shuffle(spark, data_dir):
+    some = spark.read.parquet(f"{data_dir}/sf0.001/payment_events.parquet")
+    moved = (payments.clean_payments(some).filter(F.dayofmonth("transaction_timestamp") < 9)
+             .withColumns({c: F.col(c) + F.expr("interval 9 days") for c in ("ingest_timestamp", "transaction_timestamp")}))
+    rows = some.unionByName(moved.select(some.columns))
+    start, end = dt.datetime(2024, 3, 5), dt.datetime(2024, 3, 12)
+    got = payments.clean_payments_between(rows, start, end)
+    in_range = F.col("transaction_timestamp").between(start, end - dt.timedelta(microseconds=1))
+    assert normalized(got.collect()) == normalized(payments.clean_payments(rows).filter(in_range).collect())
+    one = payments.clean_payments_between(some, start, end)
+    assert "Join" not in plan(one) and plan(one).count("Exchange hashpartitioning") == 1
