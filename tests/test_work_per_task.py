@@ -60,3 +60,10 @@ def test_payments_of_a_range_are_cleaned_in_one_shuffle(spark, data_dir):
     assert normalized(got.collect()) == normalized(payments.clean_payments(rows).filter(in_range).collect())
     one = payments.clean_payments_between(some, start, end)
     assert "Join" not in plan(one) and plan(one).count("Exchange hashpartitioning") == 1
+
+
+def test_pieces_of_names_are_not_sent_to_every_task(spark):
+    names = spark.createDataFrame([("ann smith",), ("ann smyth",), ("bob jones",)], "nf string")
+    pairs = sanctions.similar_names(names, names)
+    assert "BroadcastHashJoin" not in plan(pairs) and "SortMergeJoin" in plan(pairs)
+    assert sorted((r.a, r.b) for r in pairs.collect() if r.a < r.b) == [("ann smith", "ann smyth")]
