@@ -57,15 +57,21 @@ def feature_window(clean: DataFrame, as_of) -> DataFrame:
 
 def customer_features(clean: DataFrame, customers: DataFrame, as_of) -> DataFrame:
     """Seven-day behaviour features per customer active in (as_of − 7 days, as_of]."""
+    return labelled_features(clean, customers, as_of).drop("label")
+
+
+def labelled_features(clean: DataFrame, customers: DataFrame, as_of) -> DataFrame:
+    """The features with each customer's label as in ``customer_labels`` (null if unknown), from one pass over the payments."""
     t = as_datetime(as_of)
     window = with_home_country(feature_window(clean, t), customers)
     per = (window.groupBy("customer_id")
            .agg(F.count(F.lit(1)).alias("n"),
-                F.avg(F.col("transaction_amount").cast("double")).alias("avg_transaction_amount_7d"),
+                (F.sum("transaction_amount").cast("double") / F.count(F.lit(1))).alias("avg_transaction_amount_7d"),
                 F.count_distinct("merchant_id").cast("int").alias("unique_merchants_7d"),
                 F.count_if(F.dayofweek("transaction_timestamp").isin(1, 7)).alias("weekend"),
                 F.count_if(is_risky_merchant()).alias("risky"),
-                F.count_if(is_foreign()).alias("foreign")))
+                F.count_if(is_foreign()).alias("foreign"),
+                F.max(F.col("chargeback_flag").cast("int")).alias("label")))
     tenure = customers.select("customer_id", F.datediff(date_lit(t.date()), F.col("opened_date"))
                               .cast("int").alias("customer_tenure_days"))
     return (per.join(tenure, "customer_id", "left")
@@ -74,7 +80,7 @@ def customer_features(clean: DataFrame, customers: DataFrame, as_of) -> DataFram
                     (F.col("weekend") / F.col("n")).alias("weekend_activity_ratio"),
                     (F.col("risky") / F.col("n")).alias("high_risk_merchant_ratio"),
                     (F.col("foreign") / F.col("n")).alias("cross_border_transaction_ratio"),
-                    "customer_tenure_days"))
+                    "customer_tenure_days", "label"))
 
 
 def scale_features(features: DataFrame, cols=None) -> DataFrame:
@@ -435,9 +441,11 @@ class PatternRun:
     def __init__(self, clean: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF):
         self.as_of = as_datetime(as_of)
         self.clean = clean
-        self.features = customer_features(clean, customers, self.as_of)
+        # Both the scaling and the labels read this, so the payments are cleaned and summed up once.
+        known = labelled_features(clean, customers, self.as_of).persist()
+        self.features = known.drop("label")
         self.scaled = scale_features(self.features).persist()
-        self.labels = customer_labels(clean, self.as_of).persist()
+        self.labels = known.select("customer_id", "label").filter("label is not null").distinct().persist()
         self._iso = self._clf = None
 
     @property
@@ -547,7 +555,7 @@ w AS (SELECT c.*, b.home_country AS home FROM clean c LEFT JOIN bank_customers b
       WHERE c.transaction_timestamp > TIMESTAMP '2024-03-24' AND c.transaction_timestamp <= TIMESTAMP '2024-03-31'),
 features AS (
   SELECT w.customer_id, TIMESTAMP '2024-03-31' AS feature_timestamp,
-    avg(transaction_amount::DOUBLE) AS avg_transaction_amount_7d, count(*) / 7.0 AS transaction_frequency_7d,
+    sum(transaction_amount)::DOUBLE / count(*) AS avg_transaction_amount_7d, count(*) / 7.0 AS transaction_frequency_7d,
     count(DISTINCT merchant_id)::INT AS unique_merchants_7d,
     count(*) FILTER (WHERE dayofweek(transaction_timestamp) IN (0, 6)) / count(*) AS weekend_activity_ratio,
     count(*) FILTER (WHERE upper(trim(merchant_category)) IN ('GAMBLING', 'CRYPTO', 'JEWELRY', 'MONEY_TRANSFER'))
