@@ -529,10 +529,13 @@ def analysis_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, model_vers
     against the previous week and the next queue state (lag 3 minutes)."""
     t = as_datetime(as_of)
     out = out or run_folder(spark, "pattern")
-    clean = pay.load_clean(spark, root)
+    # Every step below reads payments of this fortnight or of the day itself, so they are cleaned once.
+    stage = run_folder(spark, "pattern_payments")
+    pay.load_clean(spark, root, t - dt.timedelta(days=14), t.date() + dt.timedelta(days=1)).write.parquet(stage)
+    clean = spark.read.parquet(stage)
     customers = read_table(spark, root, "bank_customers")
-    sinks.write_snapshot(customer_features(clean, customers, t), out, "feature_store")
     run = PatternRun(clean, customers, t)
+    sinks.write_snapshot(run.features, out, "feature_store")
     preds_path = os.path.join(out, "pattern_predictions")
     sinks.append_partitioned(run.predictions(model_version), preds_path, ["prediction_date", "model_version"])
     preds = spark.read.parquet(preds_path).filter(F.col("prediction_date") == date_lit(t.date()))
