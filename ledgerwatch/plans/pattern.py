@@ -57,11 +57,6 @@ def feature_window(clean: DataFrame, as_of) -> DataFrame:
 
 def customer_features(clean: DataFrame, customers: DataFrame, as_of) -> DataFrame:
     """Seven-day behaviour features per customer active in (as_of − 7 days, as_of]."""
-    return labelled_features(clean, customers, as_of).drop("label")
-
-
-def labelled_features(clean: DataFrame, customers: DataFrame, as_of) -> DataFrame:
-    """The features with each customer's label as in ``customer_labels`` (null if unknown), from one pass over the payments."""
     t = as_datetime(as_of)
     window = with_home_country(feature_window(clean, t), customers)
     per = (window.groupBy("customer_id")
@@ -70,8 +65,7 @@ def labelled_features(clean: DataFrame, customers: DataFrame, as_of) -> DataFram
                 F.count_distinct("merchant_id").cast("int").alias("unique_merchants_7d"),
                 F.count_if(F.dayofweek("transaction_timestamp").isin(1, 7)).alias("weekend"),
                 F.count_if(is_risky_merchant()).alias("risky"),
-                F.count_if(is_foreign()).alias("foreign"),
-                F.max(F.col("chargeback_flag").cast("int")).alias("label")))
+                F.count_if(is_foreign()).alias("foreign")))
     tenure = customers.select("customer_id", F.datediff(date_lit(t.date()), F.col("opened_date"))
                               .cast("int").alias("customer_tenure_days"))
     return (per.join(tenure, "customer_id", "left")
@@ -80,7 +74,7 @@ def labelled_features(clean: DataFrame, customers: DataFrame, as_of) -> DataFram
                     (F.col("weekend") / F.col("n")).alias("weekend_activity_ratio"),
                     (F.col("risky") / F.col("n")).alias("high_risk_merchant_ratio"),
                     (F.col("foreign") / F.col("n")).alias("cross_border_transaction_ratio"),
-                    "customer_tenure_days", "label"))
+                    "customer_tenure_days"))
 
 
 def scale_features(features: DataFrame, cols=None) -> DataFrame:
@@ -441,11 +435,10 @@ class PatternRun:
     def __init__(self, clean: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF):
         self.as_of = as_datetime(as_of)
         self.clean = clean
-        # Both the scaling and the labels read this, so the payments are cleaned and summed up once.
-        known = labelled_features(clean, customers, self.as_of).persist()
-        self.features = known.drop("label")
+        # Scaling reads the features twice; the payments are cleaned for them once.
+        self.features = customer_features(clean, customers, self.as_of).persist()
         self.scaled = scale_features(self.features).persist()
-        self.labels = known.select("customer_id", "label").filter("label is not null").distinct().persist()
+        self.labels = customer_labels(clean, self.as_of).persist()
         self._iso = self._clf = None
 
     @property
