@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -49,6 +51,17 @@ def test_velocity_windows_dealt_out_to_tasks_are_the_same(spark, data_dir):
         assert normalized(dealt.collect()) == normalized(fraud.velocity_windows(clean, sizes).collect())
 
 
+def test_the_velocity_job_writes_a_large_day_in_small_tasks(spark, monkeypatch, data_dir):
+    root, out = tempfile.mkdtemp(prefix="velocity-job-"), tempfile.mkdtemp(prefix="velocity-job-out-")
+    deliver(spark, data_dir, root, [(f"T{i}", f"C{i}", 0) for i in range(24)])
+    monkeypatch.setattr(streams, "PAYMENTS_PER_TASK", 4, raising=False)
+    got = streams.velocity_check_job(spark, root, out=out)
+    assert max(Counter(os.path.dirname(file) for file in got.inputFiles()).values()) > 1
+    clean = spark.read.parquet(f"{out}/stream_clean")
+    want = fraud.velocity_scores(fraud.velocity_windows(clean), spark.read.parquet(f"{out}/baselines"))
+    assert normalized(got.select(want.columns).collect()) == normalized(want.collect())
+
+
 def test_payments_of_a_range_are_cleaned_in_one_shuffle(spark, data_dir):
     some = spark.read.parquet(f"{data_dir}/sf0.001/payment_events.parquet")
     moved = (payments.clean_payments(some).filter(F.dayofmonth("transaction_timestamp") < 9)
