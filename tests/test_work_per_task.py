@@ -82,6 +82,17 @@ def test_pieces_of_names_are_not_sent_to_every_task(spark):
     assert sorted((r.a, r.b) for r in pairs.collect() if r.a < r.b) == [("ann smith", "ann smyth")]
 
 
+def test_screening_counts_sort_the_pieces_of_names(spark):
+    customers = spark.createDataFrame([("C1", "Ann Smyth", "INDIVIDUAL"), ("C2", "Bob Jones", "INDIVIDUAL")],
+                                      "customer_id string, full_name string, entity_type string")
+    listed = spark.createDataFrame([("Smith, Ann", "UN", "INDIVIDUAL", ["A. Smith"]), ("Carl Young", "UN", "INDIVIDUAL", None)],
+                                   "entity_name string, list_source string, entity_type string, aliases array<string>")
+    day = dt.date(2024, 3, 31)
+    counts = sanctions.run_metrics(sanctions.screening(customers, sanctions.name_matches(customers, listed), day), day)
+    assert [tuple(r) for r in counts.collect()] == [(day, 2, 1, 0, 0)]
+    assert "SortMergeJoin [length" in plan(counts) and "BroadcastHashJoin [length" not in plan(counts)
+
+
 def test_scaling_reads_features_that_are_kept(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     run = pattern._run(spark, root)
