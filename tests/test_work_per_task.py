@@ -62,6 +62,17 @@ def test_the_velocity_job_writes_a_large_day_in_small_tasks(spark, monkeypatch,
     assert normalized(got.select(want.columns).collect()) == normalized(want.collect())
 
 
+def test_deliveries_are_shuffled_by_id_before_they_are_sorted(spark, data_dir):
+    root, out = tempfile.mkdtemp(prefix="deliveries-"), tempfile.mkdtemp(prefix="deliveries-out-")
+    deliver(spark, data_dir, root, [("T1", "A", 0), ("T2", "A", 30), ("T1", "A", 0)])
+    batch = payments.load_clean(spark, root)
+    stream = streams.start_first_deliveries(spark, root, out)._jsq.explainInternal(False)
+    assert [r.transaction_id for r in batch.union(spark.read.parquet(f"{out}/stream_clean").drop("batch_id")).orderBy("transaction_id").collect()] == ["T1", "T1", "T2", "T2"]
+    for steps in (plan(batch), stream):
+        above, below = steps.split("Exchange hashpartitioning(transaction_id")
+        assert "Sort" in above and "Sort" not in below
+
+
 def test_payments_of_a_range_are_cleaned_in_one_shuffle(spark, data_dir):
     some = spark.read.parquet(f"{data_dir}/sf0.001/payment_events.parquet")
     moved = (payments.clean_payments(some).filter(F.dayofmonth("transaction_timestamp") < 9)
