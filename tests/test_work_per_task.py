@@ -104,6 +104,16 @@ def test_screening_counts_sort_the_pieces_of_names(spark):
     assert "SortMergeJoin [length" in plan(counts) and "BroadcastHashJoin [length" not in plan(counts)
 
 
+def test_matches_are_dealt_out_before_they_are_sorted(spark):
+    customers = spark.createDataFrame([("C1", "Ann Smyth"), ("C2", "Ann Smyth")], "customer_id string, full_name string")
+    listed = spark.createDataFrame([("Ann Smith", s, "INDIVIDUAL", ["Ann Smyth"]) for s in ("EU", "UN")],
+                                   "entity_name string, list_source string, entity_type string, aliases array<string>")
+    matches = sanctions.name_matches(customers, listed)
+    assert sorted((r.customer_id, r.list_source, r.match_score) for r in matches.collect()) == [(c, s, 100.0) for c in ("C1", "C2") for s in ("EU", "UN")]
+    above, below = plan(sanctions.name_matches(customers, listed)).split("Exchange hashpartitioning(customer_id", 1)
+    assert "partial_first(list_entity_type" in above and "partial_first(list_entity_type" not in below
+
+
 def test_scaling_reads_features_that_are_kept(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     run = pattern._run(spark, root)
